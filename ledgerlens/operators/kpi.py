@@ -239,8 +239,13 @@ def growth_anomalies(lines: DataFrame, threshold_pct: float = 15) -> DataFrame:
     The threshold test is done in exact decimals, so growth of exactly the
     threshold is never flagged; the reported growth is an unrounded double.
     """
+    return flag_growth(monthly_totals(lines), threshold_pct)
+
+
+def flag_growth(monthly: DataFrame, threshold_pct: float = 15) -> DataFrame:
+    """The months of a monthly series whose growth on the previous row exceeds the threshold."""
     from decimal import Decimal
-    m = monthly_totals(lines).select("year_month", "net_revenue")
+    m = monthly.select("year_month", "net_revenue")
     prev = F.lag("net_revenue", 1).over(_series_window())
     t = F.lit(Decimal(str(threshold_pct)))
     with_prev = m.withColumn("_prev", prev)

@@ -8,10 +8,18 @@ parameters. The returned DataFrame is lazy; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.operators import approx as A
+from ledgerlens.operators import builders as B
+from ledgerlens.operators import extracts as E
 from ledgerlens.operators import kpi
-from ledgerlens.operators.lines import current_lines, dated_lines, real_dated_lines
-from ledgerlens.sources.star import load_star
+from ledgerlens.operators import measures as M
+from ledgerlens.operators import quality as Q
+from ledgerlens.operators import reports as R
+from ledgerlens.operators.lines import current_lines, dated_lines, real_dated_lines, with_calendar
+from ledgerlens.plans import ingest as I
+from ledgerlens.sources.star import load_star, load_weights
 
 
 def monthly_revenue_margin(spark: SparkSession, star_dir: str) -> DataFrame:
@@ -72,3 +80,375 @@ def growth_anomalies(spark: SparkSession, star_dir: str) -> DataFrame:
     """Months whose revenue moved more than 15% on the previous month."""
     star = load_star(spark, star_dir)
     return kpi.growth_anomalies(dated_lines(star.fact))
+
+
+# Base extracts: each is written as a headed CSV in row order and read back typed.
+
+def _extract_job(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    from ledgerlens.plans.report_pack import EXTRACT_ORDER
+    from ledgerlens.session import run_dir
+    from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
+    order, declared = EXTRACT_ORDER[name]
+    path = f"{run_dir(spark, name)}/csv"
+    write_csv_extract(df, path, order)
+    return read_csv_extract(spark, path, declared).orderBy(*order)
+
+
+def extract_monthly(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Month-grain extract of transactions, revenue and profit, to the cent, as CSV."""
+    star = load_star(spark, star_dir)
+    return _extract_job(spark, "extract_monthly", E.extract_monthly(dated_lines(star.fact)))
+
+
+def extract_regional(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Booked-region by month extract of revenue and profit, as CSV."""
+    star = load_star(spark, star_dir)
+    return _extract_job(spark, "extract_regional",
+                        E.extract_regional(dated_lines(star.fact), star.region))
+
+
+def extract_channel(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Channel by month extract of revenue, as CSV."""
+    star = load_star(spark, star_dir)
+    return _extract_job(spark, "extract_channel",
+                        E.extract_channel(dated_lines(star.fact), star.channel))
+
+
+def extract_category(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Category by month extract of revenue and profit, as CSV."""
+    star = load_star(spark, star_dir)
+    return _extract_job(spark, "extract_category",
+                        E.extract_category(dated_lines(star.fact), star.product))
+
+
+def extract_customer(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Customer lifetime totals with segment and home region, largest first, as CSV."""
+    star = load_star(spark, star_dir)
+    return _extract_job(spark, "extract_customer",
+                        E.extract_customer(current_lines(star.fact), star.customer, star.region))
+
+
+# Report tables built on the extracts.
+
+def monthly_scorecard(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Monthly scorecard with growth, rolling average and YTD as fractions."""
+    star = load_star(spark, star_dir)
+    return R.monthly_scorecard(E.extract_monthly(dated_lines(star.fact)))
+
+
+def regional_scorecard(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Per region 2024 and 2025 revenue, growth and share, with a total row."""
+    star = load_star(spark, star_dir)
+    return R.regional_scorecard(E.extract_regional(dated_lines(star.fact), star.region))
+
+
+def channel_scorecard(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Per channel 2024 and 2025 revenue, growth and yearly shares."""
+    star = load_star(spark, star_dir)
+    return R.channel_scorecard(E.extract_channel(dated_lines(star.fact), star.channel))
+
+
+def category_scorecard(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Per category revenue, profit, margin and share over all months."""
+    star = load_star(spark, star_dir)
+    return R.category_scorecard(E.extract_category(dated_lines(star.fact), star.product))
+
+
+def customer_scorecard(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Every customer ranked by lifetime revenue, with profit and margin."""
+    star = load_star(spark, star_dir)
+    return R.customer_scorecard(
+        E.extract_customer(current_lines(star.fact), star.customer, star.region))
+
+
+def latest_period_cards(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Headline row for the latest month, with the margin over all months."""
+    star = load_star(spark, star_dir)
+    return R.latest_period_cards(R.monthly_scorecard(E.extract_monthly(dated_lines(star.fact))))
+
+
+def fiscal_year_cards(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Headline row for fiscal 2025 with the Online channel's share."""
+    star = load_star(spark, star_dir)
+    return R.fiscal_year_cards(dated_lines(star.fact), star.channel)
+
+
+def growth_drivers(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Each region's contribution to total growth from 2024 to 2025."""
+    star = load_star(spark, star_dir)
+    return R.growth_drivers(dated_lines(star.fact), star.region)
+
+
+def seasonality_index(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Each month's revenue and transactions over its year's average month."""
+    star = load_star(spark, star_dir)
+    return R.seasonality_index(E.extract_monthly(dated_lines(star.fact)))
+
+
+def display_columns(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Presentation strings for the monthly scorecard."""
+    star = load_star(spark, star_dir)
+    return R.display_columns(R.monthly_scorecard(E.extract_monthly(dated_lines(star.fact))))
+
+
+# Measures under slicers (no slicer set by default).
+
+def measure_totals(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Revenue, profit and margin per booked region and year."""
+    star = load_star(spark, star_dir)
+    return M.measure_totals(dated_lines(star.fact), star.region, star.channel)
+
+
+def measure_mom(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Per region and month, previous calendar month revenue and growth."""
+    star = load_star(spark, star_dir)
+    return M.measure_mom(dated_lines(star.fact), star.region, star.channel)
+
+
+def measure_yoy(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Per region and month, same month last year and growth."""
+    star = load_star(spark, star_dir)
+    return M.measure_yoy(dated_lines(star.fact), star.region, star.channel)
+
+
+def measure_ytd(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Per region and month, revenue from 1 January through the month."""
+    star = load_star(spark, star_dir)
+    return M.measure_ytd(dated_lines(star.fact), star.region, star.channel)
+
+
+def measure_rolling_daily_avg(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Per month, mean daily revenue over the trailing three calendar months."""
+    star = load_star(spark, star_dir)
+    return M.measure_rolling_daily_avg(dated_lines(star.fact))
+
+
+def measure_customer_rank(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Every customer name ranked by lifetime revenue."""
+    star = load_star(spark, star_dir)
+    return M.measure_customer_rank(with_calendar(current_lines(star.fact)), star.customer,
+                                   star.region, star.channel)
+
+
+def sliced_report(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Revenue, profit and margin by category and channel, as a dashboard visual needs."""
+    star = load_star(spark, star_dir)
+    dims = {"region": star.region, "channel": star.channel, "product": star.product,
+            "customer": star.customer}
+    return M.sliced_report(dated_lines(star.fact), dims, by=["year", "category", "channel_name"])
+
+
+def dashboard_kpi_cards(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The five headline cards for fiscal 2025."""
+    star = load_star(spark, star_dir)
+    return M.dashboard_kpi_cards(dated_lines(star.fact), star.region, star.channel)
+
+
+def region_channel_rollup(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Yearly totals by region and channel with subtotals."""
+    star = load_star(spark, star_dir)
+    return M.region_channel_rollup(dated_lines(star.fact), star.region, star.channel)
+
+
+# Audits.
+
+def key_audit(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Repeated keys and nulls in every star table."""
+    return Q.key_audit(load_star(spark, star_dir).tables())
+
+
+def orphan_audit(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Unmatched foreign keys for the six star relationships."""
+    return Q.orphan_audit(load_star(spark, star_dir).tables(), spark)
+
+
+def reconcile_totals(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Each extract's totals against the totals of all current lines."""
+    star = load_star(spark, star_dir)
+    lines = current_lines(star.fact)
+    dated = dated_lines(star.fact)
+    extracts = {
+        "extract_monthly": E.extract_monthly(dated),
+        "extract_regional": E.extract_regional(dated, star.region),
+        "extract_channel": E.extract_channel(dated, star.channel),
+        "extract_category": E.extract_category(dated, star.product),
+        "extract_customer": E.extract_customer(lines, star.customer, star.region),
+    }
+    return Q.reconcile_totals(lines, extracts)
+
+
+def money_arithmetic_audit(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Current lines whose money columns disagree with their own arithmetic."""
+    return Q.money_arithmetic_audit(current_lines(load_star(spark, star_dir).fact))
+
+
+def home_region_mismatch(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Sales booked outside the customer's home region."""
+    star = load_star(spark, star_dir)
+    return Q.home_region_mismatch(current_lines(star.fact), star.customer)
+
+
+def late_arrival_report(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Per sale month, lines and revenue that arrived after the books closed."""
+    return Q.late_arrival_report(dated_lines(load_star(spark, star_dir).fact))
+
+
+def approx_monthly_customers(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Estimated distinct customers per month."""
+    return A.approx_monthly_customers(dated_lines(load_star(spark, star_dir).fact))
+
+
+def approx_line_value_quantiles(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line revenue per category."""
+    star = load_star(spark, star_dir)
+    return A.approx_line_value_quantiles(current_lines(star.fact), star.product)
+
+
+# Table builders over the star's own keys and weights.
+
+def _current_ids(fact: DataFrame) -> DataFrame:
+    return fact.select("transaction_id").distinct()
+
+
+def customer_dimension(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Sixty numbered stand-in customers spread over the regions."""
+    return B.customer_dimension(spark, load_star(spark, star_dir).region, 60)
+
+
+def weight_buckets(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Cumulative sampling ranges for every weight set."""
+    return B.weight_buckets(load_weights(spark, star_dir))
+
+
+def keyed_draws(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Eight reproducible draws per transaction."""
+    return B.keyed_draws(_current_ids(load_star(spark, star_dir).fact))
+
+
+def weighted_assign(spark: SparkSession, star_dir: str) -> DataFrame:
+    """A product drawn by weight for every transaction."""
+    star = load_star(spark, star_dir)
+    buckets = (B.weight_buckets(load_weights(spark, star_dir))
+               .where(F.col("weight_set") == "product")
+               .select("lower_bound", "upper_bound", "product_id"))
+    draws = B.keyed_draws(_current_ids(star.fact), names=["product"])
+    return B.weighted_assign(draws, buckets, "draw_product", ["product_id"]).select(
+        "transaction_id", "product_id")
+
+
+def weighted_assign_grouped(spark: SparkSession, star_dir: str) -> DataFrame:
+    """A region drawn by the weights of each transaction's sale year."""
+    star = load_star(spark, star_dir)
+    buckets = (B.weight_buckets(load_weights(spark, star_dir))
+               .where(F.col("weight_set") == "region")
+               .select("year", "lower_bound", "upper_bound", "region_id"))
+    rows = B.keyed_draws(dated_lines(star.fact).select("transaction_id", "year"), names=["region"])
+    return B.weighted_assign(rows, buckets, "draw_region", ["region_id"], on=["year"]).select(
+        "transaction_id", "year", "region_id")
+
+
+def pick_group_member(spark: SparkSession, star_dir: str) -> DataFrame:
+    """A customer drawn uniformly from each transaction's booked region."""
+    star = load_star(spark, star_dir)
+    rows = B.keyed_draws(current_lines(star.fact).select("transaction_id", "region_id"),
+                         names=["cust"])
+    return B.pick_group_member(rows, star.customer, "region_id", "customer_id",
+                               "draw_cust").select("transaction_id", "region_id", "customer_id")
+
+
+def channel_terms(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Quantity and discount rate from each transaction's channel rule."""
+    star = load_star(spark, star_dir)
+    rows = B.keyed_draws(current_lines(star.fact).select("transaction_id", "channel_id"),
+                         names=["qty", "disc"])
+    return B.channel_terms(spark, rows, star.channel).select(
+        "transaction_id", "channel_name", "quantity", "discount_rate")
+
+
+def line_economics(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Lines priced from list prices and channel terms, to the cent."""
+    star = load_star(spark, star_dir)
+    rows = B.keyed_draws(current_lines(star.fact).select("transaction_id", "product_id",
+                                                         "channel_id"), names=["qty", "disc"])
+    terms = (B.channel_terms(spark, rows, star.channel)
+             .where(F.col("quantity").isNotNull() & F.col("discount_rate").isNotNull()))
+    return B.line_economics(terms, star.product).select(
+        "transaction_id", "product_id", "quantity", "unit_price", "unit_cost", "gross_revenue",
+        "discount_amt", "net_revenue", "total_cost", "gross_profit")
+
+
+def synthetic_sales(spark: SparkSession, star_dir: str) -> DataFrame:
+    """A stand-in fact table with one priced line per transaction id of the feed."""
+    star = load_star(spark, star_dir)
+    return B.synthetic_sales(spark, _current_ids(star.fact), load_weights(spark, star_dir),
+                             star.product, star.customer, star.channel)
+
+
+# Loading, merging and writing.
+
+def conform_fact(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Raw fact rows in the declared schema with defaults applied."""
+    return I.conform_fact(load_star(spark, star_dir).fact)
+
+
+def fact_restatement_merge(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The feed upserted into a table of one current row per transaction."""
+    from ledgerlens.session import run_dir
+    from ledgerlens.sources.tables import SnapshotTable
+    from ledgerlens import schema as S
+    table = SnapshotTable(spark, run_dir(spark, "fact_restatement_merge"), S.FACT_SALES)
+    I.apply_feed_batch(table, load_star(spark, star_dir).fact, 0)
+    return table.read()
+
+
+def star_ingest(spark: SparkSession, star_dir: str) -> DataFrame:
+    """A clean star with current lines, quarantine and a month-partitioned fact."""
+    from ledgerlens.session import run_dir
+    return I.star_ingest(spark, star_dir, run_dir(spark, "star_ingest"))
+
+
+def report_pack_refresh(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The whole monthly reporting pack, written; returns the manifest."""
+    from ledgerlens.plans.report_pack import refresh_report_pack
+    from ledgerlens.session import run_dir
+    return refresh_report_pack(spark, star_dir, run_dir(spark, "report_pack"))
+
+
+def dimension_csv_dump(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The four dimensions as ordered CSV files; returns rows written per table."""
+    from ledgerlens.plans.exports import dimension_csv_dump as dump
+    from ledgerlens.session import run_dir
+    return dump(spark, star_dir, run_dir(spark, "dimension_csv_dump"))
+
+
+def csv_extract_roundtrip(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The monthly extract written as CSV and read back typed."""
+    from ledgerlens.plans.exports import csv_extract_roundtrip as roundtrip
+    from ledgerlens.session import run_dir
+    return roundtrip(spark, star_dir, run_dir(spark, "csv_extract_roundtrip"))
+
+
+# Streaming: the feed file(s) of the folder consumed as a stream.
+
+def _feed(spark: SparkSession, star_dir: str, name: str):
+    from ledgerlens.session import run_dir
+    from ledgerlens.streaming.feed import run_feed
+    return run_feed(spark, f"{star_dir.rstrip('/')}/fact_sales*.parquet", run_dir(spark, name))
+
+
+def stream_monthly_kpis(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Month totals kept current from the streamed feed."""
+    from ledgerlens.streaming import feed
+    return feed.stream_monthly_kpis(_feed(spark, star_dir, "stream_monthly_kpis"))
+
+
+def stream_growth_alerts(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Month-over-month growth alerts kept current from the streamed feed."""
+    from ledgerlens.streaming import feed
+    return feed.stream_growth_alerts(_feed(spark, star_dir, "stream_growth_alerts"))
+
+
+def stream_feed_dedup(spark: SparkSession, star_dir: str) -> DataFrame:
+    """One current row per transaction, kept current from the streamed feed."""
+    from ledgerlens.streaming import feed
+    return feed.stream_feed_dedup(_feed(spark, star_dir, "stream_feed_dedup"))
