@@ -240,3 +240,37 @@ SELECT year_month, CAST(COUNT(*) AS BIGINT) AS lines,
        CAST(COUNT(*) FILTER (WHERE loaded_at >= close_at) AS DOUBLE) / COUNT(*) AS late_share
 FROM k GROUP BY year_month ORDER BY year_month
 """
+
+
+def _reconcile_sql() -> str:
+    from ledgerlens.operators.extracts import (EXTRACT_CATEGORY_SQL, EXTRACT_CHANNEL_SQL,
+                                               EXTRACT_CUSTOMER_SQL, EXTRACT_MONTHLY_SQL,
+                                               EXTRACT_REGIONAL_SQL)
+    fact = (f"SELECT CAST(COUNT(*) AS DECIMAL(28,2)) AS transactions, "
+            f"CAST(SUM(net_revenue) AS DECIMAL(28,2)) AS net_revenue, "
+            f"CAST(SUM(gross_profit) AS DECIMAL(28,2)) AS gross_profit FROM ({SQL_CURRENT_LINES})")
+    checks = [
+        ("extract_monthly", EXTRACT_MONTHLY_SQL, [("transactions", "transactions"),
+                                                  ("net_revenue", "net_revenue"),
+                                                  ("gross_profit", "gross_profit")]),
+        ("extract_regional", EXTRACT_REGIONAL_SQL, [("net_revenue", "net_revenue"),
+                                                    ("gross_profit", "gross_profit")]),
+        ("extract_channel", EXTRACT_CHANNEL_SQL, [("net_revenue", "net_revenue")]),
+        ("extract_category", EXTRACT_CATEGORY_SQL, [("net_revenue", "net_revenue"),
+                                                    ("gross_profit", "gross_profit")]),
+        ("extract_customer", EXTRACT_CUSTOMER_SQL, [("net_revenue", "total_revenue"),
+                                                    ("gross_profit", "total_gross_profit")]),
+    ]
+    parts = []
+    for name, sql, pairs in checks:
+        for measure, col in pairs:
+            e = f"COALESCE((SELECT CAST(SUM({col}) AS DECIMAL(28,2)) FROM ({sql})), 0)"
+            f = f"COALESCE((SELECT {measure} FROM ({fact})), 0)"
+            parts.append(f"SELECT '{name}' AS extract_name, '{measure}' AS measure_name, "
+                         f"CAST({e} AS DECIMAL(28,2)) AS extract_total, "
+                         f"CAST({f} AS DECIMAL(28,2)) AS fact_total, "
+                         f"CAST({e} - {f} AS DECIMAL(28,2)) AS difference, ({e} = {f}) AS matches")
+    return "\nUNION ALL\n".join(parts)
+
+
+RECONCILE_TOTALS_SQL = _reconcile_sql()

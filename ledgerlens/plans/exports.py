@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
-from ledgerlens.operators.extracts import extract_monthly
+from ledgerlens.operators.extracts import EXTRACT_MONTHLY_SQL, extract_monthly
 from ledgerlens.operators.lines import dated_lines
 from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
 from ledgerlens.sources.star import load_star
@@ -41,3 +41,12 @@ def csv_extract_roundtrip(spark: SparkSession, star_dir: str, out_dir: str) -> D
     path = f"{out_dir}/extract_monthly"
     write_csv_extract(extract_monthly(dated_lines(star.fact)), path, ["year_month"])
     return read_csv_extract(spark, path, S.EXTRACT_MONTHLY).orderBy("year_month")
+
+
+# DuckDB statements stating what the CSV jobs return.
+
+CSV_EXTRACT_ROUNDTRIP_SQL = EXTRACT_MONTHLY_SQL
+
+DIMENSION_CSV_DUMP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}"
+    for name in DIMENSIONS)

@@ -116,3 +116,32 @@ def star_ingest(spark: SparkSession, star_dir: str, out_dir: str,
     (accepted.repartition("year_month", spread)
      .write.mode("overwrite").partitionBy("year_month").parquet(f"{out_dir}/fact_sales"))
     return spark.read.schema(ACCEPTED_FACT).parquet(f"{out_dir}/fact_sales")
+
+
+# DuckDB statements stating what the loading jobs return over the raw tables.
+
+_FACT_COLUMNS = ", ".join(S.FACT_SALES.fieldNames())
+
+CONFORM_FACT_SQL = (
+    "SELECT " + ", ".join(
+        "CAST(COALESCE(discount_amt, 0) AS DECIMAL(18,2)) AS discount_amt" if c == "discount_amt" else c
+        for c in S.FACT_SALES.fieldNames()) + " FROM fact_sales")
+
+FACT_RESTATEMENT_MERGE_SQL = (
+    f"SELECT {_FACT_COLUMNS} FROM fact_sales "
+    "QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC) = 1")
+
+STAR_INGEST_SQL = f"""
+WITH c AS ({FACT_RESTATEMENT_MERGE_SQL})
+SELECT {", ".join("CAST(COALESCE(discount_amt, 0) AS DECIMAL(18,2)) AS discount_amt" if c == "discount_amt"
+                  else c for c in S.FACT_SALES.fieldNames())},
+       strftime(CAST(try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE), '%Y-%m') AS year_month
+FROM c
+WHERE date_key BETWEEN 20240101 AND 20251231
+  AND try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') IS NOT NULL
+  AND product_id IN (SELECT product_id FROM dim_product)
+  AND customer_id IN (SELECT customer_id FROM dim_customer)
+  AND region_id IN (SELECT region_id FROM dim_region)
+  AND channel_id IN (SELECT channel_id FROM dim_channel)
+  AND net_revenue IS NOT NULL AND gross_profit IS NOT NULL
+"""

@@ -26,8 +26,10 @@ from pyspark.sql import types as T
 
 from ledgerlens import schema as S
 from ledgerlens.functions.dates import DEFAULT_CALENDAR, ReportingCalendar, in_calendar
-from ledgerlens.operators.kpi import flag_growth
+from ledgerlens.operators.extracts import EXTRACT_MONTHLY_SQL
+from ledgerlens.operators.kpi import GROWTH_ANOMALIES_SQL, flag_growth
 from ledgerlens.operators.lines import current_lines, with_calendar
+from ledgerlens.plans.ingest import FACT_RESTATEMENT_MERGE_SQL
 from ledgerlens.sources.tables import SnapshotTable
 
 MONTH_STATE = T.StructType([
@@ -150,3 +152,10 @@ def stream_growth_alerts(merger: FeedMerger) -> DataFrame:
 def stream_feed_dedup(merger: FeedMerger) -> DataFrame:
     """One current row per transaction after the last merged batch."""
     return merger.current.read()
+
+
+# DuckDB statements stating the tables once the whole feed has been consumed:
+# the same as the batch reports over the whole table.
+STREAM_MONTHLY_KPIS_SQL = EXTRACT_MONTHLY_SQL
+STREAM_GROWTH_ALERTS_SQL = GROWTH_ANOMALIES_SQL
+STREAM_FEED_DEDUP_SQL = FACT_RESTATEMENT_MERGE_SQL
