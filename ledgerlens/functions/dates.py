@@ -28,21 +28,32 @@ class ReportingCalendar:
 DEFAULT_CALENDAR = ReportingCalendar()
 
 
+def _key_parts(key: Column) -> tuple[Column, Column, Column]:
+    return ((key / 10000).cast("int"), ((key / 100).cast("int") % 100), key % 100)
+
+
+def valid_date_key(date_key: Column | str = "date_key") -> Column:
+    """True when an eight-digit ``YYYYMMDD`` key names a real date; integer arithmetic only."""
+    key = F.col(date_key) if isinstance(date_key, str) else date_key
+    y, m, d = _key_parts(key)
+    month_ok = (key >= 10000101) & (key <= 99991231) & m.between(1, 12)
+    # make_date is only reached for a valid month, so it never fails.
+    last = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    return F.when(month_ok, d.between(F.lit(1), last)).otherwise(F.lit(False))
+
+
 def sale_date(date_key: Column | str = "date_key") -> Column:
     """The date a ``YYYYMMDD`` key names, or null when it is not a real date."""
     key = F.col(date_key) if isinstance(date_key, str) else date_key
-    as_text = key.cast("string")
-    parsed = F.try_to_date(as_text, "yyyyMMdd")
-    # Only eight-digit keys are accepted, so a short key cannot parse leniently.
-    return F.when((key >= 10000101) & (key <= 99991231), parsed)
+    y, m, d = _key_parts(key)
+    return F.when(valid_date_key(key), F.make_date(y, m, d))
 
 
 def in_calendar(date_key: Column | str = "date_key",
                 calendar: ReportingCalendar = DEFAULT_CALENDAR) -> Column:
     """True when the key is a real date inside the calendar span."""
     key = F.col(date_key) if isinstance(date_key, str) else date_key
-    return (key.between(calendar.start_key, calendar.end_key)
-            & sale_date(key).isNotNull())
+    return key.between(calendar.start_key, calendar.end_key) & valid_date_key(key)
 
 
 def year_month(year: Column | str, month: Column | str) -> Column:
@@ -61,14 +72,18 @@ def month_index(year: Column | str = "year", month: Column | str = "month") -> C
 def with_sale_calendar(lines, date_key: str = "date_key"):
     """Add ``sale_date``, ``year``, ``month`` and ``year_month`` to fact lines.
 
-    Keys that are not real dates get nulls in all four columns.
+    Keys that are not real dates get nulls in all four columns. The parts are
+    taken from the integer key, so no text is parsed or formatted per row.
     """
-    d = sale_date(date_key)
+    key = F.col(date_key)
+    y, m, _ = _key_parts(key)
+    ok = valid_date_key(key)
     return (lines
-            .withColumn("sale_date", d)
-            .withColumn("year", F.year("sale_date"))
-            .withColumn("month", F.month("sale_date"))
-            .withColumn("year_month", F.date_format("sale_date", "yyyy-MM")))
+            .withColumn("sale_date", sale_date(key))
+            .withColumn("year", F.when(ok, y))
+            .withColumn("month", F.when(ok, m))
+            .withColumn("year_month", F.when(ok, F.concat(
+                y.cast("string"), F.lit("-"), F.lpad(m.cast("string"), 2, "0")))))
 
 
 # SQL text of the same checks, for DuckDB statements over the raw tables.

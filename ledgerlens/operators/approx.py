@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ordering import sort_bounded
+
 
 def approx_monthly_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ``customer_id`` per month, relative standard deviation ``rsd``."""
     return (lines.groupBy("year_month")
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
-            .orderBy("year_month"))
+            .transform(lambda d: sort_bounded(d, "year_month")))
 
 
 def approx_line_value_quantiles(lines: DataFrame, product: DataFrame,
@@ -33,4 +35,4 @@ def approx_line_value_quantiles(lines: DataFrame, product: DataFrame,
             .select("category", "lines",
                     F.col("_q")[0].cast("decimal(18,2)").alias("p50_net_revenue"),
                     F.col("_q")[1].cast("decimal(18,2)").alias("p90_net_revenue"))
-            .orderBy("category"))
+            .transform(lambda d: sort_bounded(d, "category")))

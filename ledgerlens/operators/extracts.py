@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ordering import sort_bounded
 from ledgerlens.functions.money import money_sum
 from ledgerlens.operators.kpi import customer_totals, monthly_totals, with_home_region
 from ledgerlens.operators.lines import SQL_CURRENT_LINES, sql_dated_lines
@@ -19,7 +20,7 @@ def extract_monthly(lines: DataFrame) -> DataFrame:
     """Month grain: ``year_month, year, month, transactions, net_revenue, gross_profit``."""
     return (monthly_totals(lines)
             .select("year_month", "year", "month", "transactions", "net_revenue", "gross_profit")
-            .orderBy("year_month"))
+            .transform(lambda d: sort_bounded(d, "year_month")))
 
 
 def extract_regional(lines: DataFrame, region: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def extract_regional(lines: DataFrame, region: DataFrame) -> DataFrame:
     return (per_key.join(region.select("region_id", "region_name"), "region_id")
             .groupBy("region_name", "year", "month", "year_month")
             .agg(money_sum("_rev").alias("net_revenue"), money_sum("_gp").alias("gross_profit"))
-            .orderBy("region_name", "year_month"))
+            .transform(lambda d: sort_bounded(d, "region_name", "year_month")))
 
 
 def extract_channel(lines: DataFrame, channel: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def extract_channel(lines: DataFrame, channel: DataFrame) -> DataFrame:
     return (per_key.join(channel.select("channel_id", "channel_name"), "channel_id")
             .groupBy("channel_name", "year", "year_month")
             .agg(money_sum("_rev").alias("net_revenue"))
-            .orderBy("year_month", "channel_name"))
+            .transform(lambda d: sort_bounded(d, "year_month", "channel_name")))
 
 
 def extract_category(lines: DataFrame, product: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def extract_category(lines: DataFrame, product: DataFrame) -> DataFrame:
     return (per_key.join(product.select("product_id", "category"), "product_id")
             .groupBy("category", "year_month")
             .agg(money_sum("_rev").alias("net_revenue"), money_sum("_gp").alias("gross_profit"))
-            .orderBy("year_month", "category"))
+            .transform(lambda d: sort_bounded(d, "year_month", "category")))
 
 
 def extract_customer(lines: DataFrame, customer: DataFrame, region: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ordering import sort_bounded
 from ledgerlens.functions.money import (growth_pct_rounded, money_sum, rounded_mean,
                                         rounded_ratio, round_units, sql_rounded_mean,
                                         sql_rounded_ratio)
@@ -46,7 +47,7 @@ def monthly_revenue_margin(lines: DataFrame) -> DataFrame:
         round_units("net_revenue").alias("net_revenue"),
         round_units("gross_profit").alias("gross_profit"),
         rounded_ratio("gross_profit", "net_revenue").alias("gross_margin_pct"))
-        .orderBy("year_month"))
+        .transform(lambda d: sort_bounded(d, "year_month")))
 
 
 def period_growth(lines: DataFrame, short_lag: int = 1, long_lag: int = 12) -> DataFrame:
@@ -62,7 +63,7 @@ def period_growth(lines: DataFrame, short_lag: int = 1, long_lag: int = 12) -> D
                     growth_pct_rounded("net_revenue", "_prev").alias("mom_growth_pct"),
                     round_units("_back").alias("same_month_last_year"),
                     growth_pct_rounded("net_revenue", "_back").alias("yoy_growth_pct"))
-            .orderBy("year_month"))
+            .transform(lambda d: sort_bounded(d, "year_month")))
 
 
 def ytd_revenue(lines: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def ytd_revenue(lines: DataFrame) -> DataFrame:
     return (m.select("year", "month",
                      round_units("net_revenue").alias("month_revenue"),
                      round_units(F.sum("net_revenue").over(w)).alias("ytd_revenue"))
-            .orderBy("year", "month"))
+            .transform(lambda d: sort_bounded(d, "year", "month")))
 
 
 def rolling_average(lines: DataFrame, periods: int = 3) -> DataFrame:
@@ -86,7 +87,7 @@ def rolling_average(lines: DataFrame, periods: int = 3) -> DataFrame:
             .select("year_month",
                     round_units("net_revenue").alias("net_revenue"),
                     rounded_mean("_sum", "_n", 0).alias("rolling_3mo_avg"))
-            .orderBy("year_month"))
+            .transform(lambda d: sort_bounded(d, "year_month")))
 
 
 def region_yoy(lines: DataFrame, region: DataFrame, base_year: int = 2024,
@@ -110,7 +111,7 @@ def region_yoy(lines: DataFrame, region: DataFrame, base_year: int = 2024,
                          round_units("_cur").alias(cur_col),
                          F.when(F.col("_base").isNotNull() & F.col("_cur").isNotNull(), growth)
                          .alias("yoy_growth_pct"))
-            .orderBy(F.col("yoy_growth_pct").asc_nulls_first(), "region_name"))
+            .transform(lambda d: sort_bounded(d, F.col("yoy_growth_pct").asc_nulls_first(), "region_name")))
 
 
 def customer_totals(lines: DataFrame, customer: DataFrame) -> DataFrame:
@@ -193,7 +194,7 @@ def category_mix(lines: DataFrame, product: DataFrame) -> DataFrame:
                     rounded_ratio("_gp", "_rev").alias("gross_margin_pct"),
                     rounded_ratio("_rev", "_all").alias("pct_of_total_revenue"),
                     "_rev")
-            .orderBy(F.col("_rev").desc_nulls_last(), "category")
+            .transform(lambda d: sort_bounded(d, F.col("_rev").desc_nulls_last(), "category"))
             .drop("_rev"))
 
 
@@ -210,7 +211,7 @@ def channel_mix(lines: DataFrame, channel: DataFrame) -> DataFrame:
                     round_units("_rev").alias("net_revenue"),
                     rounded_ratio("_rev", "_year").alias("pct_of_year_revenue"),
                     "_rev")
-            .orderBy("year", F.col("_rev").desc_nulls_last(), "channel_name")
+            .transform(lambda d: sort_bounded(d, "year", F.col("_rev").desc_nulls_last(), "channel_name"))
             .drop("_rev"))
 
 
@@ -230,7 +231,7 @@ def new_vs_repeat(lines: DataFrame) -> DataFrame:
     return (typed.groupBy("year_month", "customer_type")
             .agg(round_units(F.sum("_rev")).alias("net_revenue"),
                  F.count(F.lit(1)).alias("distinct_customers"))
-            .orderBy("year_month", "customer_type"))
+            .transform(lambda d: sort_bounded(d, "year_month", "customer_type")))
 
 
 def growth_anomalies(lines: DataFrame, threshold_pct: float = 15) -> DataFrame:
@@ -255,7 +256,7 @@ def flag_growth(monthly: DataFrame, threshold_pct: float = 15) -> DataFrame:
            / F.col("_prev").cast("double"))
     return (with_prev.where((F.col("_prev") != 0) & moved)
             .select("year_month", "net_revenue", pct.alias("mom_growth_pct"))
-            .orderBy("year_month"))
+            .transform(lambda d: sort_bounded(d, "year_month")))
 
 
 # DuckDB statements stating what each report returns over the raw tables.

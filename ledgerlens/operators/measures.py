@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ordering import sort_bounded
 from ledgerlens.functions.dates import month_index
 from ledgerlens.functions.money import fraction_or_zero, growth_or_zero, money_sum
 from ledgerlens.operators.lines import SQL_CURRENT_LINES, sql_dated_lines
@@ -101,7 +102,7 @@ def measure_mom(lines: DataFrame, region: DataFrame, channel: DataFrame,
     return (_after_year_slicer(m, slicers)
             .select("region_name", "year_month", "total_revenue", "prior_month_revenue",
                     growth_or_zero("total_revenue", "prior_month_revenue").alias("mom_growth"))
-            .orderBy("region_name", "year_month"))
+            .transform(lambda d: sort_bounded(d, "region_name", "year_month")))
 
 
 def measure_yoy(lines: DataFrame, region: DataFrame, channel: DataFrame,
@@ -112,7 +113,7 @@ def measure_yoy(lines: DataFrame, region: DataFrame, channel: DataFrame,
     return (_after_year_slicer(m, slicers)
             .select("region_name", "year_month", "total_revenue", "prior_year_revenue",
                     growth_or_zero("total_revenue", "prior_year_revenue").alias("yoy_growth"))
-            .orderBy("region_name", "year_month"))
+            .transform(lambda d: sort_bounded(d, "region_name", "year_month")))
 
 
 def measure_ytd(lines: DataFrame, region: DataFrame, channel: DataFrame,
@@ -124,7 +125,7 @@ def measure_ytd(lines: DataFrame, region: DataFrame, channel: DataFrame,
         "ytd_revenue", F.sum("total_revenue").over(w).cast("decimal(28,2)"))
     return (_after_year_slicer(m, slicers)
             .select("region_name", "year_month", "total_revenue", "ytd_revenue")
-            .orderBy("region_name", "year_month"))
+            .transform(lambda d: sort_bounded(d, "region_name", "year_month")))
 
 
 def measure_rolling_daily_avg(lines: DataFrame, months: int = 3) -> DataFrame:
@@ -145,7 +146,7 @@ def measure_rolling_daily_avg(lines: DataFrame, months: int = 3) -> DataFrame:
         F.sum("_days").over(w).cast("bigint").alias("active_days"))
     return (out.withColumn("rolling_daily_avg",
                            F.col("window_revenue").cast("double") / F.col("active_days"))
-            .orderBy("year_month"))
+            .transform(lambda d: sort_bounded(d, "year_month")))
 
 
 def measure_customer_rank(lines: DataFrame, customer: DataFrame, region: DataFrame,
@@ -377,7 +378,7 @@ def region_channel_rollup(lines: DataFrame, region: DataFrame, channel: DataFram
     return (rolled.where(F.col("_gid") != 7)
             .select("year", level.cast("int").alias("level"), "region_name", "channel_name",
                     "transactions", "net_revenue", "gross_profit")
-            .orderBy("year", "level", "region_name", "channel_name"))
+            .transform(lambda d: sort_bounded(d, "year", "level", "region_name", "channel_name")))
 
 
 REGION_CHANNEL_ROLLUP_SQL = f"""

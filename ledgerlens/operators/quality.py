@@ -11,6 +11,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from ledgerlens.functions.ordering import sort_bounded
 from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import (DEFAULT_CALENDAR, ReportingCalendar, sql_in_calendar)
@@ -170,7 +172,7 @@ def late_arrival_report(lines: DataFrame, close_day: int = 6) -> DataFrame:
                  F.coalesce(F.sum(F.when(late, F.col("net_revenue"))),
                             F.lit(0)).cast("decimal(28,2)").alias("late_net_revenue"))
             .withColumn("late_share", F.col("late_lines") / F.col("lines"))
-            .orderBy("year_month"))
+            .transform(lambda d: sort_bounded(d, "year_month")))
 
 
 _DATED = sql_dated_lines()

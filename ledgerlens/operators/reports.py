@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ordering import sort_bounded
 from ledgerlens.functions.money import (fraction, fraction_or_zero, growth, growth_or_zero,
                                         money_sum, rounded_mean, rounded_ratio, sql_fraction,
                                         sql_growth)
@@ -41,7 +42,7 @@ def monthly_scorecard(monthly: DataFrame) -> DataFrame:
         (F.sum(F.col("net_revenue").cast("double")).over(trailing)
          / F.count("net_revenue").over(trailing)).alias("rolling_3m_avg"),
         F.sum("net_revenue").over(ytd).cast("decimal(28,2)").alias("ytd_revenue"))
-        .orderBy("year_month"))
+        .transform(lambda d: sort_bounded(d, "year_month")))
 
 
 def _two_years(df: DataFrame, by: str, base_year: int, year: int) -> DataFrame:
@@ -69,7 +70,7 @@ def regional_scorecard(regional: DataFrame, base_year: int = 2024, year: int = 2
         F.lit(None).cast("double").alias("share"))
     # A table with no regions gets no total row either.
     total_row = total_row.where(F.col("base_revenue").isNotNull())
-    return rows.unionByName(total_row).orderBy("is_total", "region_name")
+    return rows.unionByName(total_row).transform(lambda d: sort_bounded(d, "is_total", "region_name"))
 
 
 def channel_scorecard(channel: DataFrame, base_year: int = 2024, year: int = 2025) -> DataFrame:
@@ -81,7 +82,7 @@ def channel_scorecard(channel: DataFrame, base_year: int = 2024, year: int = 202
         growth("year_revenue", "base_revenue").alias("growth"),
         fraction(F.col("base_revenue"), F.sum("base_revenue").over(every)).alias("base_share"),
         fraction(F.col("year_revenue"), F.sum("year_revenue").over(every)).alias("year_share"))
-        .orderBy("channel_name"))
+        .transform(lambda d: sort_bounded(d, "channel_name")))
 
 
 def category_scorecard(category: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def category_scorecard(category: DataFrame) -> DataFrame:
         "category", "net_revenue", "gross_profit",
         fraction("gross_profit", "net_revenue").alias("gross_margin"),
         fraction(F.col("net_revenue"), F.sum("net_revenue").over(every)).alias("share"))
-        .orderBy(F.col("net_revenue").desc_nulls_last(), "category"))
+        .transform(lambda d: sort_bounded(d, F.col("net_revenue").desc_nulls_last(), "category")))
 
 
 def customer_scorecard(customers: DataFrame, top: int | None = None) -> DataFrame:
@@ -170,7 +171,7 @@ def growth_drivers(lines: DataFrame, region: DataFrame, base_year: int = 2024,
         fraction(F.col("change"), total_base).alias("contribution"),
         ((F.col("change") != 0) & (total_change != 0)
          & (F.signum(F.col("change")) != F.signum(total_change))).alias("against_total"))
-        .orderBy(by))
+        .transform(lambda d: sort_bounded(d, by)))
 
 
 def seasonality_index(monthly: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ def seasonality_index(monthly: DataFrame) -> DataFrame:
         "year", "month", "year_month",
         fraction(rev, F.avg(rev).over(in_year)).alias("revenue_index"),
         fraction(n, F.avg(n).over(in_year)).alias("transaction_index"))
-        .orderBy("year_month"))
+        .transform(lambda d: sort_bounded(d, "year_month")))
 
 
 def _money_text(x: Column) -> Column:
@@ -211,7 +212,7 @@ def display_columns(scorecard: DataFrame) -> DataFrame:
         F.when(margin.isNotNull(), F.format_string("%.1f%%", margin)).alias("margin_text"),
         F.format_number(F.col("transactions"), 0).alias("transactions_text"),
         _millions_text(F.col("net_revenue")).alias("revenue_millions_text"))
-        .orderBy("year_month"))
+        .transform(lambda d: sort_bounded(d, "year_month")))
 
 
 # DuckDB statements stating what several report tables return.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
+from ledgerlens.functions.ordering import sort_bounded
 from ledgerlens.operators.extracts import EXTRACT_MONTHLY_SQL, extract_monthly
 from ledgerlens.operators.lines import dated_lines
 from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
@@ -40,7 +41,7 @@ def csv_extract_roundtrip(spark: SparkSession, star_dir: str, out_dir: str) -> D
     star = load_star(spark, star_dir)
     path = f"{out_dir}/extract_monthly"
     write_csv_extract(extract_monthly(dated_lines(star.fact)), path, ["year_month"])
-    return read_csv_extract(spark, path, S.EXTRACT_MONTHLY).orderBy("year_month")
+    return sort_bounded(read_csv_extract(spark, path, S.EXTRACT_MONTHLY), "year_month")
 
 
 # DuckDB statements stating what the CSV jobs return.

@@ -85,13 +85,13 @@ def growth_anomalies(spark: SparkSession, star_dir: str) -> DataFrame:
 # Base extracts: each is written as a headed CSV in row order and read back typed.
 
 def _extract_job(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    from ledgerlens.plans.report_pack import EXTRACT_ORDER
+    from ledgerlens.plans.report_pack import EXTRACT_ORDER, ordered_extract
     from ledgerlens.session import run_dir
     from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
     order, declared = EXTRACT_ORDER[name]
     path = f"{run_dir(spark, name)}/csv"
     write_csv_extract(df, path, order)
-    return read_csv_extract(spark, path, declared).orderBy(*order)
+    return ordered_extract(read_csv_extract(spark, path, declared), name)
 
 
 def extract_monthly(spark: SparkSession, star_dir: str) -> DataFrame:

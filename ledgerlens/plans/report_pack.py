@@ -10,6 +10,7 @@ output, and the manifest is written last.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from ledgerlens import schema as S
 from ledgerlens.functions.dates import DEFAULT_CALENDAR, ReportingCalendar, in_calendar
+from ledgerlens.functions.ordering import sort_bounded
 from ledgerlens.operators import extracts as E
 from ledgerlens.operators import kpi as K
 from ledgerlens.operators import reports as R
@@ -24,6 +26,8 @@ from ledgerlens.operators.lines import current_lines, with_calendar
 from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
 from ledgerlens.sources.star import Star, load_star
 
+# Extract name -> (row order, declared CSV schema). All but the customer
+# extract are bounded by months times dimension members.
 EXTRACT_ORDER = {
     "extract_monthly": (["year_month"], S.EXTRACT_MONTHLY),
     "extract_regional": (["region_name", "year_month"], S.EXTRACT_REGIONAL),
@@ -32,11 +36,26 @@ EXTRACT_ORDER = {
     "extract_customer": ([F.col("total_revenue").desc_nulls_last(), "customer_id"],
                          S.EXTRACT_CUSTOMER),
 }
+BOUNDED_EXTRACTS = ("extract_monthly", "extract_regional", "extract_channel", "extract_category")
+
+
+def ordered_extract(df: DataFrame, name: str) -> DataFrame:
+    """Put an extract's rows in its order, in one partition when its size is bounded."""
+    order = EXTRACT_ORDER[name][0]
+    return sort_bounded(df, *order) if name in BOUNDED_EXTRACTS else df.orderBy(*order)
+
 
 MANIFEST = T.StructType([T.StructField("report", T.StringType()),
                          T.StructField("row_count", T.LongType())])
 
 
+def _run_all(jobs: dict[str, Callable[[], DataFrame]], parallelism: int) -> dict[str, DataFrame]:
+    """Run independent write jobs from several threads, so Spark schedules them side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def stage_current_lines(spark: SparkSession, star: Star, path: str) -> DataFrame:
     """Write the current lines with their calendar columns to ``path`` and read them back."""
     with_calendar(current_lines(star.fact)).write.mode("overwrite").parquet(path)
@@ -45,12 +64,15 @@ def stage_current_lines(spark: SparkSession, star: Star, path: str) -> DataFrame
 
 def refresh_report_pack(spark: SparkSession, star_dir: str, out_dir: str,
                         base_year: int = 2024, year: int = 2025, as_of: str | None = None,
-                        calendar: ReportingCalendar = DEFAULT_CALENDAR) -> DataFrame:
+                        calendar: ReportingCalendar = DEFAULT_CALENDAR,
+                        parallelism: int = 8) -> DataFrame:
     """Recompute and write the whole reporting pack under ``out_dir``.
 
     Each output is a Parquet table at ``out_dir/<name>``; the five extracts are
     also written as CSV under ``out_dir/csv/<name>``. Returns the manifest
     (``report``, ``row_count``), written last at ``out_dir/_manifest``.
+    Independent outputs are written by up to ``parallelism`` concurrent Spark
+    jobs; each is small next to the staged lines they read.
     """
     star = load_star(spark, star_dir)
     lines = stage_current_lines(spark, star, f"{out_dir}/_current_lines")
@@ -61,22 +83,27 @@ def refresh_report_pack(spark: SparkSession, star_dir: str, out_dir: str,
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
         return spark.read.parquet(f"{out_dir}/{name}")
 
-    built: dict[str, DataFrame] = {}
-    extract_builders: dict[str, Callable[[], DataFrame]] = {
-        "extract_monthly": lambda: E.extract_monthly(dated),
-        "extract_regional": lambda: E.extract_regional(dated, star.region),
-        "extract_channel": lambda: E.extract_channel(dated, star.channel),
-        "extract_category": lambda: E.extract_category(dated, star.product),
-        "extract_customer": lambda: E.extract_customer(lines, star.customer, star.region),
-    }
-    for name, build in extract_builders.items():
-        order, declared = EXTRACT_ORDER[name]
-        built[name] = write(name, build())
-        write_csv_extract(built[name], f"{out_dir}/csv/{name}", order)
-
+    def extract(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        def job() -> DataFrame:
+            written = write(name, build())
+            write_csv_extract(written, f"{out_dir}/csv/{name}", EXTRACT_ORDER[name][0])
+            return written
+        return job
+
+    built = _run_all({
+        "extract_monthly": extract("extract_monthly", lambda: E.extract_monthly(dated)),
+        "extract_regional": extract("extract_regional",
+                                    lambda: E.extract_regional(dated, star.region)),
+        "extract_channel": extract("extract_channel",
+                                   lambda: E.extract_channel(dated, star.channel)),
+        "extract_category": extract("extract_category",
+                                    lambda: E.extract_category(dated, star.product)),
+        "extract_customer": extract("extract_customer",
+                                    lambda: E.extract_customer(lines, star.customer, star.region)),
+    }, parallelism)
     monthly = built["extract_monthly"]
-    scorecard = write("monthly_scorecard", R.monthly_scorecard(monthly))
-    others: dict[str, Callable[[], DataFrame]] = {
+    reports: dict[str, Callable[[], DataFrame]] = {
+        "monthly_scorecard": lambda: R.monthly_scorecard(monthly),
         "monthly_revenue_margin": lambda: K.monthly_revenue_margin(dated),
         "period_growth": lambda: K.period_growth(dated),
         "ytd_revenue": lambda: K.ytd_revenue(dated),
@@ -91,14 +118,13 @@ def refresh_report_pack(spark: SparkSession, star_dir: str, out_dir: str,
         "channel_scorecard": lambda: R.channel_scorecard(built["extract_channel"], base_year, year),
         "category_scorecard": lambda: R.category_scorecard(built["extract_category"]),
         "customer_scorecard": lambda: R.customer_scorecard(built["extract_customer"]),
-        "latest_period_cards": lambda: R.latest_period_cards(scorecard, as_of),
+        "latest_period_cards": lambda: R.latest_period_cards(R.monthly_scorecard(monthly), as_of),
         "fiscal_year_cards": lambda: R.fiscal_year_cards(dated, star.channel, year),
         "growth_drivers": lambda: R.growth_drivers(dated, star.region, base_year, year),
         "seasonality_index": lambda: R.seasonality_index(monthly),
     }
-    built["monthly_scorecard"] = scorecard
-    for name, build in others.items():
-        built[name] = write(name, build())
+    built.update(_run_all({name: (lambda n=name, b=build: write(n, b()))
+                           for name, build in reports.items()}, parallelism))
 
     counts = [spark.read.parquet(f"{out_dir}/{name}")
               .agg(F.count(F.lit(1)).alias("row_count"))
@@ -113,5 +139,5 @@ def refresh_report_pack(spark: SparkSession, star_dir: str, out_dir: str,
 
 def read_extract_csv(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Read one extract of a written pack back from its CSV, typed and checked."""
-    order, declared = EXTRACT_ORDER[name]
-    return read_csv_extract(spark, f"{out_dir}/csv/{name}", declared).orderBy(*order)
+    return ordered_extract(read_csv_extract(spark, f"{out_dir}/csv/{name}",
+                                            EXTRACT_ORDER[name][1]), name)
