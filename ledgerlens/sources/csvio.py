@@ -11,8 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Spark reads a quoted empty field and an unquoted one alike unless told apart:
+# quoted empties are read as this marker first and turned back into "".
+_QUOTED_EMPTY = "\u0000quoted-empty\u0000"
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -42,11 +47,17 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType,
     """Read a headed CSV into typed columns with a declared schema.
 
     With ``fail_fast`` a row that does not parse fails the job instead of
-    being dropped or nulled.
+    being dropped or nulled. An unquoted empty field reads as null and a
+    quoted one (``""``) as the empty string.
     """
-    return (spark.read.schema(schema).options(**_COMMON)
-            .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE")
-            .option("multiLine", "true")
-            .option("nullValue", "")
-            .option("enforceSchema", "false")
-            .csv(path))
+    raw = (spark.read.schema(schema).options(**_COMMON)
+           .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE")
+           .option("multiLine", "true")
+           .option("nullValue", "")
+           .option("emptyValue", _QUOTED_EMPTY)
+           .option("enforceSchema", "false")
+           .csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
