@@ -218,19 +218,43 @@ def line_economics(lines: DataFrame, product: DataFrame) -> DataFrame:
                         F.round(F.col("net_revenue") - F.col("total_cost"), 2).cast("decimal(18,2)")))
 
 
+def drawable_weights(spark: SparkSession, weights: DataFrame, product: DataFrame,
+                     customer: DataFrame, channel: DataFrame,
+                     rules: Sequence[ChannelRule] = DEFAULT_CHANNEL_RULES) -> DataFrame:
+    """The weights a fact builder can use: every drawn member can be priced.
+
+    Products must exist in the product table, regions must have customers and
+    channels must have a pricing rule; other members get no weight.
+    """
+    priced = spark.createDataFrame([(r.channel_name,) for r in rules], "channel_name string")
+    usable = {
+        "product": product.select("product_id").distinct(),
+        "region": customer.where(F.col("region_id").isNotNull()).select("region_id").distinct(),
+        # The rule table has one row per rule, a bound fixed by the caller.
+        "channel": channel.join(F.broadcast(priced), "channel_name").select("channel_id").distinct(),
+    }
+    kept = weights.where(~F.col("weight_set").isin(*usable))
+    for name, keys in usable.items():
+        key = keys.columns[0]
+        kept = kept.unionByName(
+            weights.where(F.col("weight_set") == name).join(keys, key, "left_semi"))
+    return kept
+
+
 def synthetic_sales(spark: SparkSession, ids: DataFrame, weights: DataFrame, product: DataFrame,
                     customer: DataFrame, channel: DataFrame,
                     rules: Sequence[ChannelRule] = DEFAULT_CHANNEL_RULES,
                     seed: int = 42) -> DataFrame:
-    """Build priced fact lines for the given ``transaction_id`` values.
+    """Build one priced fact line for each given ``transaction_id``.
 
     Month, region (by the month's year), product and channel (by year) are
     drawn by weight; the day uniformly within the month; the customer uniformly
-    among the region's customers; quantity and discount from the channel rule.
-    A row whose channel has no rule, or whose region has no customers, or whose
-    weights total 0, gets no line.
+    among the region's customers; quantity and discount from the channel's
+    rule; prices from the product table. Only members that can be priced are
+    drawn (see :func:`drawable_weights`), so every id gets a line as long as
+    each year with month weights also has region and channel weights.
     """
-    buckets = weight_buckets(weights)
+    buckets = weight_buckets(drawable_weights(spark, weights, product, customer, channel, rules))
 
     def of(name: str) -> DataFrame:
         return buckets.where(F.col("weight_set") == name)
@@ -249,7 +273,7 @@ def synthetic_sales(spark: SparkSession, ids: DataFrame, weights: DataFrame, pro
                                                       F.dayofmonth(F.last_day(first))).cast("int")))
     d = pick_group_member(d, customer.select("customer_id", "region_id"), "region_id",
                           "customer_id", "draw_cust")
-    d = channel_terms(spark, d, channel, rules).where(F.col("quantity").isNotNull())
+    d = channel_terms(spark, d, channel, rules)
     priced = line_economics(d, product)
     return priced.select(
         "transaction_id", F.date_format("_date", "yyyyMMdd").cast("int").alias("date_key"),

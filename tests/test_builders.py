@@ -140,3 +140,23 @@ def test_channel_terms_ranges(spark):
     assert (stats["Retail"]["qmin"], stats["Retail"]["qmax"]) == (1, 3)
     assert stats["Retail"]["rmax"] == D("0.059")
     assert stats["Marketplace"]["qmin"] is None
+
+
+def test_synthetic_sales_prices_every_id(spark, data_dir):
+    import os
+    from ledgerlens.sources.star import load_star, load_weights
+    star_dir = os.path.join(data_dir, "sf0.001")
+    star = load_star(spark, star_dir)
+    ids = spark.range(1, 2001).withColumnRenamed("id", "transaction_id")
+    out = B.synthetic_sales(spark, ids, load_weights(spark, star_dir), star.product,
+                            star.customer, star.channel)
+    rows = out.collect()
+    assert len(rows) == 2000 and len({r["transaction_id"] for r in rows}) == 2000
+    home = {r["customer_id"]: r["region_id"] for r in star.customer.collect()}
+    assert all(home[r["customer_id"]] == r["region_id"] for r in rows)
+    assert all(r["net_revenue"] == r["gross_revenue"] - r["discount_amt"] for r in rows)
+    assert all(20240101 <= r["date_key"] <= 20251231 for r in rows)
+    # The same ids give the same table whatever the partitioning.
+    again = B.synthetic_sales(spark, ids.repartition(5), load_weights(spark, star_dir),
+                              star.product, star.customer, star.channel)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
