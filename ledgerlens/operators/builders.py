@@ -29,8 +29,14 @@ DRAW_NAMES = ("month", "day", "region", "product", "channel", "qty", "disc", "cu
 
 def calendar_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included, with the date columns."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("full_date"))
+    span = spark.range(1).select(F.lit(start).alias("start"), F.lit(end).alias("end"))
+    return calendar_between(span)
+
+
+def calendar_between(span: DataFrame) -> DataFrame:
+    """The date dimension for each ``start``..``end`` row of ``span`` (dates, both included)."""
+    days = span.select(
+        F.explode(F.sequence("start", "end", F.expr("INTERVAL 1 DAY"))).alias("full_date"))
     d = F.col("full_date")
     return days.select(
         F.date_format(d, "yyyyMMdd").cast("int").alias("date_key"), d,
@@ -283,6 +289,21 @@ def synthetic_sales(spark: SparkSession, ids: DataFrame, weights: DataFrame, pro
 
 # DuckDB statements stating what several builders return over the raw tables.
 
+CALENDAR_DIMENSION_SQL = """
+WITH c AS (SELECT * FROM fact_sales
+           QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC) = 1),
+d AS (SELECT CAST(try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS d FROM c
+      WHERE date_key BETWEEN 10000101 AND 99991231),
+s AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS full_date FROM d)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+       CAST(day(full_date) AS INTEGER) AS day, CAST(month(full_date) AS INTEGER) AS month,
+       strftime(full_date, '%B') AS month_name, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(year(full_date) AS INTEGER) AS fiscal_year,
+       strftime(full_date, '%Y-%m') AS year_month,
+       CAST(full_date = last_day(full_date) AS INTEGER) AS is_month_end
+FROM s
+"""
+
 CUSTOMER_DIMENSION_SQL = """
 WITH r AS (SELECT region_id, row_number() OVER (ORDER BY region_id) - 1 AS slot,
                   COUNT(*) OVER () AS k FROM dim_region),

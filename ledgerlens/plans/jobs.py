@@ -310,6 +310,14 @@ def _current_ids(fact: DataFrame) -> DataFrame:
     return fact.select("transaction_id").distinct()
 
 
+def calendar_dimension(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The date dimension from the first to the last real sale date of the current lines."""
+    span = (real_dated_lines(load_star(spark, star_dir).fact)
+            .agg(F.min("sale_date").alias("start"), F.max("sale_date").alias("end"))
+            .where(F.col("start").isNotNull()))
+    return B.calendar_between(span)
+
+
 def customer_dimension(spark: SparkSession, star_dir: str) -> DataFrame:
     """Sixty numbered stand-in customers spread over the regions."""
     return B.customer_dimension(spark, load_star(spark, star_dir).region, 60)
