@@ -1,4 +1,4 @@
-"""Ordering report output."""
+"""Ordering report output and attaching grand totals to report rows."""
 
 from __future__ import annotations
 
@@ -14,3 +14,15 @@ def sort_bounded(df: DataFrame, *cols: str | Column) -> DataFrame:
     that grow with the data (customers, products, lines) use ``orderBy``.
     """
     return df.coalesce(1).sortWithinPartitions(*cols)
+
+
+def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate ``totals`` to every row of ``df``.
+
+    ``totals`` has exactly one row (an aggregate without grouping keys), so
+    Spark broadcasts it and each row of ``df`` meets one row. When both sides
+    come from the same scan and shuffle, joining keeps them in one plan and
+    Spark reuses that shuffle; a scalar subquery would be planned on its own
+    and run the shared work a second time.
+    """
+    return df.crossJoin(totals)

@@ -21,6 +21,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ordering import with_totals
 from ledgerlens.operators.ranking import group_positions, prefix_sum
 
 # Draw names used to build a fact table, one independent draw per choice.
@@ -58,7 +59,7 @@ def customer_dimension(spark: SparkSession, region: DataFrame, n: int = 60) -> D
                .withColumn("_slot", F.row_number().over(Window.orderBy("region_id")) - 1))
     k = region.agg(F.count(F.lit(1)).alias("_k"))
     i = F.col("id")
-    ids = spark.range(1, n + 1).crossJoin(k).withColumn("_slot", F.pmod(i - 1, F.col("_k")))
+    ids = with_totals(spark.range(1, n + 1), k).withColumn("_slot", F.pmod(i - 1, F.col("_k")))
     return (ids.join(ordered, "_slot")
             .select(i.alias("customer_id"),
                     F.concat(F.lit("Customer "), F.format_string("%03d", i)).alias("customer_name"),
@@ -129,12 +130,19 @@ def weighted_assign(rows: DataFrame, buckets: DataFrame, draw: str, value_cols:
                                 F.count(F.lit(1)).alias("_n"))
              .withColumn("_width", F.greatest(F.lit(1).cast("bigint"),
                                               F.ceil(F.col("_total") / F.col("_n")).cast("bigint"))))
-    spread = ((b.join(stats, on) if on else b.crossJoin(stats))
+
+    def with_stats(df: DataFrame) -> DataFrame:
+        if on:
+            return df.join(stats, on)
+        # A table without weights has no stats row, so its rows get no bucket.
+        return with_totals(df, stats)
+
+    spread = (with_stats(b)
               .withColumn("_bin", F.explode(F.sequence(
                   F.floor(F.col("lower_bound") / F.col("_width")).cast("bigint"),
                   F.floor((F.col("upper_bound") - 1) / F.col("_width")).cast("bigint"))))
               .select(*on, "_bin", "lower_bound", "upper_bound", *value_cols))
-    r = ((rows.join(stats, on) if on else rows.crossJoin(stats))
+    r = (with_stats(rows)
          .withColumn("_point", F.pmod(F.col(draw), F.col("_total")))
          .withColumn("_bin", F.floor(F.col("_point") / F.col("_width")).cast("bigint"))
          .drop("_total", "_n", "_width"))
@@ -260,7 +268,10 @@ def synthetic_sales(spark: SparkSession, ids: DataFrame, weights: DataFrame, pro
     drawn (see :func:`drawable_weights`), so every id gets a line as long as
     each year with month weights also has region and channel weights.
     """
-    buckets = weight_buckets(drawable_weights(spark, weights, product, customer, channel, rules))
+    # Four draws read the buckets; checkpointing them to the shared folder
+    # computes the running totals once and cuts their lineage.
+    buckets = weight_buckets(
+        drawable_weights(spark, weights, product, customer, channel, rules)).checkpoint()
 
     def of(name: str) -> DataFrame:
         return buckets.where(F.col("weight_set") == name)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ordering import sort_bounded
+from ledgerlens.functions.ordering import sort_bounded, with_totals
 from ledgerlens.functions.money import (growth_pct_rounded, money_sum, rounded_mean,
                                         rounded_ratio, round_units, sql_rounded_mean,
                                         sql_rounded_ratio)
@@ -149,7 +149,7 @@ def top_customers(lines: DataFrame, customer: DataFrame, region: DataFrame,
         # the total is at least that value (or every customer is kept).
         cut = top.agg(F.count(F.lit(1)).alias("_k"), F.count("total_revenue").alias("_nn"),
                       F.min("total_revenue").alias("_v"))
-        kept = (totals.crossJoin(cut)
+        kept = (with_totals(totals, cut)
                 .where((F.col("_k") < n) | (F.col("_nn") < n)
                        | (F.col("total_revenue") >= F.col("_v")))
                 .drop("_k", "_nn", "_v"))
@@ -187,7 +187,7 @@ def category_mix(lines: DataFrame, product: DataFrame) -> DataFrame:
                          F.sum("_units").cast("bigint").alias("total_units"),
                          money_sum("_rev").alias("_rev"),
                          money_sum("_gp").alias("_gp")))
-    return (per_category.crossJoin(total)
+    return (with_totals(per_category, total)
             .select("category", "units_sold_transactions", "total_units",
                     round_units("_rev").alias("net_revenue"),
                     round_units("_gp").alias("gross_profit"),

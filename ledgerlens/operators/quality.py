@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ordering import sort_bounded
+from ledgerlens.functions.ordering import sort_bounded, with_totals
 from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import (DEFAULT_CALENDAR, ReportingCalendar, sql_in_calendar)
@@ -36,7 +36,7 @@ def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
                          for i, c in enumerate(df.columns)])
         dups = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
                 .agg(F.count_if(F.col("_rows") > 1).alias("_dup")))
-        totals = dups.crossJoin(nulls)
+        totals = with_totals(nulls, dups)
         rows = [F.struct(F.lit(key).alias("column_name"), F.lit("duplicate_key").alias("check_name"),
                          F.col("_dup").cast("bigint").alias("failures"))]
         rows += [F.struct(F.lit(c).alias("column_name"), F.lit("null").alias("check_name"),
@@ -109,7 +109,7 @@ def reconcile_totals(lines: DataFrame, extracts: Mapping[str, DataFrame]) -> Dat
                           F.coalesce(F.col(f"f.{m}"), F.lit(0).cast("decimal(28,2)"))
                           .alias("fact_total"))
                  for m in cols]
-        parts.append(sums.alias("e").crossJoin(fact.alias("f"))
+        parts.append(with_totals(sums.alias("e"), fact.alias("f"))
                      .select(F.lit(name).alias("extract_name"), F.explode(F.array(*pairs)).alias("p"))
                      .select("extract_name", "p.*"))
     out = parts[0]

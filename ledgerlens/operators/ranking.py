@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ordering import with_totals
+
 DEFAULT_BINS = 256
 
 
@@ -28,9 +30,12 @@ def prefix_sum(df: DataFrame, weight: str, order_col: str, out: str,
     """
     group_cols = list(group_cols)
     probs = [i / bins for i in range(1, bins)]
-    bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(order_col, probs, 10000).alias("_bounds"))
-    joined = df.join(bounds, group_cols) if group_cols else df.crossJoin(bounds)
+    quantiles = F.percentile_approx(order_col, probs, 10000)
+    if group_cols:
+        # One row of boundaries per group.
+        joined = df.join(df.groupBy(*group_cols).agg(quantiles.alias("_bounds")), group_cols)
+    else:
+        joined = with_totals(df, df.agg(quantiles.alias("_bounds")))
     x = F.col(order_col)
     if descending:
         bin_of = F.size(F.filter("_bounds", lambda b: b > x))
@@ -66,8 +71,7 @@ def rank_descending(df: DataFrame, value: str, out: str, bins: int = DEFAULT_BIN
                          inclusive=False, bins=bins)
     ranks = greater.select(value, (F.col("_greater") + 1).alias("_rank"))
     non_null = counts.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_non_null"))
-    return (df.join(ranks, value, "left")
-            .crossJoin(non_null)
+    return (with_totals(df.join(ranks, value, "left"), non_null)
             .withColumn(out, F.coalesce(F.col("_rank"), F.col("_non_null") + 1))
             .drop("_rank", "_non_null"))
 

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ordering import sort_bounded
+from ledgerlens.functions.ordering import sort_bounded, with_totals
 from ledgerlens.functions.money import (fraction, fraction_or_zero, growth, growth_or_zero,
                                         money_sum, rounded_mean, rounded_ratio, sql_fraction,
                                         sql_growth)
@@ -120,7 +120,7 @@ def latest_period_cards(scorecard: DataFrame, as_of: str | None = None) -> DataF
                             F.sum("gross_profit").alias("_gp"),
                             F.sum("net_revenue").alias("_rev"))
     target = F.lit(as_of) if as_of is not None else F.col("_latest")
-    return (scorecard.crossJoin(overall)
+    return (with_totals(scorecard, overall)
             .where(F.col("year_month") == target)
             .select("year_month", "net_revenue", "mom_growth", "yoy_growth", "ytd_revenue",
                     fraction("_gp", "_rev").alias("gross_margin")))
