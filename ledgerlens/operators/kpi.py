@@ -158,15 +158,16 @@ def top_customers(lines: DataFrame, customer: DataFrame, region: DataFrame,
         ranked = top.withColumn(
             "revenue_rank",
             F.rank().over(Window.orderBy(F.col("total_revenue").desc_nulls_last())))
-    labelled = with_home_region(ranked, customer, region)
-    return (labelled.select(
+    labelled = with_home_region(ranked, customer, region).select(
         F.col("revenue_rank").cast("int").alias("revenue_rank"), "customer_id",
         "customer_name", "segment", "region_name",
         round_units("total_revenue").alias("total_revenue"),
         round_units("total_gross_profit").alias("total_gross_profit"),
         F.col("total_revenue").alias("_order"))
-        .orderBy(F.col("_order").desc_nulls_last(), "customer_id")
-        .drop("_order"))
+    order = [F.col("_order").desc_nulls_last(), "customer_id"]
+    # Without ties the leaderboard has at most n rows; with ties it can grow.
+    out = labelled.orderBy(*order) if with_ties else sort_bounded(labelled, *order)
+    return out.drop("_order")
 
 
 def category_mix(lines: DataFrame, product: DataFrame) -> DataFrame:

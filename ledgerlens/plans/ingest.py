@@ -10,7 +10,7 @@ from ledgerlens import schema as S
 from ledgerlens.functions.dates import (DEFAULT_CALENDAR, ReportingCalendar, in_calendar,
                                         sale_date)
 from ledgerlens.operators.lines import current_lines
-from ledgerlens.sources.star import Star, load_star
+from ledgerlens.sources.star import Star, load_star, write_star
 from ledgerlens.sources.tables import SnapshotTable, conform_table
 
 
@@ -60,24 +60,32 @@ QUARANTINE = T.StructType([
 ACCEPTED_FACT = T.StructType(S.FACT_SALES.fields + [T.StructField("year_month", T.StringType())])
 
 
-def _exists(lines: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
-    keys = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return lines.join(keys, key, "left")
+def _flag_orphans(lines: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: true when the line's ``key`` is null or matches no row of ``dim``.
+
+    The keys the lines use are reduced to distinct values first (combined
+    map-side, so a key on a third of the lines costs one row), the unmatched
+    ones are found by an anti-join, and lines meet only that set of orphan
+    keys, which is usually tiny.
+    """
+    used = lines.select(key).where(F.col(key).isNotNull()).distinct()
+    orphans = used.join(dim.select(key), key, "left_anti").withColumn(flag, F.lit(True))
+    return (lines.join(orphans, key, "left")
+            .withColumn(flag, F.col(key).isNull() | F.coalesce(F.col(flag), F.lit(False))))
 
 
 def validate_current(star: Star, calendar: ReportingCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """Current lines with a ``reasons`` array naming every constraint they break."""
-    cur = current_lines(star.fact)
-    checked = _exists(cur, star.product, "product_id", "_p")
-    checked = _exists(checked, star.customer, "customer_id", "_c")
-    checked = _exists(checked, star.region, "region_id", "_r")
-    checked = _exists(checked, star.channel, "channel_id", "_h")
+    checked = current_lines(star.fact)
+    for dim, key, flag in ((star.product, "product_id", "_p"), (star.customer, "customer_id", "_c"),
+                           (star.region, "region_id", "_r"), (star.channel, "channel_id", "_h")):
+        checked = _flag_orphans(checked, dim, key, flag)
     conds = {
         "_bad_date": ~F.coalesce(in_calendar("date_key", calendar), F.lit(False)),
-        "_no_product": F.col("_p").isNull(),
-        "_no_customer": F.col("_c").isNull(),
-        "_no_region": F.col("_r").isNull(),
-        "_no_channel": F.col("_h").isNull(),
+        "_no_product": F.col("_p"),
+        "_no_customer": F.col("_c"),
+        "_no_region": F.col("_r"),
+        "_no_channel": F.col("_h"),
         "_no_net": F.col("net_revenue").isNull(),
         "_no_profit": F.col("gross_profit").isNull(),
     }
@@ -107,14 +115,10 @@ def star_ingest(spark: SparkSession, star_dir: str, out_dir: str,
                         F.concat_ws("; ", "reasons").alias("reason")))
     accepted = (conform_fact(checked.where(F.size("reasons") == 0))
                 .withColumn("year_month", F.date_format(sale_date("date_key"), "yyyy-MM")))
-    for name, df in star.tables().items():
-        if name != "fact_sales":
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    # Spread each month over a few writers so no task writes a whole month.
-    spread = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_month))
-    (accepted.repartition("year_month", spread)
-     .write.mode("overwrite").partitionBy("year_month").parquet(f"{out_dir}/fact_sales"))
+    clean = Star(fact=accepted, customer=star.customer, product=star.product,
+                 region=star.region, channel=star.channel)
+    write_star(clean, out_dir, files_per_month)
     return spark.read.schema(ACCEPTED_FACT).parquet(f"{out_dir}/fact_sales")
 
 

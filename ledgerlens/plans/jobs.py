@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens import schema as S
 from ledgerlens.operators import approx as A
 from ledgerlens.operators import builders as B
 from ledgerlens.operators import extracts as E
@@ -18,8 +19,16 @@ from ledgerlens.operators import measures as M
 from ledgerlens.operators import quality as Q
 from ledgerlens.operators import reports as R
 from ledgerlens.operators.lines import current_lines, dated_lines, real_dated_lines, with_calendar
+from ledgerlens.plans import exports as X
 from ledgerlens.plans import ingest as I
+from ledgerlens.plans.report_pack import (EXTRACT_ORDER, extract_order, ordered_extract,
+                                          refresh_report_pack)
+from ledgerlens.session import run_dir
+from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
 from ledgerlens.sources.star import load_star, load_weights
+from ledgerlens.sources.tables import SnapshotTable
+from ledgerlens.streaming import feed
+from ledgerlens.streaming.feed import run_feed
 
 
 def monthly_revenue_margin(spark: SparkSession, star_dir: str) -> DataFrame:
@@ -85,13 +94,9 @@ def growth_anomalies(spark: SparkSession, star_dir: str) -> DataFrame:
 # Base extracts: each is written as a headed CSV in row order and read back typed.
 
 def _extract_job(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    from ledgerlens.plans.report_pack import EXTRACT_ORDER, ordered_extract
-    from ledgerlens.session import run_dir
-    from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
-    order, declared = EXTRACT_ORDER[name]
     path = f"{run_dir(spark, name)}/csv"
-    write_csv_extract(df, path, order)
-    return ordered_extract(read_csv_extract(spark, path, declared), name)
+    write_csv_extract(df, path, extract_order(name))
+    return ordered_extract(read_csv_extract(spark, path, EXTRACT_ORDER[name][1]), name)
 
 
 def extract_monthly(spark: SparkSession, star_dir: str) -> DataFrame:
@@ -401,9 +406,6 @@ def conform_fact(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def fact_restatement_merge(spark: SparkSession, star_dir: str) -> DataFrame:
     """The feed upserted into a table of one current row per transaction."""
-    from ledgerlens.session import run_dir
-    from ledgerlens.sources.tables import SnapshotTable
-    from ledgerlens import schema as S
     table = SnapshotTable(spark, run_dir(spark, "fact_restatement_merge"), S.FACT_SALES)
     I.apply_feed_batch(table, load_star(spark, star_dir).fact, 0)
     return table.read()
@@ -411,52 +413,40 @@ def fact_restatement_merge(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def star_ingest(spark: SparkSession, star_dir: str) -> DataFrame:
     """A clean star with current lines, quarantine and a month-partitioned fact."""
-    from ledgerlens.session import run_dir
     return I.star_ingest(spark, star_dir, run_dir(spark, "star_ingest"))
 
 
 def report_pack_refresh(spark: SparkSession, star_dir: str) -> DataFrame:
     """The whole monthly reporting pack, written; returns the manifest."""
-    from ledgerlens.plans.report_pack import refresh_report_pack
-    from ledgerlens.session import run_dir
     return refresh_report_pack(spark, star_dir, run_dir(spark, "report_pack"))
 
 
 def dimension_csv_dump(spark: SparkSession, star_dir: str) -> DataFrame:
     """The four dimensions as ordered CSV files; returns rows written per table."""
-    from ledgerlens.plans.exports import dimension_csv_dump as dump
-    from ledgerlens.session import run_dir
-    return dump(spark, star_dir, run_dir(spark, "dimension_csv_dump"))
+    return X.dimension_csv_dump(spark, star_dir, run_dir(spark, "dimension_csv_dump"))
 
 
 def csv_extract_roundtrip(spark: SparkSession, star_dir: str) -> DataFrame:
     """The monthly extract written as CSV and read back typed."""
-    from ledgerlens.plans.exports import csv_extract_roundtrip as roundtrip
-    from ledgerlens.session import run_dir
-    return roundtrip(spark, star_dir, run_dir(spark, "csv_extract_roundtrip"))
+    return X.csv_extract_roundtrip(spark, star_dir, run_dir(spark, "csv_extract_roundtrip"))
 
 
 # Streaming: the feed file(s) of the folder consumed as a stream.
 
 def _feed(spark: SparkSession, star_dir: str, name: str):
-    from ledgerlens.session import run_dir
-    from ledgerlens.streaming.feed import run_feed
     return run_feed(spark, f"{star_dir.rstrip('/')}/fact_sales*.parquet", run_dir(spark, name))
 
 
 def stream_monthly_kpis(spark: SparkSession, star_dir: str) -> DataFrame:
     """Month totals kept current from the streamed feed."""
-    from ledgerlens.streaming import feed
     return feed.stream_monthly_kpis(_feed(spark, star_dir, "stream_monthly_kpis"))
 
 
 def stream_growth_alerts(spark: SparkSession, star_dir: str) -> DataFrame:
     """Month-over-month growth alerts kept current from the streamed feed."""
-    from ledgerlens.streaming import feed
     return feed.stream_growth_alerts(_feed(spark, star_dir, "stream_growth_alerts"))
 
 
 def stream_feed_dedup(spark: SparkSession, star_dir: str) -> DataFrame:
     """One current row per transaction, kept current from the streamed feed."""
-    from ledgerlens.streaming import feed
     return feed.stream_feed_dedup(_feed(spark, star_dir, "stream_feed_dedup"))

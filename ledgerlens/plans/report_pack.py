@@ -26,22 +26,28 @@ from ledgerlens.operators.lines import current_lines, with_calendar
 from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
 from ledgerlens.sources.star import Star, load_star
 
-# Extract name -> (row order, declared CSV schema). All but the customer
-# extract are bounded by months times dimension members.
+# Extract name -> (row order, declared CSV schema). A leading "-" sorts that
+# column descending with nulls last. All but the customer extract are bounded
+# by months times dimension members.
 EXTRACT_ORDER = {
-    "extract_monthly": (["year_month"], S.EXTRACT_MONTHLY),
-    "extract_regional": (["region_name", "year_month"], S.EXTRACT_REGIONAL),
-    "extract_channel": (["year_month", "channel_name"], S.EXTRACT_CHANNEL),
-    "extract_category": (["year_month", "category"], S.EXTRACT_CATEGORY),
-    "extract_customer": ([F.col("total_revenue").desc_nulls_last(), "customer_id"],
-                         S.EXTRACT_CUSTOMER),
+    "extract_monthly": (("year_month",), S.EXTRACT_MONTHLY),
+    "extract_regional": (("region_name", "year_month"), S.EXTRACT_REGIONAL),
+    "extract_channel": (("year_month", "channel_name"), S.EXTRACT_CHANNEL),
+    "extract_category": (("year_month", "category"), S.EXTRACT_CATEGORY),
+    "extract_customer": (("-total_revenue", "customer_id"), S.EXTRACT_CUSTOMER),
 }
 BOUNDED_EXTRACTS = ("extract_monthly", "extract_regional", "extract_channel", "extract_category")
 
 
+def extract_order(name: str) -> list:
+    """The sort columns of an extract."""
+    return [F.col(c[1:]).desc_nulls_last() if c.startswith("-") else F.col(c)
+            for c in EXTRACT_ORDER[name][0]]
+
+
 def ordered_extract(df: DataFrame, name: str) -> DataFrame:
     """Put an extract's rows in its order, in one partition when its size is bounded."""
-    order = EXTRACT_ORDER[name][0]
+    order = extract_order(name)
     return sort_bounded(df, *order) if name in BOUNDED_EXTRACTS else df.orderBy(*order)
 
 
@@ -86,7 +92,7 @@ def refresh_report_pack(spark: SparkSession, star_dir: str, out_dir: str,
     def extract(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
         def job() -> DataFrame:
             written = write(name, build())
-            write_csv_extract(written, f"{out_dir}/csv/{name}", EXTRACT_ORDER[name][0])
+            write_csv_extract(written, f"{out_dir}/csv/{name}", extract_order(name))
             return written
         return job
 

@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 
@@ -52,6 +53,22 @@ def load_star(spark: SparkSession, star_dir: str) -> Star:
     )
 
 
+def write_star(star: Star, out_dir: str, files_per_month: int = 4) -> None:
+    """Replace the star under ``out_dir``: one Parquet table per name.
+
+    The fact must carry ``year_month`` and is partitioned by it, so reports
+    that filter on months read only those folders. Each month is spread over
+    ``files_per_month`` writers by a hash of the transaction id, so no single
+    task writes a whole month.
+    """
+    for name, df in star.tables().items():
+        if name != "fact_sales":
+            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    spread = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_month))
+    (star.fact.repartition("year_month", spread)
+     .write.mode("overwrite").partitionBy("year_month").parquet(f"{out_dir}/fact_sales"))
+
+
 def load_weights(spark: SparkSession, star_dir: str) -> DataFrame:
     """Scan the sampling weights table."""
     return read_table(spark, star_dir, "mix_weights", S.MIX_WEIGHTS)
