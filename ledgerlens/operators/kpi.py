@@ -235,6 +235,53 @@ def new_vs_repeat(lines: DataFrame) -> DataFrame:
             .transform(lambda d: sort_bounded(d, "year_month", "customer_type")))
 
 
+def customer_retention_cohorts(lines: DataFrame) -> DataFrame:
+    """Customers grouped by first purchase month, followed month by month.
+
+    For each cohort (first month a customer bought) and each later month
+    offset, how many of its customers bought and what they spent. Lines are
+    reduced to one row per customer and month first, so the first-month
+    window only ever sees a customer's months.
+    """
+    cm = (lines.groupBy("customer_id", "year", "month", "year_month")
+          .agg(F.sum("net_revenue").alias("_rev"))
+          .withColumn("_m", F.col("year") * 12 + F.col("month") - 1))
+    first = Window.partitionBy("customer_id")
+    cohort = (cm.withColumn("_first", F.min("_m").over(first))
+              .withColumn("cohort_month", F.min("year_month").over(first)))
+    return (cohort.groupBy("cohort_month", (F.col("_m") - F.col("_first")).cast("int")
+                           .alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("active_customers"),
+                 money_sum("_rev").alias("net_revenue"))
+            .transform(lambda d: sort_bounded(d, "cohort_month", "months_since")))
+
+
+def product_margin_outliers(lines: DataFrame, product: DataFrame) -> DataFrame:
+    """Products sold at a loss over their current lines, or listed below cost.
+
+    One row per product of the product table that has a negative gross
+    profit over its current lines or a list cost above its list price, with
+    its lines, revenue, profit and margin (profit over revenue, null when
+    revenue is zero). Ordered by gross profit ascending, then product id.
+    """
+    per_product = (lines.groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("lines"),
+                        money_sum("net_revenue").alias("net_revenue"),
+                        money_sum("gross_profit").alias("gross_profit")))
+    listed = product.select("product_id", "product_name", "category",
+                            (F.col("unit_cost") > F.col("unit_price")).alias("listed_below_cost"))
+    joined = listed.join(per_product, "product_id", "left")
+    return (joined.where((F.col("gross_profit") < 0) | F.col("listed_below_cost"))
+            .select("product_id", "product_name", "category",
+                    F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+                    "net_revenue", "gross_profit",
+                    F.when(F.col("net_revenue") != 0,
+                           F.col("gross_profit").cast("double") / F.col("net_revenue").cast("double"))
+                    .alias("gross_margin"),
+                    "listed_below_cost")
+            .orderBy(F.col("gross_profit").asc_nulls_last(), "product_id"))
+
+
 def growth_anomalies(lines: DataFrame, threshold_pct: float = 15) -> DataFrame:
     """Months whose absolute month-over-month growth is strictly above the threshold.
 
@@ -374,3 +421,27 @@ SELECT year_month, rev AS net_revenue,
        CAST(rev - p AS DOUBLE) * 100.0 / CAST(p AS DOUBLE) AS mom_growth_pct
 FROM g WHERE p <> 0 AND abs(rev - p) * 100 > 15 * abs(p) ORDER BY year_month
 """
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+WITH l AS ({_DATED}),
+cm AS (SELECT customer_id, year_month, year * 12 + month - 1 AS m, SUM(net_revenue) AS rev
+       FROM l GROUP BY customer_id, year_month, year, month),
+f AS (SELECT *, min(m) OVER (PARTITION BY customer_id) AS first_m,
+             min(year_month) OVER (PARTITION BY customer_id) AS cohort_month FROM cm)
+SELECT cohort_month, CAST(m - first_m AS INTEGER) AS months_since,
+       CAST(COUNT(*) AS BIGINT) AS active_customers, CAST(SUM(rev) AS DECIMAL(28,2)) AS net_revenue
+FROM f GROUP BY cohort_month, m - first_m ORDER BY 1, 2
+"""
+
+PRODUCT_MARGIN_OUTLIERS_SQL = f"""
+WITH l AS ({SQL_CURRENT_LINES}),
+p AS (SELECT product_id, COUNT(*) AS n, CAST(SUM(net_revenue) AS DECIMAL(28,2)) AS rev,
+             CAST(SUM(gross_profit) AS DECIMAL(28,2)) AS gp FROM l GROUP BY product_id)
+SELECT d.product_id, d.product_name, d.category, CAST(COALESCE(p.n, 0) AS BIGINT) AS lines,
+       p.rev AS net_revenue, p.gp AS gross_profit,
+       CASE WHEN p.rev <> 0 THEN CAST(p.gp AS DOUBLE) / CAST(p.rev AS DOUBLE) END AS gross_margin,
+       d.unit_cost > d.unit_price AS listed_below_cost
+FROM dim_product d LEFT JOIN p ON d.product_id = p.product_id
+WHERE p.gp < 0 OR d.unit_cost > d.unit_price
+ORDER BY p.gp ASC NULLS LAST, d.product_id
+"""

@@ -91,6 +91,18 @@ def growth_anomalies(spark: SparkSession, star_dir: str) -> DataFrame:
     return kpi.growth_anomalies(dated_lines(star.fact))
 
 
+def customer_retention_cohorts(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Customers by first purchase month and their activity in each later month."""
+    star = load_star(spark, star_dir)
+    return kpi.customer_retention_cohorts(dated_lines(star.fact))
+
+
+def product_margin_outliers(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Products sold at a loss or listed below cost."""
+    star = load_star(spark, star_dir)
+    return kpi.product_margin_outliers(current_lines(star.fact), star.product)
+
+
 # Base extracts: each is written as a headed CSV in row order and read back typed.
 
 def _extract_job(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
