@@ -99,6 +99,7 @@ def growth_pct_rounded(cur: Column | str, prev: Column | str, digits: int = 1) -
 # cents so that the division is an exact integer division.
 
 def sql_rounded_ratio(num: str, den: str, digits: int = 1, scale: int = 100) -> str:
+    """``scale * num / den`` rounded half away from zero, as DuckDB text."""
     k = 2 * scale * 10 ** digits
     n = f"abs(CAST(({num}) * 100 AS HUGEINT))"
     d = f"abs(CAST(({den}) * 100 AS HUGEINT))"
@@ -107,20 +108,21 @@ def sql_rounded_ratio(num: str, den: str, digits: int = 1, scale: int = 100) ->
     return (f"(CASE WHEN ({den}) <> 0 THEN CAST({sign} * {q} AS DOUBLE) / {10 ** digits} + 0.0 END)")
 
 
-def sql_rounded_mean(total: str, count: str, digits: int = 0) -> str:
+def sql_rounded_mean_units(total: str, count: str) -> str:
+    """``total / count`` rounded half away from zero to whole units, as DuckDB text."""
     n = f"abs(CAST(({total}) * 100 AS HUGEINT))"
     d = f"abs(CAST(({count}) AS HUGEINT) * 100)"
-    k = 2 * 10 ** digits
-    q = f"(({k} * {n} + {d}) // (2 * {d}))"
+    q = f"((2 * {n} + {d}) // (2 * {d}))"
     sign = f"(CASE WHEN (({total}) < 0) <> (({count}) < 0) THEN -1 ELSE 1 END)"
-    return (f"(CASE WHEN ({count}) <> 0 THEN CAST(CAST({sign} * {q} AS DECIMAL(38,0)) "
-            f"/ {10 ** digits} AS DECIMAL(28,{digits})) END)")
+    return f"(CASE WHEN ({count}) <> 0 THEN CAST({sign} * {q} AS DECIMAL(28,0)) END)"
 
 
 def sql_fraction(num: str, den: str) -> str:
+    """Unrounded ``num / den`` as a double, null on a zero denominator, as DuckDB text."""
     return f"(CASE WHEN ({den}) <> 0 THEN CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) END)"
 
 
 def sql_growth(cur: str, prev: str) -> str:
+    """Unrounded ``(cur - prev) / prev``, null on a zero base, as DuckDB text."""
     return (f"(CASE WHEN ({prev}) <> 0 THEN CAST(({cur}) - ({prev}) AS DOUBLE) "
             f"/ CAST({prev} AS DOUBLE) END)")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.ordering import sort_bounded, with_totals
 from ledgerlens.functions.money import (growth_pct_rounded, money_sum, rounded_mean,
-                                        rounded_ratio, round_units, sql_rounded_mean,
+                                        rounded_ratio, round_units, sql_rounded_mean_units,
                                         sql_rounded_ratio)
 from ledgerlens.operators.lines import SQL_CURRENT_LINES, sql_dated_lines
 from ledgerlens.operators.ranking import rank_descending
@@ -353,7 +353,7 @@ w AS (SELECT year_month, rev,
              SUM(rev) OVER (ORDER BY year_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS s,
              COUNT(rev) OVER (ORDER BY year_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS n
       FROM m)
-SELECT year_month, {_r0('rev')} AS net_revenue, {sql_rounded_mean('s', 'n', 0)} AS rolling_3mo_avg
+SELECT year_month, {_r0('rev')} AS net_revenue, {sql_rounded_mean_units('s', 'n')} AS rolling_3mo_avg
 FROM w ORDER BY year_month
 """
 

@@ -205,7 +205,8 @@ def sliced_report(lines: DataFrame, dims: Mapping[str, DataFrame], by: Sequence[
     tables. ``by`` may name calendar columns (``year``, ``month``,
     ``year_month``) and any dimension column. Measures are ``transactions``,
     ``total_revenue``, ``total_gross_profit``, ``total_units``, ``gross_margin``
-    (profit over revenue, 0 when revenue is zero) and ``customer_rank``.
+    (profit over revenue, 0 when revenue is zero) and ``revenue_rank`` (rank of
+    the group by revenue, ties sharing a rank).
     ``top`` keeps the groups with the highest value of the first measure.
 
     Lines are summed to the foreign keys the report needs before any join, so
@@ -239,10 +240,10 @@ def sliced_report(lines: DataFrame, dims: Mapping[str, DataFrame], by: Sequence[
     if "gross_margin" in measures:
         out = out.withColumn("gross_margin",
                              fraction_or_zero("total_gross_profit", "total_revenue"))
-    if "customer_rank" in measures:
+    if "revenue_rank" in measures:
         out = rank_descending(out.withColumn("_v", F.coalesce(
             F.col("total_revenue"), F.lit(0).cast("decimal(28,2)"))), "_v",
-            "customer_rank").drop("_v")
+            "revenue_rank").drop("_v")
     out = out.select(*by, *measures)
     if top is not None:
         out = out.orderBy(F.col(measures[0]).desc_nulls_last(), *by).limit(top)

@@ -168,3 +168,17 @@ def test_empty_fact_keeps_schema(spark, tiny):
     assert df.count() == 0
     assert df.columns == ["year_month", "transactions", "net_revenue", "gross_profit",
                           "gross_margin_pct"]
+
+
+def test_sliced_report_slicers_and_top(tiny):
+    dims = {"region": tiny["region"], "channel": tiny["channel"], "product": tiny["product"],
+            "customer": tiny["customer"]}
+    out = measures.sliced_report(tiny["lines"], dims, by=["region_name"],
+                                 measures=("total_revenue", "transactions", "revenue_rank"),
+                                 slicers=measures.Slicers(channels=["Retail", "Online"]), top=2)
+    rows = [(r["region_name"], r["total_revenue"], r["transactions"], r["revenue_rank"])
+            for r in out.collect()]
+    assert rows == [("South", D("350.50"), 3, 1), ("North", D("330.00"), 2, 2)]
+    by_year = measures.sliced_report(tiny["lines"], dims, by=["year"],
+                                     slicers=measures.Slicers(years=[2024])).collect()
+    assert [(r["year"], r["total_revenue"]) for r in by_year] == [(2024, D("580.50"))]
