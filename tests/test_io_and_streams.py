@@ -135,3 +135,37 @@ def test_star_ingest_accounts_for_every_transaction(spark, data_dir):
     assert accepted.where(F.col("discount_amt").isNull()).count() == 0
     # A rerun replaces the output instead of adding to it.
     assert ingest.star_ingest(spark, star_dir, out).count() == kept
+
+
+def test_dimension_dump_reads_back_the_source_rows(spark, data_dir):
+    from ledgerlens.plans import exports
+    star_dir = os.path.join(data_dir, "odd")
+    if not os.path.isdir(star_dir):
+        star_dir = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(_scratch(), "dims")
+    counts = {r["table_name"]: r["row_count"]
+              for r in exports.dimension_csv_dump(spark, star_dir, out).collect()}
+    star = load_star(spark, star_dir).tables()
+    for name in exports.DIMENSIONS:
+        back = read_csv_extract(spark, os.path.join(out, name), S.STAR_TABLES[name])
+        assert counts[name] == star[name].count()
+        assert sorted(map(tuple, back.collect()), key=repr) == \
+            sorted(map(tuple, star[name].collect()), key=repr)
+
+
+def test_report_pack_manifest_matches_reports(spark, data_dir):
+    from ledgerlens.plans import jobs
+    from ledgerlens.plans.report_pack import read_extract_csv, refresh_report_pack
+    star_dir = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(_scratch(), "pack")
+    manifest = {r["report"]: r["row_count"]
+                for r in refresh_report_pack(spark, star_dir, out).collect()}
+    assert len(manifest) == 24
+    for name in ("monthly_revenue_margin", "extract_customer", "customer_scorecard",
+                 "regional_scorecard", "growth_anomalies"):
+        assert manifest[name] == getattr(jobs, name)(spark, star_dir).count(), name
+    monthly_csv = read_extract_csv(spark, out, "extract_monthly")
+    assert same_rows(rows_of(monthly_csv), rows_of(spark.read.parquet(f"{out}/extract_monthly")))
+    again = {r["report"]: r["row_count"]
+             for r in refresh_report_pack(spark, star_dir, out).collect()}
+    assert again == manifest
