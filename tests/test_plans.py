@@ -27,7 +27,11 @@ def test_plan_stays_in_the_jvm(spark, data_dir, name):
 
 
 def test_dedup_prunes_columns(spark, data_dir):
+    import re
     df = jobs.monthly_revenue_margin(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<transaction_id:bigint,date_key:int,net_revenue" in plan or \
-        "unit_cost" not in plan
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    fact = [s for s in scans if "loaded_at" in s]
+    assert fact, plan
+    read = {c.split("#")[0] for c in fact[0].split(",")}
+    assert read == {"transaction_id", "date_key", "net_revenue", "gross_profit", "loaded_at"}
