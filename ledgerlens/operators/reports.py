@@ -153,13 +153,19 @@ def fiscal_year_cards(lines: DataFrame, channel: DataFrame, year: int = 2025,
         .alias("channel_share"))
 
 
-def growth_drivers(lines: DataFrame, region: DataFrame, base_year: int = 2024,
-                   year: int = 2025, by: str = "region_name") -> DataFrame:
-    """Explains total growth by member: change, own growth, contribution and direction."""
+def growth_drivers(lines: DataFrame, members: DataFrame, base_year: int = 2024,
+                   year: int = 2025, by: str = "region_name",
+                   key: str = "region_id") -> DataFrame:
+    """Explains total growth by member: change, own growth, contribution and direction.
+
+    ``members`` is the dimension that names the members: the region table by
+    default, or e.g. the channel table with ``key="channel_id", by="channel_name"``
+    or the product table with ``key="product_id", by="category"``. Lines whose
+    key matches no member are left out.
+    """
     per_key = (lines.where(F.col("year").isin(base_year, year))
-               .groupBy("region_id", "year").agg(F.sum("net_revenue").alias("net_revenue")))
-    per = _two_years(per_key.join(region.select("region_id", by), "region_id"), by,
-                     base_year, year)
+               .groupBy(key, "year").agg(F.sum("net_revenue").alias("net_revenue")))
+    per = _two_years(per_key.join(members.select(key, by), key), by, base_year, year)
     every = Window.partitionBy(F.lit(1))
     total_base = F.sum("base_revenue").over(every)
     total_change = F.sum("change").over(every)

@@ -182,3 +182,13 @@ def test_sliced_report_slicers_and_top(tiny):
     by_year = measures.sliced_report(tiny["lines"], dims, by=["year"],
                                      slicers=measures.Slicers(years=[2024])).collect()
     assert [(r["year"], r["total_revenue"]) for r in by_year] == [(2024, D("580.50"))]
+
+
+def test_growth_drivers_by_any_dimension(tiny):
+    by_channel = {r["channel_name"]: r for r in reports.growth_drivers(
+        tiny["lines"], tiny["channel"], 2023, 2024, by="channel_name", key="channel_id").collect()}
+    # Online: 330 in 2023 -> 330 in 2024; Retail: 100 -> 250.50.
+    assert by_channel["Online"]["change"] == D("0.00")
+    assert by_channel["Retail"]["change"] == D("150.50")
+    assert by_channel["Retail"]["contribution"] == 150.5 / 430
+    assert not by_channel["Retail"]["against_total"]
