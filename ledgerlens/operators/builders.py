@@ -55,6 +55,7 @@ def customer_dimension(spark: SparkSession, region: DataFrame, n: int = 60) -> D
     Enterprise when ``i`` is a multiple of 5, else SMB when even, else Consumer,
     and lives in the ``((i - 1) mod k + 1)``-th smallest region of ``k``.
     """
+    # The region table has a handful of rows; they are numbered in one partition.
     ordered = (region.select("region_id")
                .withColumn("_slot", F.row_number().over(Window.orderBy("region_id")) - 1))
     k = region.agg(F.count(F.lit(1)).alias("_k"))

@@ -155,6 +155,7 @@ def top_customers(lines: DataFrame, customer: DataFrame, region: DataFrame,
                 .drop("_k", "_nn", "_v"))
         ranked = rank_descending(kept, "total_revenue", "revenue_rank")
     else:
+        # At most n rows, so one partition ranks them.
         ranked = top.withColumn(
             "revenue_rank",
             F.rank().over(Window.orderBy(F.col("total_revenue").desc_nulls_last())))

@@ -139,6 +139,7 @@ def measure_rolling_daily_avg(lines: DataFrame, months: int = 3) -> DataFrame:
     monthly = (daily.groupBy("year", "month", "year_month")
                .agg(F.sum("_rev").alias("_rev"), F.count(F.lit(1)).alias("_days"))
                .withColumn("_m", month_index()))
+    # One row per calendar month, so the whole series fits one partition.
     w = Window.orderBy("_m").rangeBetween(-(months - 1), Window.currentRow)
     out = monthly.select(
         "year_month",

@@ -28,6 +28,7 @@ def monthly_scorecard(monthly: DataFrame) -> DataFrame:
 
     ``monthly`` is the monthly extract; the windows run over its rows, one per month.
     """
+    # One row per month of the extract, so the series fits one partition.
     series = Window.orderBy("year_month")
     prev = F.lag("net_revenue", 1).over(series)
     back = F.lag("net_revenue", 12).over(series)
@@ -56,6 +57,7 @@ def _two_years(df: DataFrame, by: str, base_year: int, year: int) -> DataFrame:
 def regional_scorecard(regional: DataFrame, base_year: int = 2024, year: int = 2025) -> DataFrame:
     """Per region: both years, growth and current-year share, then a ``Total`` row."""
     per = _two_years(regional, "region_name", base_year, year)
+    # One row per region: the shares are taken in one partition.
     all_regions = Window.partitionBy(F.lit(1))
     rows = per.select(
         "region_name", F.lit(False).alias("is_total"), "base_revenue", "year_revenue",
@@ -76,6 +78,7 @@ def regional_scorecard(regional: DataFrame, base_year: int = 2024, year: int = 2
 def channel_scorecard(channel: DataFrame, base_year: int = 2024, year: int = 2025) -> DataFrame:
     """Per channel: both years, growth and its share of each year's channel revenue."""
     per = _two_years(channel, "channel_name", base_year, year)
+    # One row per channel: the shares are taken in one partition.
     every = Window.partitionBy(F.lit(1))
     return (per.select(
         "channel_name", "base_revenue", "year_revenue",
@@ -90,6 +93,7 @@ def category_scorecard(category: DataFrame) -> DataFrame:
     per = (category.groupBy("category")
            .agg(money_sum("net_revenue").alias("net_revenue"),
                 money_sum("gross_profit").alias("gross_profit")))
+    # One row per category: the shares are taken in one partition.
     every = Window.partitionBy(F.lit(1))
     return (per.select(
         "category", "net_revenue", "gross_profit",
@@ -166,6 +170,7 @@ def growth_drivers(lines: DataFrame, members: DataFrame, base_year: int = 2024,
     per_key = (lines.where(F.col("year").isin(base_year, year))
                .groupBy(key, "year").agg(F.sum("net_revenue").alias("net_revenue")))
     per = _two_years(per_key.join(members.select(key, by), key), by, base_year, year)
+    # One row per member of a dimension: totals are taken in one partition.
     every = Window.partitionBy(F.lit(1))
     total_base = F.sum("base_revenue").over(every)
     total_change = F.sum("change").over(every)
