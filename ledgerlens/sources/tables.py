@@ -45,10 +45,12 @@ def conform_table(df: DataFrame, schema: T.StructType,
 class SnapshotTable:
     """A table kept as numbered, complete Parquet snapshots under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 partition_by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = tuple(partition_by)
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -86,5 +88,5 @@ class SnapshotTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         """Write snapshot ``version``, replacing an earlier attempt at the same number."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            self._snapshot_path(version))
+        (df.select(*self.schema.fieldNames()).write.mode("overwrite")
+         .partitionBy(*self.partition_by).parquet(self._snapshot_path(version)))

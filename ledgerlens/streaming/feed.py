@@ -16,11 +16,16 @@ Every table is a :class:`~ledgerlens.sources.tables.SnapshotTable`. Batch ``n``
 reads only snapshots older than ``n`` and writes snapshot ``n``, so a batch
 that is replayed after a restart produces the same tables again. Streaming
 progress lives in a checkpoint folder beside them.
+
+A batch costs one shuffle of the previous current rows plus the batch (a window
+by ``transaction_id``) and one write. That suits batches that are large next to
+the table, such as daily loads; a feed of small, frequent batches into a very
+large table wants a table format with an indexed merge instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +33,7 @@ from ledgerlens import schema as S
 from ledgerlens.functions.dates import DEFAULT_CALENDAR, ReportingCalendar, in_calendar
 from ledgerlens.operators.extracts import EXTRACT_MONTHLY_SQL
 from ledgerlens.operators.kpi import GROWTH_ANOMALIES_SQL, flag_growth
-from ledgerlens.operators.lines import current_lines, with_calendar
+from ledgerlens.operators.lines import with_calendar
 from ledgerlens.plans.ingest import FACT_RESTATEMENT_MERGE_SQL
 from ledgerlens.sources.tables import SnapshotTable
 
@@ -43,6 +48,11 @@ MONTH_STATE = T.StructType([
     T.StructField("profit_count", T.LongType()),
 ])
 
+# The current-row table keeps, beside each snapshot's current rows, the
+# versions that snapshot's batch added and replaced, told apart by this column.
+KIND = "row_kind"
+CURRENT_LAYOUT = T.StructType(S.FACT_SALES.fields + [T.StructField(KIND, T.StringType())])
+
 ALERTS = T.StructType([
     T.StructField("year_month", T.StringType()),
     T.StructField("net_revenue", S.MONEY_SUM),
@@ -50,9 +60,10 @@ ALERTS = T.StructType([
 ])
 
 
-def _month_deltas(rows: DataFrame, sign: int, calendar: ReportingCalendar) -> DataFrame:
-    dated = with_calendar(rows.where(in_calendar("date_key", calendar)))
-    s = F.lit(sign)
+def _month_deltas(changes: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Signed month contributions of changed rows: +1 for a new version, -1 for a replaced one."""
+    dated = with_calendar(changes.where(in_calendar("date_key", calendar)))
+    s = F.when(F.col(KIND) == "added", F.lit(1)).otherwise(F.lit(-1))
     return dated.select(
         "year_month", "year", "month", s.cast("bigint").alias("transactions"),
         (F.coalesce(F.col("net_revenue"), F.lit(0)) * s).cast(S.MONEY_SUM).alias("net_sum"),
@@ -72,14 +83,21 @@ def monthly_view(state: DataFrame) -> DataFrame:
 
 
 class FeedMerger:
-    """The ``foreachBatch`` step: merge one batch into the current, monthly and alert tables."""
+    """The ``foreachBatch`` step: merge one batch into the current, monthly and alert tables.
+
+    Each batch is one window over the previous current rows and the batch's
+    rows, partitioned by ``transaction_id`` and newest first. A single write
+    of that window stores the new current rows and, beside them, the versions
+    this batch added and the ones it replaced; the month totals are then
+    updated from those few change rows alone.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str, threshold_pct: float = 15,
                  calendar: ReportingCalendar = DEFAULT_CALENDAR):
         self.spark = spark
         self.calendar = calendar
         self.threshold_pct = threshold_pct
-        self.current = SnapshotTable(spark, f"{out_dir}/current", S.FACT_SALES)
+        self.current = SnapshotTable(spark, f"{out_dir}/current", CURRENT_LAYOUT, (KIND,))
         self.monthly = SnapshotTable(spark, f"{out_dir}/monthly", MONTH_STATE)
         self.alerts = SnapshotTable(spark, f"{out_dir}/alerts", ALERTS)
 
@@ -87,34 +105,43 @@ class FeedMerger:
         v = table.latest_version(before=batch_id)
         return table.read(v) if v is not None else self.spark.createDataFrame([], table.schema)
 
+    def current_rows(self, version: int | None = None) -> DataFrame:
+        """One current row per transaction as of snapshot ``version`` (default: newest)."""
+        return (self.current.read(version).where(F.col(KIND) == "current")
+                .select(*S.FACT_SALES.fieldNames()))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         cols = S.FACT_SALES.fieldNames()
-        prev = self._before(self.current, batch_id)
-        incoming = current_lines(batch.select(*cols))
-        pair = (incoming.alias("n")
-                .join(prev.select("transaction_id", *[F.col(c).alias(f"old_{c}") for c in cols[1:]])
-                      .alias("o"), "transaction_id", "left"))
-        newer = pair.where(F.col("old_loaded_at").isNull()
-                           | (F.col("loaded_at") > F.col("old_loaded_at")))
-        added = newer.select(*cols)
-        removed = (newer.where(F.col("old_loaded_at").isNotNull())
-                   .select("transaction_id", *[F.col(f"old_{c}").alias(c) for c in cols[1:]]))
-        deltas = (_month_deltas(added, 1, self.calendar)
-                  .unionByName(_month_deltas(removed, -1, self.calendar)))
+        prev = (self._before(self.current, batch_id).where(F.col(KIND) == "current")
+                .select(*cols).withColumn("_old", F.lit(True)))
+        both = prev.unionByName(batch.select(*cols).withColumn("_old", F.lit(False)))
+        # Newest first; on equal loaded_at the stored row wins, as the rows are identical.
+        newest = (Window.partitionBy("transaction_id")
+                  .orderBy(F.col("loaded_at").desc(), F.col("_old").desc()))
+        whole = newest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = (both.withColumn("_pos", F.row_number().over(newest))
+                  .withColumn("_top_is_new", ~F.first("_old").over(whole)))
+        top = F.col("_pos") == 1
+        kinds = F.filter(F.array(
+            F.when(top, F.lit("current")),
+            F.when(top & ~F.col("_old"), F.lit("added")),
+            F.when(F.col("_old") & F.col("_top_is_new"), F.lit("replaced"))),
+            lambda k: k.isNotNull())
+        self.current.write(ranked.select(*cols, F.explode(kinds).alias(KIND)), batch_id)
+        changes = self.current.read(batch_id).where(F.col(KIND) != "current")
         keys = ["year_month", "year", "month"]
-        months = (self._before(self.monthly, batch_id).unionByName(deltas)
+        months = (self._before(self.monthly, batch_id)
+                  .unionByName(_month_deltas(changes, self.calendar))
                   .groupBy(*keys)
                   .agg(*[F.sum(c).cast(MONTH_STATE[c].dataType).alias(c)
                          for c in ("transactions", "net_sum", "net_count", "profit_sum",
                                    "profit_count")])
                   .where(F.col("transactions") != 0))
+        # Every input of this batch is an older snapshot, so replaying the batch
+        # after a stop rebuilds the same three snapshots.
         self.monthly.write(months, batch_id)
         written = self.monthly.read(batch_id)
         self.alerts.write(flag_growth(monthly_view(written), self.threshold_pct), batch_id)
-        # The current-row table is written last; its inputs are older snapshots,
-        # so a replay of this batch rebuilds the same three snapshots.
-        merged = current_lines(prev.unionByName(incoming))
-        self.current.write(merged, batch_id)
 
 
 def run_feed(spark: SparkSession, feed_path: str, out_dir: str, threshold_pct: float = 15,
@@ -151,7 +178,7 @@ def stream_growth_alerts(merger: FeedMerger) -> DataFrame:
 
 def stream_feed_dedup(merger: FeedMerger) -> DataFrame:
     """One current row per transaction after the last merged batch."""
-    return merger.current.read()
+    return merger.current_rows()
 
 
 # DuckDB statements stating the tables once the whole feed has been consumed:
