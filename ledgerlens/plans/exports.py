@@ -40,7 +40,8 @@ def csv_extract_roundtrip(spark: SparkSession, star_dir: str, out_dir: str) -> D
     """Write the monthly extract as CSV and read it back typed, failing on malformed rows."""
     star = load_star(spark, star_dir)
     path = f"{out_dir}/extract_monthly"
-    write_csv_extract(extract_monthly(dated_lines(star.fact)), path, ["year_month"])
+    # The monthly extract is already sorted in one partition.
+    write_csv_extract(extract_monthly(dated_lines(star.fact)), path)
     return sort_bounded(read_csv_extract(spark, path, S.EXTRACT_MONTHLY), "year_month")
 
 

@@ -21,7 +21,7 @@ from ledgerlens.operators import reports as R
 from ledgerlens.operators.lines import current_lines, dated_lines, real_dated_lines, with_calendar
 from ledgerlens.plans import exports as X
 from ledgerlens.plans import ingest as I
-from ledgerlens.plans.report_pack import (EXTRACT_ORDER, extract_order, ordered_extract,
+from ledgerlens.plans.report_pack import (EXTRACT_ORDER, ordered_extract,
                                           refresh_report_pack)
 from ledgerlens.session import run_dir
 from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
@@ -107,7 +107,7 @@ def product_margin_outliers(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def _extract_job(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     path = f"{run_dir(spark, name)}/csv"
-    write_csv_extract(df, path, extract_order(name))
+    write_csv_extract(ordered_extract(df, name), path)
     return ordered_extract(read_csv_extract(spark, path, EXTRACT_ORDER[name][1]), name)
 
 

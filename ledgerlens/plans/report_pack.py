@@ -92,7 +92,7 @@ def refresh_report_pack(spark: SparkSession, star_dir: str, out_dir: str,
     def extract(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
         def job() -> DataFrame:
             written = write(name, build())
-            write_csv_extract(written, f"{out_dir}/csv/{name}", extract_order(name))
+            write_csv_extract(ordered_extract(written, name), f"{out_dir}/csv/{name}")
             return written
         return job
 

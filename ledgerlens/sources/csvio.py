@@ -34,7 +34,8 @@ def write_csv_extract(df: DataFrame, path: str,
 
     With ``order_by`` the rows are globally sorted first; Spark range-partitions
     the sort, so part files named in sequence hold the rows in order and no
-    single task has to write the whole extract.
+    single task has to write the whole extract. Without it the rows are
+    written in the order and partitioning ``df`` already has.
     """
     out = df.orderBy(*order_by) if order_by else df
     (out.write.mode("overwrite").options(**_COMMON)
