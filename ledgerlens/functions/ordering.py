@@ -20,9 +20,9 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate ``totals`` to every row of ``df``.
 
     ``totals`` has exactly one row (an aggregate without grouping keys), so
-    Spark broadcasts it and each row of ``df`` meets one row. When both sides
-    come from the same scan and shuffle, joining keeps them in one plan and
-    Spark reuses that shuffle; a scalar subquery would be planned on its own
-    and run the shared work a second time.
+    Spark broadcasts it and each row of ``df`` meets one row. Unlike a scalar
+    subquery, which Spark plans and runs on its own, the join stays in one
+    plan. When both sides read an expensive common input, materialize that
+    input first (:func:`ledgerlens.session.materialize`).
     """
     return df.crossJoin(totals)

@@ -20,6 +20,7 @@ from ledgerlens.functions.money import (growth_pct_rounded, money_sum, rounded_m
                                         sql_rounded_ratio)
 from ledgerlens.operators.lines import SQL_CURRENT_LINES, sql_dated_lines
 from ledgerlens.operators.ranking import rank_descending
+from ledgerlens.session import materialize
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -142,6 +143,9 @@ def top_customers(lines: DataFrame, customer: DataFrame, region: DataFrame,
     ever meet in one task.
     """
     totals = customer_totals(lines, customer)
+    if with_ties:
+        # The totals feed both the leaders and the kept set; compute them once.
+        totals = materialize(totals)
     order = [F.col("total_revenue").desc_nulls_last(), F.col("customer_id").asc()]
     top = totals.orderBy(*order).limit(n)
     if with_ties:
@@ -175,21 +179,26 @@ def category_mix(lines: DataFrame, product: DataFrame) -> DataFrame:
     """Per category: lines, units, revenue, profit, margin and share of all revenue.
 
     The share divides by the revenue of every current line, including lines
-    whose product is unknown, so shares may add up to less than 100.
+    whose product is unknown, so shares may add up to less than 100. Unknown
+    products are kept as one unnamed group until the total is taken, so the
+    lines are scanned and shuffled once.
     """
     per_product = (lines.groupBy("product_id")
                    .agg(F.count(F.lit(1)).alias("_lines"),
                         F.sum("quantity").alias("_units"),
                         F.sum("net_revenue").alias("_rev"),
                         F.sum("gross_profit").alias("_gp")))
-    total = per_product.agg(F.sum("_rev").alias("_all"))
-    per_category = (per_product.join(product.select("product_id", "category"), "product_id")
-                    .groupBy("category")
+    products = product.select("product_id", "category", F.lit(True).alias("_known"))
+    per_category = (per_product.join(products, "product_id", "left")
+                    .groupBy("_known", "category")
                     .agg(F.sum("_lines").alias("units_sold_transactions"),
                          F.sum("_units").cast("bigint").alias("total_units"),
                          money_sum("_rev").alias("_rev"),
                          money_sum("_gp").alias("_gp")))
-    return (with_totals(per_category, total)
+    # One row per category plus one for unknown products.
+    everything = Window.partitionBy(F.lit(1))
+    return (per_category.withColumn("_all", F.sum("_rev").over(everything))
+            .where(F.col("_known"))
             .select("category", "units_sold_transactions", "total_units",
                     round_units("_rev").alias("net_revenue"),
                     round_units("_gp").alias("gross_profit"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ordering import with_totals
+from ledgerlens.session import materialize
 
 DEFAULT_BINS = 256
 
@@ -26,8 +27,11 @@ def prefix_sum(df: DataFrame, weight: str, order_col: str, out: str,
     """Add ``out``: the sum of ``weight`` over rows of the same group that come
     before this row in ``order_col`` order (and this row too when ``inclusive``).
 
-    ``order_col`` must be unique within a group and not null.
+    ``order_col`` must be unique within a group and not null. The input is
+    read by several branches, so it is materialized first (see
+    :func:`ledgerlens.session.materialize`).
     """
+    df = materialize(df)
     group_cols = list(group_cols)
     probs = [i / bins for i in range(1, bins)]
     quantiles = F.percentile_approx(order_col, probs, 10000)
@@ -63,8 +67,10 @@ def rank_descending(df: DataFrame, value: str, out: str, bins: int = DEFAULT_BIN
 
     Ties share a rank and leave a gap. Rows with a null value rank after all
     others. Equal values are counted once per value before ranking, so a value
-    shared by a large share of rows costs no more than any other.
+    shared by a large share of rows costs no more than any other. ``df`` is
+    materialized once, as both the counting and the final join read it.
     """
+    df = materialize(df)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(value).agg(F.count(F.lit(1)).alias("_rows")))
     greater = prefix_sum(counts, "_rows", value, "_greater", descending=True,

@@ -55,24 +55,31 @@ def _two_years(df: DataFrame, by: str, base_year: int, year: int) -> DataFrame:
 
 
 def regional_scorecard(regional: DataFrame, base_year: int = 2024, year: int = 2025) -> DataFrame:
-    """Per region: both years, growth and current-year share, then a ``Total`` row."""
-    per = _two_years(regional, "region_name", base_year, year)
-    # One row per region: the shares are taken in one partition.
-    all_regions = Window.partitionBy(F.lit(1))
-    rows = per.select(
-        "region_name", F.lit(False).alias("is_total"), "base_revenue", "year_revenue",
-        growth("year_revenue", "base_revenue").alias("growth"),
-        fraction(F.col("year_revenue"), F.sum("year_revenue").over(all_regions)).alias("share"))
-    total = per.agg(F.sum("base_revenue").cast("decimal(28,2)").alias("base_revenue"),
-                    F.sum("year_revenue").cast("decimal(28,2)").alias("year_revenue"))
-    total_row = total.select(
-        F.lit("Total").alias("region_name"), F.lit(True).alias("is_total"),
-        "base_revenue", "year_revenue",
-        growth("year_revenue", "base_revenue").alias("growth"),
-        F.lit(None).cast("double").alias("share"))
-    # A table with no regions gets no total row either.
-    total_row = total_row.where(F.col("base_revenue").isNotNull())
-    return rows.unionByName(total_row).transform(lambda d: sort_bounded(d, "is_total", "region_name"))
+    """Per region: both years, growth and current-year share, then a ``Total`` row.
+
+    The region rows and the total come from one roll-up, so the extract is
+    computed once.
+    """
+    def year_sum(y: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("year") == y, F.col("net_revenue"))),
+                          F.lit(Decimal("0.00"))).cast("decimal(28,2)")
+
+    rolled = (regional.rollup("region_name")
+              .agg(year_sum(base_year).alias("base_revenue"), year_sum(year).alias("year_revenue"),
+                   F.grouping("region_name").alias("_total")))
+    is_total = F.col("_total") == 1
+    # One row per region plus the total: the shares are taken in one partition.
+    everything = Window.partitionBy(F.lit(1))
+    year_total = F.max(F.when(is_total, F.col("year_revenue"))).over(everything)
+    regions = F.count(F.when(~is_total, F.lit(1))).over(everything)
+    return (rolled.withColumn("_regions", regions)
+            .where(F.col("_regions") > 0)
+            .select(F.when(is_total, F.lit("Total")).otherwise(F.col("region_name"))
+                    .alias("region_name"),
+                    is_total.alias("is_total"), "base_revenue", "year_revenue",
+                    growth("year_revenue", "base_revenue").alias("growth"),
+                    F.when(~is_total, fraction(F.col("year_revenue"), year_total)).alias("share"))
+            .transform(lambda d: sort_bounded(d, "is_total", "region_name")))
 
 
 def channel_scorecard(channel: DataFrame, base_year: int = 2024, year: int = 2025) -> DataFrame:
@@ -120,12 +127,15 @@ def customer_scorecard(customers: DataFrame, top: int | None = None) -> DataFram
 
 def latest_period_cards(scorecard: DataFrame, as_of: str | None = None) -> DataFrame:
     """Headline row for one month of the monthly scorecard, plus the all-month margin."""
-    overall = scorecard.agg(F.max("year_month").alias("_latest"),
-                            F.sum("gross_profit").alias("_gp"),
-                            F.sum("net_revenue").alias("_rev"))
+    # One row per month: the all-month figures are windows over one partition,
+    # so the scorecard is computed once.
+    everything = Window.partitionBy(F.lit(1))
+    overall = scorecard.select(
+        "*", F.max("year_month").over(everything).alias("_latest"),
+        F.sum("gross_profit").over(everything).alias("_gp"),
+        F.sum("net_revenue").over(everything).alias("_rev"))
     target = F.lit(as_of) if as_of is not None else F.col("_latest")
-    return (with_totals(scorecard, overall)
-            .where(F.col("year_month") == target)
+    return (overall.where(F.col("year_month") == target)
             .select("year_month", "net_revenue", "mom_growth", "yoy_growth", "ytd_revenue",
                     fraction("_gp", "_rev").alias("gross_margin")))
 

@@ -23,7 +23,8 @@ from ledgerlens.plans import exports as X
 from ledgerlens.plans import ingest as I
 from ledgerlens.plans.report_pack import (EXTRACT_ORDER, ordered_extract,
                                           refresh_report_pack)
-from ledgerlens.session import run_dir
+from ledgerlens.functions.dates import in_calendar
+from ledgerlens.session import materialize, run_dir
 from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
 from ledgerlens.sources.star import load_star, load_weights
 from ledgerlens.sources.tables import SnapshotTable
@@ -282,8 +283,9 @@ def orphan_audit(spark: SparkSession, star_dir: str) -> DataFrame:
 def reconcile_totals(spark: SparkSession, star_dir: str) -> DataFrame:
     """Each extract's totals against the totals of all current lines."""
     star = load_star(spark, star_dir)
-    lines = current_lines(star.fact)
-    dated = dated_lines(star.fact)
+    # Six totals read the current lines; merge the restatements once.
+    lines = materialize(with_calendar(current_lines(star.fact)))
+    dated = lines.where(in_calendar("date_key"))
     extracts = {
         "extract_monthly": E.extract_monthly(dated),
         "extract_regional": E.extract_regional(dated, star.region),

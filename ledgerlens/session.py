@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -27,3 +27,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the copy.
+
+    For an input that several branches of one plan read. Spark reuses a
+    shuffle only between identical sub-plans, and branches that need different
+    columns of the same input are pruned differently, so each would otherwise
+    recompute it from the raw feed. The copy is a reliable checkpoint: it runs
+    when this is called, survives the loss of executors and cuts the lineage.
+    """
+    return df.checkpoint(eager=True)

@@ -35,3 +35,14 @@ def test_dedup_prunes_columns(spark, data_dir):
     assert fact, plan
     read = {c.split("#")[0] for c in fact[0].split(",")}
     assert read == {"transaction_id", "date_key", "net_revenue", "gross_profit", "loaded_at"}
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_feed_is_shuffled_once(spark, data_dir, name):
+    # Branches that read different columns of one input are not reused by
+    # Spark; such inputs must be materialized or the plan kept to one branch.
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning(transaction_id") <= 1, name
