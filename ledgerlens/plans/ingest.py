@@ -10,6 +10,7 @@ from ledgerlens import schema as S
 from ledgerlens.functions.dates import (DEFAULT_CALENDAR, ReportingCalendar, in_calendar,
                                         sale_date)
 from ledgerlens.operators.lines import current_lines
+from ledgerlens.session import materialize
 from ledgerlens.sources.star import Star, load_star, write_star
 from ledgerlens.sources.tables import SnapshotTable, conform_table
 
@@ -60,26 +61,31 @@ QUARANTINE = T.StructType([
 ACCEPTED_FACT = T.StructType(S.FACT_SALES.fields + [T.StructField("year_month", T.StringType())])
 
 
-def _flag_orphans(lines: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: true when the line's ``key`` is null or matches no row of ``dim``.
+def _orphan_keys(lines: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
+    """The non-null ``key`` values of ``lines`` that match no row of ``dim``, with ``flag``.
 
     The keys the lines use are reduced to distinct values first (combined
-    map-side, so a key on a third of the lines costs one row), the unmatched
-    ones are found by an anti-join, and lines meet only that set of orphan
-    keys, which is usually tiny.
+    map-side, so a key on a third of the lines costs one row) and the
+    unmatched ones are found by an anti-join. The result is usually tiny.
     """
     used = lines.select(key).where(F.col(key).isNotNull()).distinct()
-    orphans = used.join(dim.select(key), key, "left_anti").withColumn(flag, F.lit(True))
-    return (lines.join(orphans, key, "left")
-            .withColumn(flag, F.col(key).isNull() | F.coalesce(F.col(flag), F.lit(False))))
+    return used.join(dim.select(key), key, "left_anti").withColumn(flag, F.lit(True))
 
 
 def validate_current(star: Star, calendar: ReportingCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Current lines with a ``reasons`` array naming every constraint they break."""
-    checked = current_lines(star.fact)
-    for dim, key, flag in ((star.product, "product_id", "_p"), (star.customer, "customer_id", "_c"),
-                           (star.region, "region_id", "_r"), (star.channel, "channel_id", "_h")):
-        checked = _flag_orphans(checked, dim, key, flag)
+    """Current lines with a ``reasons`` array naming every constraint they break.
+
+    The restatement merge runs once and is materialized, since the four
+    orphan searches and the flagged lines all read it. Lines then meet only
+    the small sets of orphan keys.
+    """
+    current = materialize(current_lines(star.fact))
+    checks = ((star.product, "product_id", "_p"), (star.customer, "customer_id", "_c"),
+              (star.region, "region_id", "_r"), (star.channel, "channel_id", "_h"))
+    checked = current
+    for dim, key, flag in checks:
+        checked = (checked.join(_orphan_keys(current, dim, key, flag), key, "left")
+                   .withColumn(flag, F.col(key).isNull() | F.coalesce(F.col(flag), F.lit(False))))
     conds = {
         "_bad_date": ~F.coalesce(in_calendar("date_key", calendar), F.lit(False)),
         "_no_product": F.col("_p"),
