@@ -38,4 +38,7 @@ def materialize(df: DataFrame) -> DataFrame:
     recompute it from the raw feed. The copy is a reliable checkpoint: it runs
     when this is called, survives the loss of executors and cuts the lineage.
     """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
