@@ -1,8 +1,9 @@
-"""Scanning the sales star with its declared schemas."""
+"""Scanning the sales star with its declared schemas, and writing it back."""
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,14 +60,22 @@ def write_star(star: Star, out_dir: str, files_per_month: int = 4) -> None:
     The fact must carry ``year_month`` and is partitioned by it, so reports
     that filter on months read only those folders. Each month is spread over
     ``files_per_month`` writers by a hash of the transaction id, so no single
-    task writes a whole month.
+    task writes a whole month. The tables are independent, so they are written
+    by concurrent Spark jobs.
     """
-    for name, df in star.tables().items():
-        if name != "fact_sales":
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     spread = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_month))
-    (star.fact.repartition("year_month", spread)
-     .write.mode("overwrite").partitionBy("year_month").parquet(f"{out_dir}/fact_sales"))
+
+    def write(name: str, df: DataFrame) -> None:
+        if name == "fact_sales":
+            (df.repartition("year_month", spread)
+             .write.mode("overwrite").partitionBy("year_month").parquet(f"{out_dir}/{name}"))
+        else:
+            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    tables = star.tables()
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(write, name, df) for name, df in tables.items()]:
+            done.result()
 
 
 def load_weights(spark: SparkSession, star_dir: str) -> DataFrame:
