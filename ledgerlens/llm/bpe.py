@@ -170,9 +170,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, long: int = LONG) ->
     out = "doc_id long, ids array<int>, decoded string"
     short = texts.filter(~is_long).mapInArrow(partial(_encode, definition=definition), out)
     leaves = texts.filter(is_long).withColumn("copy", F.monotonically_increasing_id()).mapInArrow(
-        partial(_leaves, definition=definition), "doc_id long, copy long, part int, free boolean, text string")
+        partial(_leaves, definition=definition), "doc_id long, copy long, part long, free boolean, text string")
     encoded = leaves.repartition("copy", "part").mapInArrow(
-        partial(_encode_leaves, definition=definition), "doc_id long, copy long, part int, free boolean, ids array<int>")
+        partial(_encode_leaves, definition=definition), "doc_id long, copy long, part long, free boolean, ids array<int>")
     joined = encoded.groupBy("doc_id", "copy").agg(F.array_sort(F.collect_list(F.struct("part", "free", "ids"))).alias("parts")).mapInArrow(
         partial(_combine, definition=definition), out)
     return short.union(joined).withColumn("doc_id", marker_to_null())

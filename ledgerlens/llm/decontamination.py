@@ -8,24 +8,23 @@ overlapping ones are merged into the spans to remove.
 A phrase cannot contain a word that no benchmark item has. Such words are therefore indexed as one
 separator, and stretches between them that are shorter than every phrase are left out of the index.
 
-The phrases go to every task, in blocks of a fixed number of words; more blocks mean more passes.
+The phrases go to every task, in blocks of a fixed number of words; each is searched for on its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import group_starts, id_or_marker, marker_to_null
+from ledgerlens.llm.batches import group_starts
 from ledgerlens.llm.sequences import ALPHANUMERIC, FOLDED_KEYS, chunks, text_block, word_hashes
 
 WINDOW = 13
-#: Characters of benchmark text that are searched for in one pass.
+#: Characters of benchmark text that are sent to a task at once.
 BLOCK = 20_000_000
 #: Every so many text positions keep their place in the suffix order.
 SAMPLE = 16
@@ -166,37 +165,44 @@ def _stretches(symbols: np.ndarray, owner: np.ndarray, shortest: int) -> tuple[n
     return out, place
 
 
-def _scan(batches: Iterator[pa.RecordBatch], phrases: Phrases):
-    for b in batches:
-        data, offsets = text_block(b["text"])
-        parts, owners, counts = [], [], np.zeros(b.num_rows, np.int64)
-        for a, e in chunks(offsets):
-            words, owner, _, _ = word_hashes(data[offsets[a] : offsets[e]], offsets[a : e + 1] - offsets[a], FOLDED_KEYS, ALPHANUMERIC)
-            counts[a:e] = np.bincount(owner, minlength=e - a)
-            if len(phrases.rows):
-                parts.append(phrases.symbols(words))
-                owners.append((owner + a).astype(np.int32))
-        spans, items = [[] for _ in range(b.num_rows)], [[] for _ in range(b.num_rows)]
-        begins = np.append(0, np.cumsum(counts))
-        if parts and begins[-1]:
-            owner = np.concatenate(owners)
-            symbols, place = _stretches(np.concatenate(parts), owner, phrases.shortest)
-            first, phrase = phrases.occurrences(symbols, place) if len(symbols) else (place, place)
-            order = np.argsort(first, kind="stable")
-            first, phrase = first[order], phrase[order]
-            end, doc = first + phrases.length[phrase], owner[first]
-            new = group_starts(doc)
-            reach = np.maximum.accumulate(end)
-            new[1:] |= first[1:] > reach[:-1]
-            at = np.flatnonzero(new)
-            for d, x, y in zip(doc[at].tolist(), first[at].tolist(), reach[np.append(at[1:], len(end)) - 1].tolist() if len(at) else []):
-                spans[d].append({"start": x - int(begins[d]), "end": y - int(begins[d])})
-            pairs = np.unique(np.stack([doc, phrase]), axis=1)
-            for d, p in pairs.T.tolist():
-                items[d].extend(phrases.item[phrases.first[p] : phrases.first[p + 1]].tolist())
-        yield pa.RecordBatch.from_arrays(
-            [b["doc_id"], pa.array(counts), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-             pa.array([sorted(set(x)) for x in items], pa.list_(pa.int64()))], ["doc_id", "n_words", "spans", "items"])
+def _scan(column: pa.Array, phrases: Phrases) -> pa.Array:
+    """Index a shard of texts and search it: n_words, spans and items of each."""
+    data, offsets = text_block(column)
+    parts, owners, counts = [], [], np.zeros(len(column), np.int64)
+    for a, e in chunks(offsets):
+        words, owner, _, _ = word_hashes(data[offsets[a] : offsets[e]], offsets[a : e + 1] - offsets[a], FOLDED_KEYS, ALPHANUMERIC)
+        counts[a:e] = np.bincount(owner, minlength=e - a)
+        if len(phrases.rows):
+            parts.append(phrases.symbols(words))
+            owners.append((owner + a).astype(np.int32))
+    spans, items = [[] for _ in range(len(column))], [[] for _ in range(len(column))]
+    begins = np.append(0, np.cumsum(counts))
+    if parts and begins[-1]:
+        owner = np.concatenate(owners)
+        symbols, place = _stretches(np.concatenate(parts), owner, phrases.shortest)
+        first, phrase = phrases.occurrences(symbols, place) if len(symbols) else (place, place)
+        order = np.argsort(first, kind="stable")
+        first, phrase = first[order], phrase[order]
+        end, doc = first + phrases.length[phrase], owner[first]
+        new = group_starts(doc)
+        reach = np.maximum.accumulate(end)
+        new[1:] |= first[1:] > reach[:-1]
+        at = np.flatnonzero(new)
+        for d, x, y in zip(doc[at].tolist(), first[at].tolist(), reach[np.append(at[1:], len(end)) - 1].tolist() if len(at) else []):
+            spans[d].append({"start": x - int(begins[d]), "end": y - int(begins[d])})
+        pairs = np.unique(np.stack([doc, phrase]), axis=1)
+        for d, p in pairs.T.tolist():
+            items[d].extend(phrases.item[phrases.first[p] : phrases.first[p + 1]].tolist())
+    return pa.StructArray.from_arrays(
+        [pa.array(counts), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+         pa.array([sorted(set(x)) for x in items], pa.list_(pa.int64()))], ["n_words", "spans", "items"])
+
+
+def _scanner(phrases: Phrases):
+    def scan(column: pa.Array) -> pa.Array:
+        return _scan(column, phrases)
+
+    return scan
 
 
 def _merged(spans):
@@ -210,43 +216,45 @@ def _merged(spans):
     return F.aggregate(spans, F.array().cast("array<struct<start:bigint,end:bigint>>"), add)
 
 
-def find_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Where documents repeat ``window`` words in a row of a benchmark item, or all words of a shorter one.
+def benchmark_spans(text: Column, benchmark: DataFrame, window: int = WINDOW) -> Column:
+    """Where a text repeats ``window`` words in a row of a benchmark item, or all words of a shorter one.
 
-    Takes docs (doc_id, text) and benchmark (item_id, text). Returns one row per document: doc_id,
-    n_words, spans (start and end of every stretch of words to remove, in order, apart from each
-    other) and items (ids of the items found). Words are runs of ASCII letters and digits and of
-    characters beyond ASCII, with A-Z lower-cased.
+    ``benchmark`` has item_id and text. The column is a struct of n_words, spans (start and end of
+    every stretch of words to remove, in order, apart from each other) and items (ids of the items
+    found). Words are runs of ASCII letters and digits and of characters beyond ASCII, with A-Z
+    lower-cased.
 
     Null and empty texts have no words. Items without words are never found; those without an item_id
-    count for spans but are not listed. Repeated rows of docs each have a row, unless the benchmark
-    takes several passes: then rows that share a doc_id are one document. Other columns are ignored.
+    count for spans but are not listed. Each row is judged on its own, so repeated rows do no harm.
     """
-    texts = docs.select(id_or_marker().alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).filter("text is not null")
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    blocks = int(size) // BLOCK + 1
-    found = []
+    blocks, found = int(size) // BLOCK + 1, []
     for k in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()  # about BLOCK characters
         phrases = Phrases(pa.array([-1 if r.item_id is None else r.item_id for r in rows], pa.int64()), pa.array([r.text for r in rows], pa.string()), window)
-        found.append(texts.mapInArrow(partial(_scan, phrases=phrases), "doc_id long, n_words long, spans array<struct<start:bigint,end:bigint>>, items array<bigint>"))
-    out = found[0]
+        found.append(F.arrow_udf(_scanner(phrases), "n_words long, spans array<struct<start:bigint,end:bigint>>, items array<bigint>")(text.cast("string")))
+    spans, ids = found[0]["spans"], found[0]["items"]
     if blocks > 1:
-        out = reduce(DataFrame.union, found).groupBy("doc_id").agg(
-            F.first("n_words").alias("n_words"), _merged(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return out.select(marker_to_null().alias("doc_id"), "n_words", "spans", F.filter("items", lambda x: x >= 0).alias("items"))
+        spans, ids = _merged(F.array_sort(F.concat(*(x["spans"] for x in found)))), F.concat(*(x["items"] for x in found))
+    return F.struct(found[0]["n_words"].alias("n_words"), spans.alias("spans"), F.array_sort(F.array_distinct(F.filter(ids, lambda x: x >= 0))).alias("items"))
 
 
-def contamination(found: DataFrame) -> DataFrame:
-    """Add n_hit, the words in spans, and whether they are a twentieth of the document or more."""
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
-    return found.withColumn("n_hit", hit).withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
+def hit_words(found: Column) -> Column:
+    """The number of words in the spans of ``benchmark_spans``."""
+    return F.aggregate(found["spans"], F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+
+
+def is_contaminated(found: Column) -> Column:
+    """Whether spans cover a twentieth of a document's words or more."""
+    hit = hit_words(found)
+    return (hit > 0) & (20 * hit >= found["n_words"])
 
 
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark words and items found in every document, and which documents are contaminated."""
-    found = contamination(find_benchmark_spans(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet")))
-    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
-    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"), "contaminated")
+    found = F.col("found")
+    rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", benchmark_spans(F.col("text"), spark.read.parquet(f"{folder}/benchmark.parquet")).alias("found"))
+    ids = F.array_join(F.array_sort(found["items"].cast("array<string>")), ",")
+    return rows.select("doc_id", found["n_words"].alias("n_words"), hit_words(found).alias("n_hit"), F.size(found["items"]).cast("long").alias("n_items"),
+                       F.sha2(ids, 256).alias("items_sha256"), is_contaminated(found).alias("contaminated"))

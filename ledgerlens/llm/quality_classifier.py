@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import group_starts, id_or_marker, marker_to_null
@@ -97,7 +97,7 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS,
     weights = np.zeros(features.shape[1])
     better, worse = features[good], features[~good]
     if not len(better) or not len(worse):
-        return PreferenceModel(tuple(weights), -1.0 if len(better) or not len(worse) else 1.0)
+        return PreferenceModel(tuple(weights), -1.0)  # nothing to tell apart: every document passes
     spread = features.std(axis=0) + 1e-9
     draw = np.random.default_rng(0)
     rounds = max(pairs, -(-len(worse) // len(better)))
@@ -118,6 +118,11 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS,
     return PreferenceModel(tuple(weights.tolist()), float((scores[max(at - 1, 0)] + scores[min(at, len(scores) - 1)]) / 2))
 
 
+def held_out() -> Column:
+    """Whether a doc_id is kept for testing: a quarter of all are, by a checksum."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+
+
 def document_features(docs: DataFrame) -> DataFrame:
     """(doc_id, features) of every row, written once for learning and scoring."""
     texts = docs.select(id_or_marker().alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -133,6 +138,11 @@ def learn_quality(features: DataFrame, labels: DataFrame, most: int = MOST_EXAMP
     return fit_preferences(np.array([r.features for r in rows]), np.array([r.quality == 1 for r in rows]))
 
 
+def quality_score(raw: Column, model: PreferenceModel) -> Column:
+    """Map a weighted sum of features to a score between 0 and 1, with the model's limit at LIMIT."""
+    return 1 / (1 + F.exp(-SLOPE * (raw - model.limit) - float(np.log(LIMIT / (1 - LIMIT)))))
+
+
 def score_quality(features: DataFrame, model: PreferenceModel) -> DataFrame:
     """(doc_id, score, predicted) per row; scores lie between 0 and 1, and predicted is 1 from LIMIT on.
 
@@ -140,14 +150,24 @@ def score_quality(features: DataFrame, model: PreferenceModel) -> DataFrame:
     for or against it. Rows may repeat and doc_id may be null.
     """
     terms = F.zip_with("features", F.array(*(F.lit(w) for w in model.weights)), lambda x, w: x * w)
-    raw = F.aggregate(terms, F.lit(0.0), lambda total, x: total + x) - model.limit
-    score = 1 / (1 + F.exp(-SLOPE * raw - float(np.log(LIMIT / (1 - LIMIT)))))
+    score = quality_score(F.aggregate(terms, F.lit(0.0), lambda total, x: total + x), model)
     return features.select(marker_to_null().alias("doc_id"), score.alias("score"), (score >= LIMIT).cast("int").alias("predicted"))
 
 
+def is_good(text: Column, model: PreferenceModel) -> Column:
+    """Whether a text's score reaches LIMIT, without a pass of its own over the documents."""
+    weights = np.array(model.weights)
+
+    def weigh(column: pa.Array) -> pa.Array:
+        data, offsets = text_block(column)
+        parts = [text_features(data[offsets[a] : offsets[e]], offsets[a : e + 1] - offsets[a]) @ weights for a, e in chunks(offsets)]
+        return pa.array(np.concatenate([np.empty(0), *parts]))
+
+    return quality_score(F.arrow_udf(weigh, "double")(text.cast("string")), model) >= LIMIT
+
+
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learnt from three quarters of the labels."""
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     features = document_features(spark.read.parquet(f"{folder}/documents.parquet"))
-    model = learn_quality(features, spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out))
-    return score_quality(features, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    model = learn_quality(features, spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out()))
+    return score_quality(features, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
