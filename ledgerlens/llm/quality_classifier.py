@@ -23,7 +23,7 @@ from ledgerlens.llm.batches import group_starts, id_or_marker, marker_to_null
 from ledgerlens.llm.sequences import chunks, text_block, word_hashes
 from ledgerlens.session import materialize
 
-#: Examples that the weights are learnt from at most, those with the smallest hashed ids.
+#: Examples that the weights are learnt from at most; of more, this many are drawn by hashed id.
 MOST_EXAMPLES = 20_000
 #: Bad examples that each good one is paired with.
 PAIRS = 4
@@ -130,9 +130,15 @@ def document_features(docs: DataFrame) -> DataFrame:
 
 
 def learn_quality(features: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> PreferenceModel:
-    """Learn from labels (doc_id, quality 0 or 1), at most ``most`` of them. Null labels are left out."""
+    """Learn from labels (doc_id, quality 0 or 1); of more than ``most``, from about that many drawn by hash.
+
+    Null labels are left out.
+    """
     known = labels.filter("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    rows = features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("features", "quality").collect()
+    parts = 1_000_000
+    taken = parts * most // max(most, known.count())
+    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < taken)
+    rows = features.join(drawn, "doc_id").select("features", "quality").orderBy("quality", "features").collect()
     if not rows:
         return PreferenceModel((0.0,) * len(FEATURES), -1.0)
     return fit_preferences(np.array([r.features for r in rows]), np.array([r.quality == 1 for r in rows]))
