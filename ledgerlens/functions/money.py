@@ -73,8 +73,9 @@ def fraction(num: Column | str, den: Column | str) -> Column:
 
 
 def fraction_or_zero(num: Column | str, den: Column | str) -> Column:
-    """As :func:`fraction`, but 0 when the denominator is zero or missing."""
-    return F.coalesce(fraction(num, den), F.lit(0.0))
+    """As :func:`fraction`, but 0 when the denominator is zero or missing; null when only ``num`` is."""
+    den = _col(den)
+    return F.when(den.isNull() | (den == 0), F.lit(0.0)).otherwise(fraction(num, den))
 
 
 def growth(cur: Column | str, prev: Column | str) -> Column:
@@ -84,8 +85,9 @@ def growth(cur: Column | str, prev: Column | str) -> Column:
 
 
 def growth_or_zero(cur: Column | str, prev: Column | str) -> Column:
-    """As :func:`growth`, but 0 when the prior value is missing or zero."""
-    return F.coalesce(growth(cur, prev), F.lit(0.0))
+    """As :func:`growth`, but 0 when the prior value is missing or zero; null when only ``cur`` is."""
+    prev = _col(prev)
+    return F.when(prev.isNull() | (prev == 0), F.lit(0.0)).otherwise(growth(cur, prev))
 
 
 def growth_pct_rounded(cur: Column | str, prev: Column | str, digits: int = 1) -> Column:

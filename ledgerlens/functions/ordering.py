@@ -10,10 +10,12 @@ def sort_bounded(df: DataFrame, *cols: str | Column) -> DataFrame:
 
     Month-, region-, channel- or category-grain results have at most a few
     hundred rows at any data size, so they are sorted inside one partition.
-    That skips the sampling job and range shuffle of a global sort. Results
-    that grow with the data (customers, products, lines) use ``orderBy``.
+    That skips the sampling job and range shuffle of a global sort. The rows move
+    to it in an exchange of their own, so the work before it keeps all its
+    tasks. Results that grow with the data (customers, products, lines) use
+    ``orderBy``.
     """
-    return df.coalesce(1).sortWithinPartitions(*cols)
+    return df.repartition(1).sortWithinPartitions(*cols)
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:

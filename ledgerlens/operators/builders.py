@@ -187,15 +187,18 @@ DEFAULT_CHANNEL_RULES = (
     ChannelRule("Online", 1, 4, Decimal("0.000"), 60),
     ChannelRule("Retail", 1, 3, Decimal("0.000"), 60),
 )
+#: Terms of every other channel, where each drawn line needs a price.
+OTHER_CHANNELS = ChannelRule("", 1, 3, Decimal("0.000"), 60)
 
 
 def channel_terms(spark: SparkSession, rows: DataFrame, channel: DataFrame,
                   rules: Sequence[ChannelRule] = DEFAULT_CHANNEL_RULES,
-                  qty_draw: str = "draw_qty", disc_draw: str = "draw_disc") -> DataFrame:
+                  qty_draw: str = "draw_qty", disc_draw: str = "draw_disc",
+                  other: ChannelRule | None = None) -> DataFrame:
     """Quantity and discount rate from each row's channel rule and its draws.
 
     Rows keep their columns and gain ``channel_name``, ``quantity`` and
-    ``discount_rate``; a channel without a rule gets nulls. Rows whose channel
+    ``discount_rate``; a channel without a rule follows ``other``, or gets nulls. Rows whose channel
     is not in the channel table are dropped.
     """
     rule_rows = spark.createDataFrame(
@@ -204,6 +207,9 @@ def channel_terms(spark: SparkSession, rows: DataFrame, channel: DataFrame,
     named = rows.join(channel.select("channel_id", "channel_name"), "channel_id")
     # The rule table has one row per rule, a bound fixed by the caller.
     ruled = named.join(F.broadcast(rule_rows), "channel_name", "left")
+    if other:
+        terms = {"_qmin": other.qty_min, "_qspan": other.qty_span, "_rmin": other.rate_min, "_rspan": other.rate_span}
+        ruled = ruled.withColumns({c: F.coalesce(c, F.lit(v)) for c, v in terms.items()})
     qty = (F.col("_qmin") + F.pmod(F.col(qty_draw), F.col("_qspan"))).cast("int")
     rate = (F.col("_rmin") + F.pmod(F.col(disc_draw), F.col("_rspan")).cast("decimal(5,0)")
             * F.lit(Decimal("0.001"))).cast("decimal(5,3)")
@@ -233,20 +239,17 @@ def line_economics(lines: DataFrame, product: DataFrame) -> DataFrame:
                         F.round(F.col("net_revenue") - F.col("total_cost"), 2).cast("decimal(18,2)")))
 
 
-def drawable_weights(spark: SparkSession, weights: DataFrame, product: DataFrame,
-                     customer: DataFrame, channel: DataFrame,
-                     rules: Sequence[ChannelRule] = DEFAULT_CHANNEL_RULES) -> DataFrame:
+def drawable_weights(weights: DataFrame, product: DataFrame,
+                     customer: DataFrame, channel: DataFrame) -> DataFrame:
     """The weights a fact builder can use: every drawn member can be priced.
 
-    Products must exist in the product table, regions must have customers and
-    channels must have a pricing rule; other members get no weight.
+    Products and channels must exist in their tables and regions must have
+    customers; other members get no weight.
     """
-    priced = spark.createDataFrame([(r.channel_name,) for r in rules], "channel_name string")
     usable = {
         "product": product.select("product_id").distinct(),
         "region": customer.where(F.col("region_id").isNotNull()).select("region_id").distinct(),
-        # The rule table has one row per rule, a bound fixed by the caller.
-        "channel": channel.join(F.broadcast(priced), "channel_name").select("channel_id").distinct(),
+        "channel": channel.select("channel_id").distinct(),
     }
     kept = weights.where(~F.col("weight_set").isin(*usable))
     for name, keys in usable.items():
@@ -256,28 +259,29 @@ def drawable_weights(spark: SparkSession, weights: DataFrame, product: DataFrame
     return kept
 
 
-def synthetic_sales(spark: SparkSession, ids: DataFrame, weights: DataFrame, product: DataFrame,
+def synthetic_sales(spark: SparkSession, n: int, weights: DataFrame, product: DataFrame,
                     customer: DataFrame, channel: DataFrame,
                     rules: Sequence[ChannelRule] = DEFAULT_CHANNEL_RULES,
                     seed: int = 42) -> DataFrame:
-    """Build one priced fact line for each given ``transaction_id``.
+    """Build exactly ``n`` priced fact lines, with ``transaction_id`` 1 to ``n``.
 
     Month, region (by the month's year), product and channel (by year) are
     drawn by weight; the day uniformly within the month; the customer uniformly
     among the region's customers; quantity and discount from the channel's
-    rule; prices from the product table. Only members that can be priced are
+    rule, or the common one for channels without; prices from the product table. Only members that can be priced are
     drawn (see :func:`drawable_weights`), so every id gets a line as long as
     each year with month weights also has region and channel weights.
     """
     # Four draws read the buckets; checkpointing them to the shared folder
     # computes the running totals once and cuts their lineage.
     buckets = weight_buckets(
-        drawable_weights(spark, weights, product, customer, channel, rules)).checkpoint()
+        drawable_weights(weights, product, customer, channel)).checkpoint()
 
     def of(name: str) -> DataFrame:
         return buckets.where(F.col("weight_set") == name)
 
-    d = keyed_draws(ids.select("transaction_id"), "transaction_id", DRAW_NAMES, seed)
+    ids = spark.range(1, n + 1).withColumnRenamed("id", "transaction_id")
+    d = keyed_draws(ids, "transaction_id", DRAW_NAMES, seed)
     d = weighted_assign(d, of("month").select("lower_bound", "upper_bound", "year", "month"),
                         "draw_month", ["year", "month"])
     d = weighted_assign(d, of("region").select("year", "lower_bound", "upper_bound", "region_id"),
@@ -291,7 +295,7 @@ def synthetic_sales(spark: SparkSession, ids: DataFrame, weights: DataFrame, pro
                                                       F.dayofmonth(F.last_day(first))).cast("int")))
     d = pick_group_member(d, customer.select("customer_id", "region_id"), "region_id",
                           "customer_id", "draw_cust")
-    d = channel_terms(spark, d, channel, rules)
+    d = channel_terms(spark, d, channel, rules, other=OTHER_CHANNELS)
     priced = line_economics(d, product)
     return priced.select(
         "transaction_id", F.date_format("_date", "yyyyMMdd").cast("int").alias("date_key"),

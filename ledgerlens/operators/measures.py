@@ -41,22 +41,24 @@ NO_SLICERS = Slicers()
 
 def _sliced_grain(lines: DataFrame, region: DataFrame, channel: DataFrame,
                   slicers: Slicers, keys: Sequence[str]) -> DataFrame:
-    """Lines summed to ``keys`` plus region and channel, named, with slicers applied.
+    """Lines summed to ``keys`` plus region and channel, with slicers applied.
 
-    Lines whose booked region is unknown are dropped. A channel slicer drops
-    lines with no known channel; without one they stay.
+    Keys may be calendar columns, ``region_name`` and ``channel_name``. Lines with
+    an unknown region or channel drop out where that one is a key or sliced,
+    and stay otherwise.
     """
+    names = {"region_name", "channel_name"} & set(keys)
+    keys = [k for k in keys if k not in names]
     pre = (lines.groupBy("region_id", "channel_id", *keys)
            .agg(F.count(F.lit(1)).alias("lines"),
                 F.sum("net_revenue").alias("net_revenue"),
                 F.sum("gross_profit").alias("gross_profit")))
-    named = pre.join(region.select("region_id", "region_name"), "region_id")
-    if slicers.regions is not None:
-        named = named.where(F.col("region_name").isin(list(slicers.regions)))
-    if slicers.channels is not None:
-        named = (named.join(channel.select("channel_id", "channel_name"), "channel_id")
-                 .where(F.col("channel_name").isin(list(slicers.channels))))
-    return named
+    for dim, name, wanted in ((region, "region", slicers.regions), (channel, "channel", slicers.channels)):
+        if wanted is not None or f"{name}_name" in names:
+            pre = pre.join(dim.select(f"{name}_id", f"{name}_name"), f"{name}_id")
+        if wanted is not None:
+            pre = pre.where(F.col(f"{name}_name").isin(list(wanted)))
+    return pre
 
 
 def measure_totals(lines: DataFrame, region: DataFrame, channel: DataFrame,
@@ -64,7 +66,7 @@ def measure_totals(lines: DataFrame, region: DataFrame, channel: DataFrame,
                    by: Sequence[str] = ("region_name", "year")) -> DataFrame:
     """Total revenue, total gross profit and margin fraction per group."""
     keys = [k for k in ("year", "month", "year_month") if k in by]
-    g = _sliced_grain(lines, region, channel, slicers, keys or ["year"])
+    g = _sliced_grain(lines, region, channel, slicers, [*(keys or ["year"]), *(["region_name"] if "region_name" in by else [])])
     if slicers.years is not None:
         g = g.where(F.col("year").isin(list(slicers.years)))
     if "channel_name" in by and "channel_name" not in g.columns:
@@ -75,10 +77,15 @@ def measure_totals(lines: DataFrame, region: DataFrame, channel: DataFrame,
             .withColumn("gross_margin", fraction_or_zero("total_gross_profit", "total_revenue")))
 
 
-def _region_months(lines: DataFrame, region: DataFrame, channel: DataFrame,
-                   slicers: Slicers) -> DataFrame:
-    g = _sliced_grain(lines, region, channel, slicers, ["year", "month", "year_month"])
-    return (g.groupBy("region_name", "year", "month", "year_month")
+BY_REGION = ("region_name",)
+
+
+def _months(lines: DataFrame, region: DataFrame, channel: DataFrame, slicers: Slicers,
+            by: Sequence[str]) -> DataFrame:
+    """Revenue per month and ``by``: ``region_name``, ``channel_name``, both, or neither."""
+    calendar = ["year", "month", "year_month"]
+    g = _sliced_grain(lines, region, channel, slicers, [*by, *calendar])
+    return (g.groupBy(*by, *calendar)
             .agg(money_sum("net_revenue").alias("total_revenue"))
             .withColumn("_m", month_index()))
 
@@ -89,43 +96,43 @@ def _after_year_slicer(df: DataFrame, slicers: Slicers) -> DataFrame:
     return df
 
 
-def _calendar_offset(offset: int) -> Column:
-    w = (Window.partitionBy("region_name").orderBy("_m").rangeBetween(-offset, -offset))
+def _calendar_offset(offset: int, by: Sequence[str]) -> Column:
+    w = (Window.partitionBy(*by).orderBy("_m").rangeBetween(-offset, -offset))
     return F.sum("total_revenue").over(w).cast("decimal(28,2)")
 
 
 def measure_mom(lines: DataFrame, region: DataFrame, channel: DataFrame,
-                slicers: Slicers = NO_SLICERS) -> DataFrame:
-    """Per region and month: revenue of the previous calendar month and the growth on it."""
-    m = _region_months(lines, region, channel, slicers).withColumn(
-        "prior_month_revenue", _calendar_offset(1))
+                slicers: Slicers = NO_SLICERS, by: Sequence[str] = BY_REGION) -> DataFrame:
+    """Per ``by`` (regions, channels, or () for the whole company) and month: revenue of the previous calendar month and the growth on it."""
+    m = _months(lines, region, channel, slicers, by).withColumn(
+        "prior_month_revenue", _calendar_offset(1, by))
     return (_after_year_slicer(m, slicers)
-            .select("region_name", "year_month", "total_revenue", "prior_month_revenue",
+            .select(*by, "year_month", "total_revenue", "prior_month_revenue",
                     growth_or_zero("total_revenue", "prior_month_revenue").alias("mom_growth"))
-            .transform(lambda d: sort_bounded(d, "region_name", "year_month")))
+            .transform(lambda d: sort_bounded(d, *by, "year_month")))
 
 
 def measure_yoy(lines: DataFrame, region: DataFrame, channel: DataFrame,
-                slicers: Slicers = NO_SLICERS) -> DataFrame:
-    """Per region and month: revenue of the same month a year earlier and the growth on it."""
-    m = _region_months(lines, region, channel, slicers).withColumn(
-        "prior_year_revenue", _calendar_offset(12))
+                slicers: Slicers = NO_SLICERS, by: Sequence[str] = BY_REGION) -> DataFrame:
+    """Per ``by`` (regions, channels, or () for the whole company) and month: revenue of the same month a year earlier and the growth on it."""
+    m = _months(lines, region, channel, slicers, by).withColumn(
+        "prior_year_revenue", _calendar_offset(12, by))
     return (_after_year_slicer(m, slicers)
-            .select("region_name", "year_month", "total_revenue", "prior_year_revenue",
+            .select(*by, "year_month", "total_revenue", "prior_year_revenue",
                     growth_or_zero("total_revenue", "prior_year_revenue").alias("yoy_growth"))
-            .transform(lambda d: sort_bounded(d, "region_name", "year_month")))
+            .transform(lambda d: sort_bounded(d, *by, "year_month")))
 
 
 def measure_ytd(lines: DataFrame, region: DataFrame, channel: DataFrame,
-                slicers: Slicers = NO_SLICERS) -> DataFrame:
-    """Per region and month: revenue from 1 January through the end of the month."""
-    w = (Window.partitionBy("region_name", "year").orderBy("_m")
+                slicers: Slicers = NO_SLICERS, by: Sequence[str] = BY_REGION) -> DataFrame:
+    """Per ``by`` (regions, channels, or () for the whole company) and month: revenue from 1 January through the end of the month."""
+    w = (Window.partitionBy(*by, "year").orderBy("_m")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    m = _region_months(lines, region, channel, slicers).withColumn(
+    m = _months(lines, region, channel, slicers, by).withColumn(
         "ytd_revenue", F.sum("total_revenue").over(w).cast("decimal(28,2)"))
     return (_after_year_slicer(m, slicers)
-            .select("region_name", "year_month", "total_revenue", "ytd_revenue")
-            .transform(lambda d: sort_bounded(d, "region_name", "year_month")))
+            .select(*by, "year_month", "total_revenue", "ytd_revenue")
+            .transform(lambda d: sort_bounded(d, *by, "year_month")))
 
 
 def measure_rolling_daily_avg(lines: DataFrame, months: int = 3) -> DataFrame:
@@ -198,7 +205,7 @@ _DIMENSION_COLUMNS = {
 
 
 def sliced_report(lines: DataFrame, dims: Mapping[str, DataFrame], by: Sequence[str],
-                  measures: Sequence[str] = ("total_revenue", "total_gross_profit", "gross_margin"),
+                  measures: Sequence[str | Column] = ("total_revenue", "total_gross_profit", "gross_margin"),
                   slicers: Slicers = NO_SLICERS, top: int | None = None) -> DataFrame:
     """Evaluate measures by any dimension or calendar columns under the slicers.
 
@@ -207,7 +214,8 @@ def sliced_report(lines: DataFrame, dims: Mapping[str, DataFrame], by: Sequence[
     ``year_month``) and any dimension column. Measures are ``transactions``,
     ``total_revenue``, ``total_gross_profit``, ``total_units``, ``gross_margin``
     (profit over revenue, 0 when revenue is zero) and ``revenue_rank`` (rank of
-    the group by revenue, ties sharing a rank).
+    the group by revenue, ties sharing a rank), or named Spark columns made of
+    these, such as ``(F.col("total_revenue") / F.col("transactions")).alias("basket")``.
     ``top`` keeps the groups with the highest value of the first measure.
 
     Lines are summed to the foreign keys the report needs before any join, so
@@ -238,16 +246,14 @@ def sliced_report(lines: DataFrame, dims: Mapping[str, DataFrame], by: Sequence[
         pre = pre.where(F.col("customer_name").isin(list(slicers.names)))
     aggs = [F.sum(src).cast(t).alias(m) for m, (src, t) in _ADDITIVE.items()]
     out = pre.groupBy(*by).agg(*aggs)
-    if "gross_margin" in measures:
-        out = out.withColumn("gross_margin",
-                             fraction_or_zero("total_gross_profit", "total_revenue"))
-    if "revenue_rank" in measures:
+    out = out.withColumn("gross_margin", fraction_or_zero("total_gross_profit", "total_revenue"))
+    if any(isinstance(m, str) and m == "revenue_rank" for m in measures):
         out = rank_descending(out.withColumn("_v", F.coalesce(
             F.col("total_revenue"), F.lit(0).cast("decimal(28,2)"))), "_v",
             "revenue_rank").drop("_v")
     out = out.select(*by, *measures)
     if top is not None:
-        out = out.orderBy(F.col(measures[0]).desc_nulls_last(), *by).limit(top)
+        out = out.orderBy(F.col(out.columns[len(by)]).desc_nulls_last(), *by).limit(top)
     return out
 
 
@@ -257,8 +263,8 @@ MEASURE_TOTALS_SQL = f"""
 WITH l AS ({_DATED})
 SELECT g.region_name, l.year, CAST(SUM(l.net_revenue) AS DECIMAL(28,2)) AS total_revenue,
        CAST(SUM(l.gross_profit) AS DECIMAL(28,2)) AS total_gross_profit,
-       COALESCE(CASE WHEN SUM(l.net_revenue) <> 0 THEN CAST(SUM(l.gross_profit) AS DOUBLE)
-                / CAST(SUM(l.net_revenue) AS DOUBLE) END, 0.0) AS gross_margin
+       CASE WHEN COALESCE(SUM(l.net_revenue), 0) = 0 THEN 0.0 ELSE CAST(SUM(l.gross_profit) AS DOUBLE)
+                / CAST(SUM(l.net_revenue) AS DOUBLE) END AS gross_margin
 FROM l JOIN dim_region g ON l.region_id = g.region_id GROUP BY g.region_name, l.year
 """
 
@@ -274,7 +280,7 @@ def _offset_sql(offset: int, out: str, growth_name: str) -> str:
     return f"""
 WITH r AS ({_REGION_MONTHS})
 SELECT a.region_name, a.year_month, a.total AS total_revenue, b.total AS {out},
-       COALESCE(CASE WHEN b.total <> 0 THEN CAST(a.total - b.total AS DOUBLE) / CAST(b.total AS DOUBLE) END, 0.0)
+       CASE WHEN COALESCE(b.total, 0) = 0 THEN 0.0 ELSE CAST(a.total - b.total AS DOUBLE) / CAST(b.total AS DOUBLE) END
          AS {growth_name}
 FROM r a LEFT JOIN r b ON a.region_name = b.region_name AND b.m = a.m - {offset}
 """
@@ -348,13 +354,13 @@ a AS (SELECT CAST(SUM(CASE WHEN l.year = 2025 THEN l.net_revenue END) AS DECIMAL
                       THEN l.net_revenue END) AS DECIMAL(28,2)) AS pm,
              CAST(SUM(CASE WHEN l.year = 2024 THEN l.net_revenue END) AS DECIMAL(28,2)) AS py,
              SUM(CASE WHEN l.year = 2025 THEN l.gross_profit END) AS gp
-      FROM l JOIN dim_region g ON l.region_id = g.region_id)
+      FROM l)
 SELECT 2025 AS year, t AS total_revenue, pm AS prior_month_revenue,
-       COALESCE(CASE WHEN pm <> 0 THEN CAST(t - pm AS DOUBLE) / CAST(pm AS DOUBLE) END, 0.0) AS mom_growth,
+       CASE WHEN COALESCE(pm, 0) = 0 THEN 0.0 ELSE CAST(t - pm AS DOUBLE) / CAST(pm AS DOUBLE) END AS mom_growth,
        py AS prior_year_revenue,
-       COALESCE(CASE WHEN py <> 0 THEN CAST(t - py AS DOUBLE) / CAST(py AS DOUBLE) END, 0.0) AS yoy_growth,
+       CASE WHEN COALESCE(py, 0) = 0 THEN 0.0 ELSE CAST(t - py AS DOUBLE) / CAST(py AS DOUBLE) END AS yoy_growth,
        t AS ytd_revenue,
-       COALESCE(CASE WHEN t <> 0 THEN CAST(gp AS DOUBLE) / CAST(t AS DOUBLE) END, 0.0) AS gross_margin
+       CASE WHEN COALESCE(t, 0) = 0 THEN 0.0 ELSE CAST(gp AS DOUBLE) / CAST(t AS DOUBLE) END AS gross_margin
 FROM a
 """
 

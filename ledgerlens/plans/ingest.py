@@ -11,7 +11,7 @@ from ledgerlens.functions.dates import (DEFAULT_CALENDAR, ReportingCalendar, in_
                                         sale_date)
 from ledgerlens.operators.lines import current_lines
 from ledgerlens.session import materialize
-from ledgerlens.sources.star import Star, load_star, write_star
+from ledgerlens.sources.star import Star, check_columns, load_star, write_star
 from ledgerlens.sources.tables import SnapshotTable, conform_table
 
 
@@ -61,31 +61,31 @@ QUARANTINE = T.StructType([
 ACCEPTED_FACT = T.StructType(S.FACT_SALES.fields + [T.StructField("year_month", T.StringType())])
 
 
-def _orphan_keys(lines: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
-    """The non-null ``key`` values of ``lines`` that match no row of ``dim``, with ``flag``.
+#: Orphan keys that are sent to every task at most; more are joined.
+MOST_BROADCAST = 1_000_000
 
-    The keys the lines use are reduced to distinct values first (combined
-    map-side, so a key on a third of the lines costs one row) and the
-    unmatched ones are found by an anti-join. The result is usually tiny.
+
+def _flag_orphans(lines: DataFrame, fact: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether a line's ``key`` is null or matches no row of ``dim``.
+
+    The keys the feed uses are read on their own and reduced to distinct values
+    (combined map-side, so a key on a third of the lines costs one row). The
+    few without a match are counted and broadcast, so no line is shuffled.
     """
-    used = lines.select(key).where(F.col(key).isNotNull()).distinct()
-    return used.join(dim.select(key), key, "left_anti").withColumn(flag, F.lit(True))
+    used = fact.select(key).where(F.col(key).isNotNull()).distinct()
+    orphans = materialize(used.join(dim.select(key), key, "left_anti").withColumn(flag, F.lit(True)))
+    if orphans.count() <= MOST_BROADCAST:
+        orphans = F.broadcast(orphans)
+    return lines.join(orphans, key, "left").withColumn(flag, F.col(key).isNull() | F.coalesce(F.col(flag), F.lit(False)))
 
 
 def validate_current(star: Star, calendar: ReportingCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Current lines with a ``reasons`` array naming every constraint they break.
-
-    The restatement merge runs once and is materialized, since the four
-    orphan searches and the flagged lines all read it. Lines then meet only
-    the small sets of orphan keys.
-    """
-    current = materialize(current_lines(star.fact))
+    """Current lines with a ``reasons`` array naming every constraint they break."""
     checks = ((star.product, "product_id", "_p"), (star.customer, "customer_id", "_c"),
               (star.region, "region_id", "_r"), (star.channel, "channel_id", "_h"))
-    checked = current
+    checked = current_lines(star.fact)
     for dim, key, flag in checks:
-        checked = (checked.join(_orphan_keys(current, dim, key, flag), key, "left")
-                   .withColumn(flag, F.col(key).isNull() | F.coalesce(F.col(flag), F.lit(False))))
+        checked = _flag_orphans(checked, star.fact, dim, key, flag)
     conds = {
         "_bad_date": ~F.coalesce(in_calendar("date_key", calendar), F.lit(False)),
         "_no_product": F.col("_p"),
@@ -101,8 +101,7 @@ def validate_current(star: Star, calendar: ReportingCalendar = DEFAULT_CALENDAR)
 
 
 def star_ingest(spark: SparkSession, star_dir: str, out_dir: str,
-                calendar: ReportingCalendar = DEFAULT_CALENDAR,
-                files_per_month: int = 4) -> DataFrame:
+                calendar: ReportingCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """Load the raw star, keep current versions, quarantine bad lines, write a clean star.
 
     Writes ``dim_*`` tables, ``fact_sales`` partitioned by ``year_month`` and a
@@ -110,6 +109,7 @@ def star_ingest(spark: SparkSession, star_dir: str, out_dir: str,
     ``out_dir``, replacing any earlier output. Returns the accepted fact as
     written. A rejected current version is never replaced by an older valid one.
     """
+    check_columns(spark, star_dir)
     star = load_star(spark, star_dir)
     checked = validate_current(star, calendar)
     # Cut the lineage: both outputs read the validated lines from the shared folder.
@@ -124,7 +124,7 @@ def star_ingest(spark: SparkSession, star_dir: str, out_dir: str,
     rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     clean = Star(fact=accepted, customer=star.customer, product=star.product,
                  region=star.region, channel=star.channel)
-    write_star(clean, out_dir, files_per_month)
+    write_star(clean, out_dir)
     return spark.read.schema(ACCEPTED_FACT).parquet(f"{out_dir}/fact_sales")
 
 

@@ -2,7 +2,8 @@
 
 Every job takes ``(spark, star_dir)``, scans the Parquet tables it needs with
 their declared schemas and applies the library's operators with their default
-parameters. The returned DataFrame is lazy; nothing is collected.
+parameters. Jobs that rank, number or reconcile rows, or that write tables, run
+Spark work when they are called; the others return lazy DataFrames.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from ledgerlens.plans.report_pack import (EXTRACT_ORDER, ordered_extract,
 from ledgerlens.functions.dates import in_calendar
 from ledgerlens.session import materialize, run_dir
 from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
-from ledgerlens.sources.star import load_star, load_weights
+from ledgerlens.sources.star import check_columns, load_star, load_weights
 from ledgerlens.sources.tables import SnapshotTable
 from ledgerlens.streaming import feed
 from ledgerlens.streaming.feed import run_feed
@@ -405,9 +406,9 @@ def line_economics(spark: SparkSession, star_dir: str) -> DataFrame:
 
 
 def synthetic_sales(spark: SparkSession, star_dir: str) -> DataFrame:
-    """A stand-in fact table with one priced line per transaction id of the feed."""
+    """A stand-in fact table with fifty priced lines per customer on average."""
     star = load_star(spark, star_dir)
-    return B.synthetic_sales(spark, _current_ids(star.fact), load_weights(spark, star_dir),
+    return B.synthetic_sales(spark, 50 * star.customer.count(), load_weights(spark, star_dir),
                              star.product, star.customer, star.channel)
 
 
@@ -415,6 +416,7 @@ def synthetic_sales(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def conform_fact(spark: SparkSession, star_dir: str) -> DataFrame:
     """Raw fact rows in the declared schema with defaults applied."""
+    check_columns(spark, star_dir)
     return I.conform_fact(load_star(spark, star_dir).fact)
 
 

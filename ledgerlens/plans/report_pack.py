@@ -76,11 +76,13 @@ def refresh_report_pack(spark: SparkSession, star_dir: str, out_dir: str,
 
     Each output is a Parquet table at ``out_dir/<name>``; the five extracts are
     also written as CSV under ``out_dir/csv/<name>``. Returns the manifest
-    (``report``, ``row_count``), written last at ``out_dir/_manifest``.
+    (``report``, ``row_count``), emptied first and written last at ``out_dir/_manifest``.
     Independent outputs are written by up to ``parallelism`` concurrent Spark
     jobs; each is small next to the staged lines they read.
     """
     star = load_star(spark, star_dir)
+    # an earlier manifest must not vouch for a refresh that stops halfway
+    spark.createDataFrame([], MANIFEST).write.mode("overwrite").parquet(f"{out_dir}/_manifest")
     lines = stage_current_lines(spark, star, f"{out_dir}/_current_lines")
     dated = lines.where(in_calendar("date_key", calendar))
     real = lines.where(F.col("sale_date").isNotNull())

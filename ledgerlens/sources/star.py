@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 
@@ -23,6 +22,19 @@ def read_table(spark: SparkSession, star_dir: str, name: str,
     return spark.read.schema(declared).parquet(table_path(star_dir, name))
 
 
+def check_columns(spark: SparkSession, star_dir: str) -> None:
+    """Fail if a stored star table lacks a declared column that has no default.
+
+    A declared schema alone would fill such a column with nulls.
+    """
+    for name, declared in S.STAR_TABLES.items():
+        stored = spark.read.parquet(table_path(star_dir, name)).columns
+        defaults = S.FACT_DEFAULTS if name == "fact_sales" else {}
+        absent = [c for c in declared.fieldNames() if c not in stored and c not in defaults]
+        if absent:
+            raise ValueError(f"{name} lacks {', '.join(absent)}")
+
+
 @dataclass(frozen=True)
 class Star:
     """The raw fact feed and its four dimensions."""
@@ -54,20 +66,18 @@ def load_star(spark: SparkSession, star_dir: str) -> Star:
     )
 
 
-def write_star(star: Star, out_dir: str, files_per_month: int = 4) -> None:
+def write_star(star: Star, out_dir: str) -> None:
     """Replace the star under ``out_dir``: one Parquet table per name.
 
     The fact must carry ``year_month`` and is partitioned by it, so reports
-    that filter on months read only those folders. Each month is spread over
-    ``files_per_month`` writers by a hash of the transaction id, so no single
-    task writes a whole month. The tables are independent, so they are written
+    that filter on months read only those folders. Rows are rebalanced by month:
+    adaptive execution gives a month as many writers, and so files, as its size
+    asks for (``spark.sql.adaptive.advisoryPartitionSizeInBytes``). The tables are independent, so they are written
     by concurrent Spark jobs.
     """
-    spread = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_month))
-
     def write(name: str, df: DataFrame) -> None:
         if name == "fact_sales":
-            (df.repartition("year_month", spread)
+            (df.hint("rebalance", "year_month")
              .write.mode("overwrite").partitionBy("year_month").parquet(f"{out_dir}/{name}"))
         else:
             df.write.mode("overwrite").parquet(f"{out_dir}/{name}")

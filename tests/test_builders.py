@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 import random
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.star import load_star, load_weights
 from ledgerlens.operators import builders as B
 from ledgerlens.operators.ranking import group_positions, rank_descending
 
@@ -142,13 +144,25 @@ def test_channel_terms_ranges(spark):
     assert stats["Marketplace"]["qmin"] is None
 
 
+def test_synthetic_sales_draw_every_channel_by_weight(spark, data_dir):
+    star_dir = os.path.join(data_dir, "sf0.001")
+    star, weights = load_star(spark, star_dir), load_weights(spark, star_dir)
+    out = B.synthetic_sales(spark, 20_000, weights, star.product, star.customer, star.channel)
+    drawn = {(r["y"], r["channel_id"]): r["count"] for r in
+             out.groupBy(F.floor(F.col("date_key") / 10000).alias("y"), "channel_id").count().collect()}
+    asked = {(r["year"], r["channel_id"]): r["weight"] for r in weights.where("weight_set = 'channel'").collect()}
+    for year in (2024, 2025):
+        lines, total = (sum(v for (y, _), v in x.items() if y == year) for x in (drawn, asked))
+        for (y, channel), weight in asked.items():
+            if y == year:
+                assert abs(drawn.get((y, channel), 0) / lines - weight / total) < 0.02
+    assert asked[2025, 4] > 0 and drawn[2025, 4] > 0
+
+
 def test_synthetic_sales_prices_every_id(spark, data_dir):
-    import os
-    from ledgerlens.sources.star import load_star, load_weights
     star_dir = os.path.join(data_dir, "sf0.001")
     star = load_star(spark, star_dir)
-    ids = spark.range(1, 2001).withColumnRenamed("id", "transaction_id")
-    out = B.synthetic_sales(spark, ids, load_weights(spark, star_dir), star.product,
+    out = B.synthetic_sales(spark, 2000, load_weights(spark, star_dir), star.product,
                             star.customer, star.channel)
     rows = out.collect()
     assert len(rows) == 2000 and len({r["transaction_id"] for r in rows}) == 2000
@@ -156,7 +170,7 @@ def test_synthetic_sales_prices_every_id(spark, data_dir):
     assert all(home[r["customer_id"]] == r["region_id"] for r in rows)
     assert all(r["net_revenue"] == r["gross_revenue"] - r["discount_amt"] for r in rows)
     assert all(20240101 <= r["date_key"] <= 20251231 for r in rows)
-    # The same ids give the same table whatever the partitioning.
-    again = B.synthetic_sales(spark, ids.repartition(5), load_weights(spark, star_dir),
+    # The same number gives the same table.
+    again = B.synthetic_sales(spark, 2000, load_weights(spark, star_dir),
                               star.product, star.customer, star.channel)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
