@@ -389,6 +389,42 @@ def region_channel_rollup(lines: DataFrame, region: DataFrame, channel: DataFram
             .transform(lambda d: sort_bounded(d, "year", "level", "region_name", "channel_name")))
 
 
+def slicer_measure_table(lines: DataFrame, region: DataFrame, channel: DataFrame,
+                         months: int = 3) -> DataFrame:
+    """Every measure for every month under every region and channel slicer setting.
+
+    A null ``region_name`` or ``channel_name`` means that this slicer is not set,
+    so lines without a known region or channel count there too. Lines are summed
+    to region, channel and day before each row is copied to its four settings.
+    """
+    daily = (lines.groupBy("region_id", "channel_id", "sale_date", "year", "month", "year_month")
+             .agg(F.sum("net_revenue").alias("_rev"), F.sum("gross_profit").alias("_gp"))
+             .join(region.select("region_id", F.col("region_name").alias("_r")), "region_id", "left")
+             .join(channel.select("channel_id", F.col("channel_name").alias("_c")), "channel_id", "left"))
+    none = F.lit(None).cast("string")
+    settings = F.array(*(F.struct(r.alias("region_name"), c.alias("channel_name"), known.alias("known")) for r, c, known in (
+        (none, none, F.lit(True)), (F.col("_r"), none, F.col("_r").isNotNull()), (none, F.col("_c"), F.col("_c").isNotNull()),
+        (F.col("_r"), F.col("_c"), F.col("_r").isNotNull() & F.col("_c").isNotNull()))))
+    by = ["region_name", "channel_name"]
+    spread = daily.withColumn("_s", F.explode(F.filter(settings, lambda s: s["known"]))).select("*", *(f"_s.{c}" for c in by))
+    per_day = spread.groupBy(*by, "sale_date", "year", "month", "year_month").agg(F.sum("_rev").alias("_rev"), F.sum("_gp").alias("_gp"))
+    monthly = (per_day.groupBy(*by, "year", "month", "year_month")
+               .agg(money_sum("_rev").alias("total_revenue"), money_sum("_gp").alias("total_gross_profit"), F.count(F.lit(1)).alias("_days"))
+               .withColumn("_m", month_index()))
+    series = Window.partitionBy(*by).orderBy("_m")
+    trailing = series.rangeBetween(-(months - 1), Window.currentRow)
+    to_date = Window.partitionBy(*by, "year").orderBy("_m").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    measured = monthly.withColumns({
+        "prior_month_revenue": _calendar_offset(1, by), "prior_year_revenue": _calendar_offset(12, by),
+        "ytd_revenue": F.sum("total_revenue").over(to_date).cast("decimal(28,2)"),
+        "rolling_daily_avg": F.sum("total_revenue").over(trailing).cast("double") / F.sum("_days").over(trailing)})
+    return measured.select(
+        *by, "year_month", "total_revenue", "total_gross_profit", fraction_or_zero("total_gross_profit", "total_revenue").alias("gross_margin"),
+        "prior_month_revenue", growth_or_zero("total_revenue", "prior_month_revenue").alias("mom_growth"),
+        "prior_year_revenue", growth_or_zero("total_revenue", "prior_year_revenue").alias("yoy_growth"), "ytd_revenue", "rolling_daily_avg"
+    ).transform(lambda d: sort_bounded(d, *by, "year_month"))
+
+
 REGION_CHANNEL_ROLLUP_SQL = f"""
 WITH l AS ({_DATED}),
 k AS (SELECT l.year, g.region_name, h.channel_name, l.net_revenue, l.gross_profit

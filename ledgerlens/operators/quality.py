@@ -7,7 +7,8 @@ with a parent table, so a hot key costs one row, not a third of the feed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import (DEFAULT_CALENDAR, ReportingCalendar, sql_in_calendar)
 from ledgerlens.functions.money import money_sum
-from ledgerlens.operators.builders import calendar_dimension
+from ledgerlens.operators.builders import (DEFAULT_CHANNEL_RULES, OTHER_CHANNELS, ChannelRule,
+                                           calendar_dimension)
 from ledgerlens.operators.lines import SQL_CURRENT_LINES, sql_dated_lines
 from ledgerlens.schema import RELATIONSHIPS
 
@@ -175,6 +177,42 @@ def late_arrival_report(lines: DataFrame, close_day: int = 6) -> DataFrame:
             .transform(lambda d: sort_bounded(d, "year_month")))
 
 
+def channel_rule_coverage(lines: DataFrame, channel: DataFrame,
+                          rules: Sequence[ChannelRule] = DEFAULT_CHANNEL_RULES,
+                          other: ChannelRule = OTHER_CHANNELS) -> DataFrame:
+    """Per channel, how many lines lie below, within and above its quantity and discount rules.
+
+    Shows whether the rules that price sample tables still describe the feed. A
+    discount is compared with the amounts that both ends of the rate range give
+    for the line, in cents; a missing one counts as 0. Lines without a known
+    channel are left out.
+    """
+    def term(value) -> F.Column:
+        """A value of the line's own rule."""
+        found = F.lit(value(other))
+        for r in rules:
+            found = F.when(F.col("channel_name") == r.channel_name, F.lit(value(r))).otherwise(found)
+        return found
+
+    named = lines.join(channel.select("channel_id", "channel_name"), "channel_id")
+    discount = F.coalesce("discount_amt", F.lit(0))
+    ends = [F.round(F.col("gross_revenue") * term(rate).cast("decimal(5,3)"), 2)
+            for rate in (lambda r: r.rate_min, lambda r: r.rate_min + (r.rate_span - 1) * Decimal("0.001"))]
+    sides = {
+        "quantity": (F.col("quantity") < term(lambda r: r.qty_min), F.col("quantity") > term(lambda r: r.qty_min + r.qty_span - 1)),
+        "discount": (discount < F.least(*ends), discount > F.greatest(*ends)),
+    }
+    counts = named.groupBy("channel_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *(F.count_if(side).alias(f"{rule}_{k}") for rule, both in sides.items() for k, side in enumerate(both)))
+    rows = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.col(f"{rule}_0").alias("below"), F.col(f"{rule}_1").alias("above"))
+                               for rule in sides)))
+    return (counts.select("channel_name", "lines", rows.alias("r"))
+            .select("channel_name", "r.rule", "lines", "r.below",
+                    (F.col("lines") - F.col("r.below") - F.col("r.above")).alias("within"), "r.above")
+            .transform(lambda d: sort_bounded(d, "channel_name", "rule")))
+
+
 _DATED = sql_dated_lines()
 
 
@@ -276,3 +314,18 @@ def _reconcile_sql() -> str:
 
 
 RECONCILE_TOTALS_SQL = _reconcile_sql()
+
+CHANNEL_RULE_COVERAGE_SQL = f"""
+WITH l AS (SELECT h.channel_name, quantity AS q, COALESCE(discount_amt, 0) AS d, gross_revenue AS g
+           FROM ({SQL_CURRENT_LINES}) f JOIN dim_channel h ON f.channel_id = h.channel_id),
+r AS (SELECT *, CASE channel_name WHEN 'Wholesale' THEN 5 ELSE 1 END AS q0,
+             CASE channel_name WHEN 'Wholesale' THEN 50 WHEN 'Online' THEN 4 ELSE 3 END AS q1,
+             ROUND(g * CASE channel_name WHEN 'Wholesale' THEN 0.080 ELSE 0.000 END, 2) AS d0,
+             ROUND(g * CASE channel_name WHEN 'Wholesale' THEN 0.179 ELSE 0.059 END, 2) AS d1 FROM l)
+SELECT channel_name, 'quantity' AS rule, COUNT(*) AS lines, COUNT(*) FILTER (q < q0) AS below,
+       COUNT(*) FILTER (q BETWEEN q0 AND q1) AS within, COUNT(*) FILTER (q > q1) AS above FROM r GROUP BY channel_name
+UNION ALL
+SELECT channel_name, 'discount', COUNT(*), COUNT(*) FILTER (d < d0 AND d < d1),
+       COUNT(*) FILTER (NOT (d < d0 AND d < d1) AND NOT (d > d0 AND d > d1)), COUNT(*) FILTER (d > d0 AND d > d1)
+FROM r GROUP BY channel_name
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.operators import approx as A
+from ledgerlens.operators import bridges
 from ledgerlens.operators import builders as B
 from ledgerlens.operators import extracts as E
 from ledgerlens.operators import kpi
@@ -269,8 +270,36 @@ def region_channel_rollup(spark: SparkSession, star_dir: str) -> DataFrame:
     return M.region_channel_rollup(dated_lines(star.fact), star.region, star.channel)
 
 
+def slicer_measure_table(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Every measure per month under every region and channel slicer setting."""
+    star = load_star(spark, star_dir)
+    return M.slicer_measure_table(dated_lines(star.fact), star.region, star.channel)
+
+
+# Bridges.
+
+def revenue_bridge(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Why each category's revenue changed from 2024 to 2025."""
+    star = load_star(spark, star_dir)
+    return bridges.revenue_bridge(dated_lines(star.fact), star.product)
+
+
+def month_close_bridge(spark: SparkSession, star_dir: str) -> DataFrame:
+    """From each month's revenue at its close to today's; the closed lines are written as a snapshot by month."""
+    versions = materialize(bridges.versions_at_close(load_star(spark, star_dir).fact))
+    (versions.where("is_closed").drop("is_closed", "is_current", "is_late").hint("rebalance", "year_month")
+     .write.partitionBy("year_month").parquet(f"{run_dir(spark, 'month_close_bridge')}/closed_lines"))
+    return bridges.month_close_bridge(versions)
+
+
 # Audits.
 
+def channel_rule_coverage(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Per channel, lines below, within and above its quantity and discount rules."""
+    star = load_star(spark, star_dir)
+    return Q.channel_rule_coverage(current_lines(star.fact), star.channel)
+
+
 def key_audit(spark: SparkSession, star_dir: str) -> DataFrame:
     """Repeated keys and nulls in every star table."""
     return Q.key_audit(load_star(spark, star_dir).tables())

@@ -11,13 +11,13 @@ import os
 
 import pytest
 
-from ledgerlens.operators import builders, extracts, kpi, measures, quality, reports
+from ledgerlens.operators import bridges, builders, extracts, kpi, measures, quality, reports
 from ledgerlens.plans import exports, ingest, jobs
 from ledgerlens.streaming import feed
 
 from helpers import duckdb_rows, rows_of, same_rows
 
-MODULES = (kpi, extracts, reports, measures, quality, builders, ingest, exports, feed)
+MODULES = (bridges, kpi, extracts, reports, measures, quality, builders, ingest, exports, feed)
 
 
 def _statements() -> dict[str, str]:
