@@ -18,23 +18,26 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ordering import with_totals
 from ledgerlens.session import materialize
 
-DEFAULT_BINS = 256
+#: Rows that one bin holds on average, so that the number of bins grows with the table.
+ROWS_PER_BIN = 1_000_000
 
 
 def prefix_sum(df: DataFrame, weight: str, order_col: str, out: str,
                group_cols: Sequence[str] = (), descending: bool = False,
-               inclusive: bool = True, bins: int = DEFAULT_BINS) -> DataFrame:
+               inclusive: bool = True, bins: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over rows of the same group that come
     before this row in ``order_col`` order (and this row too when ``inclusive``).
 
-    ``order_col`` must be unique within a group and not null. The input is
+    ``order_col`` must be unique within a group and not null. ``bins`` follows
+    from the number of rows unless it is given. The input is
     read by several branches, so it is materialized first (see
     :func:`ledgerlens.session.materialize`).
     """
     df = materialize(df)
     group_cols = list(group_cols)
+    bins = bins or df.count() // ROWS_PER_BIN + 2
     probs = [i / bins for i in range(1, bins)]
-    quantiles = F.percentile_approx(order_col, probs, 10000)
+    quantiles = F.percentile_approx(order_col, probs, max(10_000, 10 * bins))
     if group_cols:
         # One row of boundaries per group.
         joined = df.join(df.groupBy(*group_cols).agg(quantiles.alias("_bounds")), group_cols)
@@ -62,7 +65,7 @@ def prefix_sum(df: DataFrame, weight: str, order_col: str, out: str,
             .drop("_bin", "_local", "_offset"))
 
 
-def rank_descending(df: DataFrame, value: str, out: str, bins: int = DEFAULT_BINS) -> DataFrame:
+def rank_descending(df: DataFrame, value: str, out: str, bins: int | None = None) -> DataFrame:
     """Add ``out`` = 1 + the number of rows with a strictly greater ``value``.
 
     Ties share a rank and leave a gap. Rows with a null value rank after all
@@ -83,7 +86,7 @@ def rank_descending(df: DataFrame, value: str, out: str, bins: int = DEFAULT_BIN
 
 
 def group_positions(df: DataFrame, group_cols: Sequence[str], order_col: str, out: str,
-                    bins: int = DEFAULT_BINS) -> DataFrame:
+                    bins: int | None = None) -> DataFrame:
     """Number the rows of each group 0, 1, 2, ... in ascending ``order_col`` order.
 
     ``order_col`` must be unique within a group. A group holding a large share
