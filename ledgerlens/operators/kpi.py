@@ -26,8 +26,12 @@ from ledgerlens.session import materialize
 def monthly_totals(lines: DataFrame) -> DataFrame:
     """Month grain: ``year_month, year, month, transactions, net_revenue, gross_profit``.
 
-    Sums are exact decimals, null when every value of the month is null.
+    Sums are exact decimals, null when every value of the month is null. A table
+    that has this grain already, such as a written monthly extract, is returned
+    as it is, so every monthly report can be built from one.
     """
+    if "transactions" in lines.columns:
+        return lines
     return (lines
             .groupBy("year_month", "year", "month")
             .agg(F.count(F.lit(1)).alias("transactions"),

@@ -313,8 +313,10 @@ def orphan_audit(spark: SparkSession, star_dir: str) -> DataFrame:
 def reconcile_totals(spark: SparkSession, star_dir: str) -> DataFrame:
     """Each extract's totals against the totals of all current lines."""
     star = load_star(spark, star_dir)
-    # Six totals read the current lines; merge the restatements once.
-    lines = materialize(with_calendar(current_lines(star.fact)))
+    # Six totals read the current lines; merge the restatements once, with the columns they need.
+    lines = materialize(with_calendar(current_lines(star.fact)).select(
+        "transaction_id", "date_key", "product_id", "region_id", "channel_id", "customer_id",
+        "net_revenue", "gross_profit", "sale_date", "year", "month", "year_month"))
     dated = lines.where(in_calendar("date_key"))
     extracts = {
         "extract_monthly": E.extract_monthly(dated),

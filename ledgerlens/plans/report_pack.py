@@ -112,16 +112,16 @@ def refresh_report_pack(spark: SparkSession, star_dir: str, out_dir: str,
     monthly = built["extract_monthly"]
     reports: dict[str, Callable[[], DataFrame]] = {
         "monthly_scorecard": lambda: R.monthly_scorecard(monthly),
-        "monthly_revenue_margin": lambda: K.monthly_revenue_margin(dated),
-        "period_growth": lambda: K.period_growth(dated),
-        "ytd_revenue": lambda: K.ytd_revenue(dated),
-        "rolling_average": lambda: K.rolling_average(dated),
+        "monthly_revenue_margin": lambda: K.monthly_revenue_margin(monthly),
+        "period_growth": lambda: K.period_growth(monthly),
+        "ytd_revenue": lambda: K.ytd_revenue(monthly),
+        "rolling_average": lambda: K.rolling_average(monthly),
         "region_yoy": lambda: K.region_yoy(real, star.region, base_year, year),
         "top_customers": lambda: K.top_customers(lines, star.customer, star.region),
         "category_mix": lambda: K.category_mix(lines, star.product),
         "channel_mix": lambda: K.channel_mix(dated, star.channel),
         "new_vs_repeat": lambda: K.new_vs_repeat(dated),
-        "growth_anomalies": lambda: K.growth_anomalies(dated),
+        "growth_anomalies": lambda: K.growth_anomalies(monthly),
         "regional_scorecard": lambda: R.regional_scorecard(built["extract_regional"], base_year, year),
         "channel_scorecard": lambda: R.channel_scorecard(built["extract_channel"], base_year, year),
         "category_scorecard": lambda: R.category_scorecard(built["extract_category"]),
