@@ -4,7 +4,7 @@
    class, which one member stands for from then on.
 2. A signature holds the least value of the set under each of 120 hash functions. Signatures are cut
    into 20 bands of 6; sets that agree on a band are candidates. At a similarity of 0.85 a pair is
-   missed by all bands with a probability of 0.00008.
+   missed by all bands with a probability of 0.00008, and at 0.8 of 0.002.
 3. Candidates' signatures are compared batch by batch. After each batch a pair is dropped if the
    probability that its similarity reaches the threshold, given the matches so far and a uniform
    prior, is below ``miss``.
