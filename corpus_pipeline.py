@@ -34,8 +34,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
-    copies = near_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct()
+    """Keep the document with the smallest doc_id of each group that is linked by a similarity of 0.8 or more."""
+    copies = near_duplicates(docs, percent=80).filter(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct()
     return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
 
 
