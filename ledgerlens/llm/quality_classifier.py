@@ -129,21 +129,36 @@ def document_features(docs: DataFrame) -> DataFrame:
     return materialize(texts.mapInArrow(_features, "doc_id long, features array<double>"))
 
 
-def learn_quality(features: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> PreferenceModel:
-    """Learn from labels (doc_id, quality 0 or 1); of more than ``most``, from about that many drawn by hash.
+def draw_examples(labels: DataFrame, most: int = MOST_EXAMPLES) -> DataFrame:
+    """Labels (doc_id, quality 0 or 1) to learn from: all, or of more than ``most`` about that many drawn by hash.
 
-    Null labels are left out.
+    Null labels are left out. A document with several labels has the lowest.
     """
-    known = labels.filter("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    known = labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     parts = 1_000_000
     taken = parts * most // max(most, known.count())
-    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < taken)
-    rows = features.join(drawn, "doc_id").select("features", "quality").orderBy("quality", "features").collect()
+    return known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < taken)
+
+
+def _learn(features: DataFrame, examples: DataFrame) -> PreferenceModel:
+    rows = features.join(examples, "doc_id").select("doc_id", "features", "quality").distinct().orderBy("quality", "features").collect()
     if not rows:
         return PreferenceModel((0.0,) * len(FEATURES), -1.0)
     return fit_preferences(np.array([r.features for r in rows]), np.array([r.quality == 1 for r in rows]))
 
 
+def learn_quality(features: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> PreferenceModel:
+    """Learn from the features of documents and the labels that ``draw_examples`` takes."""
+    return _learn(features, draw_examples(labels, most))
+
+
+def learn_quality_of_texts(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> PreferenceModel:
+    """As ``learn_quality``, from (doc_id, text): only documents that are examples have their features counted."""
+    examples = draw_examples(labels, most)
+    # about ``most`` ids, whatever the size of the corpus
+    return _learn(document_features(docs.join(F.broadcast(examples.select("doc_id")), "doc_id", "left_semi")), examples)
+
+
 def quality_score(raw: Column, model: PreferenceModel) -> Column:
     """Map a weighted sum of features to a score between 0 and 1, with the model's limit at LIMIT."""
     return 1 / (1 + F.exp(-SLOPE * (raw - model.limit) - float(np.log(LIMIT / (1 - LIMIT)))))

@@ -19,7 +19,7 @@ from ledgerlens.llm import bpe
 from ledgerlens.llm.decontamination import FMIndex, benchmark_spans, is_contaminated
 from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.minhash_dedup import near_duplicates
-from ledgerlens.llm.quality_classifier import LIMIT, document_features, is_good, learn_quality, score_quality
+from ledgerlens.llm.quality_classifier import LIMIT, document_features, is_good, learn_quality, learn_quality_of_texts, score_quality
 from ledgerlens.llm.sharding import assign_shards
 from ledgerlens.llm.substring_dedup import remove_repeated_passages
 from ledgerlens.llm.suffix_dedup import deep_shallow_order, remove_repeated_bytes
@@ -188,6 +188,7 @@ def test_quality_is_learnt_from_text_alone(spark):
     assert sum(got[i].predicted == (i % 3 > 0) for i in range(150, 300)) >= 148
     docs = table(spark, enumerate(texts))
     assert {r.doc_id for r in docs.filter(is_good(F.col("text"), model)).collect()} == {i for i, r in got.items() if r.predicted}
+    assert learn_quality_of_texts(docs, labels) == model
     assert learn_quality(features, labels.limit(0)).limit < 0  # nothing known: every document passes
 
 
