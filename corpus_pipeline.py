@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.bpe import encode_documents
 from ledgerlens.llm.decontamination import benchmark_spans, is_contaminated
 from ledgerlens.llm.minhash_dedup import near_duplicates
-from ledgerlens.llm.quality_classifier import document_features, held_out, is_good, learn_quality
+from ledgerlens.llm.quality_classifier import held_out, is_good, learn_quality_of_texts
 from ledgerlens.llm.substring_dedup import remove_repeated_passages
 from ledgerlens.session import run_dir
 
@@ -29,7 +29,7 @@ def _empty():
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model rejects; it learns from labels outside the test quarter."""
-    model = learn_quality(document_features(docs), spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out()))
+    model = learn_quality_of_texts(docs, spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out()))
     return docs.filter(_empty() | is_good(F.col("text"), model))
 
 
