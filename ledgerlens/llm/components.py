@@ -13,7 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until each id points at its component's smallest: every node passes its
     smallest neighbour to the larger ones, then to the smaller ones. Both combine before the shuffle,
-    and the number of rounds grows with the logarithm of the longest path. Links with a null end and
+    and the number of rounds grows with the logarithm of the longest path. The links are read several
+    times, so they have to be the same each time: write them first if their order or choice may change. Links with a null end and
     links of an id with itself are left out.
     """
     a, b = F.col("a"), F.col("b")

@@ -209,11 +209,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, miss:
     clusters = materialize(connected_components(survivors))
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     parts = in_blocks(clusters.join(sizes, "component").withColumnRenamed("id", "doc_id"), "component", "size", "part").select("doc_id", "part")
+    # in order of doc_id, so that a task that runs again joins a part by the same links
     links = texts.join(parts.groupBy("doc_id").agg(F.collect_list("part").alias("parts")), "doc_id").select(
         F.explode("parts").alias("part"), "doc_id", "text").mapInArrow(
-        partial(_sets, shingle=shingle), "part long, doc_id long, members binary").repartition("part").sortWithinPartitions("part").mapInArrow(
+        partial(_sets, shingle=shingle), "part long, doc_id long, members binary").repartition("part").sortWithinPartitions("part", "doc_id").mapInArrow(
         partial(_compare_sets, percent=percent), "a long, b long")
-    found = connected_components(links)
+    found = connected_components(materialize(links))
     of_class = classes.join(found, F.col("doc_id") == F.col("id"), "left").select("content", F.coalesce("component", "doc_id").alias("component_id"))
     out = sketches.select("doc_id", "n_shingles", "content").join(of_class, "content", "left")
     component = F.when(F.col("doc_id") != NO_ID, F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))

@@ -116,6 +116,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert len(set(root)) < len(texts) - 20
 
 
+def test_near_duplicates_do_not_depend_on_partitions(spark):
+    # one cluster in which each text is linked with its neighbours only, so that every link counts
+    words = [f"u{k}" for k in range(260)]
+    chain = table(spark, [(i, " ".join(words[i : i + 100])) for i in range(0, 160, 4)])
+    for parts in (1, 7, 40):
+        found = near_duplicates(chain.repartition(parts, F.xxhash64("text")), percent=80).collect()
+        assert {r.component_id for r in found} == {0} and len(found) == 40
+
+
 def test_rows_without_an_id_are_kept_alone(spark):
     got = near_duplicates(table(spark, [(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (9, "a b c d e f")])).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True), (4, 4, True), (4, 4, True), (9, 4, False)]
