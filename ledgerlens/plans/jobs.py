@@ -4,6 +4,10 @@ Every job takes ``(spark, star_dir)``, scans the Parquet tables it needs with
 their declared schemas and applies the library's operators with their default
 parameters. Jobs that rank, number or reconcile rows, or that write tables, run
 Spark work when they are called; the others return lazy DataFrames.
+
+Jobs that keep tables take an ``out_dir``. Given the same one again, a stream
+resumes, a merge upserts and the others replace what they wrote; without one
+each call starts in a new folder.
 """
 
 from __future__ import annotations
@@ -451,49 +455,50 @@ def conform_fact(spark: SparkSession, star_dir: str) -> DataFrame:
     return I.conform_fact(load_star(spark, star_dir).fact)
 
 
-def fact_restatement_merge(spark: SparkSession, star_dir: str) -> DataFrame:
+def fact_restatement_merge(spark: SparkSession, star_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feed upserted into a table of one current row per transaction."""
-    table = SnapshotTable(spark, run_dir(spark, "fact_restatement_merge"), S.FACT_SALES)
-    I.apply_feed_batch(table, load_star(spark, star_dir).fact, 0)
+    table = SnapshotTable(spark, out_dir or run_dir(spark, "fact_restatement_merge"), S.FACT_SALES)
+    latest = table.latest_version()
+    I.apply_feed_batch(table, load_star(spark, star_dir).fact, 0 if latest is None else latest + 1)
     return table.read()
 
 
-def star_ingest(spark: SparkSession, star_dir: str) -> DataFrame:
+def star_ingest(spark: SparkSession, star_dir: str, out_dir: str | None = None) -> DataFrame:
     """A clean star with current lines, quarantine and a month-partitioned fact."""
-    return I.star_ingest(spark, star_dir, run_dir(spark, "star_ingest"))
+    return I.star_ingest(spark, star_dir, out_dir or run_dir(spark, "star_ingest"))
 
 
-def report_pack_refresh(spark: SparkSession, star_dir: str) -> DataFrame:
+def report_pack_refresh(spark: SparkSession, star_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole monthly reporting pack, written; returns the manifest."""
-    return refresh_report_pack(spark, star_dir, run_dir(spark, "report_pack"))
+    return refresh_report_pack(spark, star_dir, out_dir or run_dir(spark, "report_pack"))
 
 
-def dimension_csv_dump(spark: SparkSession, star_dir: str) -> DataFrame:
+def dimension_csv_dump(spark: SparkSession, star_dir: str, out_dir: str | None = None) -> DataFrame:
     """The four dimensions as ordered CSV files; returns rows written per table."""
-    return X.dimension_csv_dump(spark, star_dir, run_dir(spark, "dimension_csv_dump"))
+    return X.dimension_csv_dump(spark, star_dir, out_dir or run_dir(spark, "dimension_csv_dump"))
 
 
-def csv_extract_roundtrip(spark: SparkSession, star_dir: str) -> DataFrame:
+def csv_extract_roundtrip(spark: SparkSession, star_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly extract written as CSV and read back typed."""
-    return X.csv_extract_roundtrip(spark, star_dir, run_dir(spark, "csv_extract_roundtrip"))
+    return X.csv_extract_roundtrip(spark, star_dir, out_dir or run_dir(spark, "csv_extract_roundtrip"))
 
 
 # Streaming: the feed file(s) of the folder consumed as a stream.
 
-def _feed(spark: SparkSession, star_dir: str, name: str):
-    return run_feed(spark, f"{star_dir.rstrip('/')}/fact_sales*.parquet", run_dir(spark, name))
+def _feed(spark: SparkSession, star_dir: str, name: str, out_dir: str | None):
+    return run_feed(spark, f"{star_dir.rstrip('/')}/fact_sales*.parquet", out_dir or run_dir(spark, name))
 
 
-def stream_monthly_kpis(spark: SparkSession, star_dir: str) -> DataFrame:
+def stream_monthly_kpis(spark: SparkSession, star_dir: str, out_dir: str | None = None) -> DataFrame:
     """Month totals kept current from the streamed feed."""
-    return feed.stream_monthly_kpis(_feed(spark, star_dir, "stream_monthly_kpis"))
+    return feed.stream_monthly_kpis(_feed(spark, star_dir, "stream_monthly_kpis", out_dir))
 
 
-def stream_growth_alerts(spark: SparkSession, star_dir: str) -> DataFrame:
+def stream_growth_alerts(spark: SparkSession, star_dir: str, out_dir: str | None = None) -> DataFrame:
     """Month-over-month growth alerts kept current from the streamed feed."""
-    return feed.stream_growth_alerts(_feed(spark, star_dir, "stream_growth_alerts"))
+    return feed.stream_growth_alerts(_feed(spark, star_dir, "stream_growth_alerts", out_dir))
 
 
-def stream_feed_dedup(spark: SparkSession, star_dir: str) -> DataFrame:
+def stream_feed_dedup(spark: SparkSession, star_dir: str, out_dir: str | None = None) -> DataFrame:
     """One current row per transaction, kept current from the streamed feed."""
-    return feed.stream_feed_dedup(_feed(spark, star_dir, "stream_feed_dedup"))
+    return feed.stream_feed_dedup(_feed(spark, star_dir, "stream_feed_dedup", out_dir))

@@ -98,7 +98,10 @@ def test_replayed_batch_rewrites_the_same_snapshots(spark, data_dir):
     fact = load_star(spark, os.path.join(data_dir, "sf0.001")).fact
     out = os.path.join(_scratch(), "replay")
     merger = feed.FeedMerger(spark, out)
-    first, second = fact.where(F.col("transaction_id") % 2 == 0), fact.where(F.col("transaction_id") % 2 == 1)
+    # split by arrival, so that the second batch restates lines of the first
+    late = F.col("loaded_at") >= "2025-01-01"
+    first, second = fact.where(~late), fact.where(late)
+    assert not first.join(second, "transaction_id", "left_semi").isEmpty()
     merger(first, 0)
     merger(second, 1)
     before = rows_of(feed.stream_monthly_kpis(merger))
@@ -106,6 +109,17 @@ def test_replayed_batch_rewrites_the_same_snapshots(spark, data_dir):
     assert rows_of(feed.stream_monthly_kpis(merger)) == before
 
 
+def test_jobs_continue_in_a_given_folder(spark, data_dir):
+    from ledgerlens.plans import jobs
+    star_dir, out = os.path.join(data_dir, "sf0.001"), _scratch()
+    want = rows_of(jobs.fact_restatement_merge(spark, star_dir, f"{out}/merge"))
+    assert same_rows(rows_of(jobs.fact_restatement_merge(spark, star_dir, f"{out}/merge")), want)
+    assert SnapshotTable(spark, f"{out}/merge", S.FACT_SALES).versions() == [0, 1]
+    months = rows_of(jobs.stream_monthly_kpis(spark, star_dir, f"{out}/stream"))
+    assert rows_of(jobs.stream_monthly_kpis(spark, star_dir, f"{out}/stream")) == months
+    assert SnapshotTable(spark, f"{out}/stream/monthly", feed.MONTH_STATE).versions() == [0]
+
+
 def test_merge_ignores_batch_order_and_replays(spark, data_dir):
     fact = load_star(spark, os.path.join(data_dir, "sf0.001")).fact
     late = fact.where(F.col("loaded_at") >= "2025-01-01")
