@@ -120,7 +120,7 @@ def _find_runs(batches: Iterator[pa.RecordBatch], symbols: Symbols, window: int,
             first, n, offset, anchor, run = anchored_runs(values, text_of, window, gram)
             text = text_of[first]
             begins = np.searchsorted(text_of, np.arange(e - a))
-            parts.append((anchor, run & np.uint64(0xFFFFFFFF), ids[a:e][text], first - begins[text], n, offset))
+            parts.append((anchor, run, ids[a:e][text], first - begins[text], n, offset))
         if not parts or not sum(len(x[0]) for x in parts):
             continue
         anchor, run, doc, start, n, offset = (np.concatenate(x) for x in zip(*parts))

@@ -20,6 +20,7 @@ from ledgerlens.llm.decontamination import FMIndex, benchmark_spans, is_contamin
 from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.minhash_dedup import near_duplicates
 from ledgerlens.llm.quality_classifier import LIMIT, document_features, is_good, learn_quality, learn_quality_of_texts, score_quality
+from ledgerlens.llm.repeats import anchored_runs, word_symbols
 from ledgerlens.llm.sharding import assign_shards
 from ledgerlens.llm.substring_dedup import remove_repeated_passages
 from ledgerlens.llm.suffix_dedup import deep_shallow_order, remove_repeated_bytes
@@ -82,6 +83,15 @@ def test_crowded_windows_are_compared_one_by_one(spark):
     assert all(n >= len("the quick brown fox jumps over it ") for n in spans.values())
 
 
+def test_runs_are_equal_only_if_all_bits_of_their_hashes_are(spark):
+    # the windows of these two texts share their anchor and the lower 32 bits of their hashes
+    rows = [(1, "one two three four five 22691"), (2, "one two three four five 110093")]
+    symbols = [word_symbols(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)])) for _, t in rows]
+    (*_, anchor, run), (*_, other_anchor, other_run) = (anchored_runs(*s, 6, 3) for s in symbols)
+    assert anchor == other_anchor and run != other_run and (run ^ other_run) & np.uint64(0xFFFFFFFF) == 0
+    assert [r.n_removed for r in remove_repeated_passages(table(spark, rows).coalesce(1), window=6).collect()] == [0, 0]
+
+
 def test_deep_shallow_order_sorts():
     draw = random.Random(1)
     strings = [bytes(draw.choice(b"ab") for _ in range(draw.randint(0, 40))) for _ in range(300)]
