@@ -22,9 +22,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import batch, group_starts, id_or_marker, numbers, whole_groups
+from ledgerlens.llm.batches import batch, group_starts, numbers, whole_groups
 from ledgerlens.llm.sequences import (
     BASE_INVERSE, BYTE_KEYS, chunks, mix, powers, prefix_sums, stretch_hash, text_block, word_hashes)
 
@@ -154,17 +153,17 @@ def _meet(batches: Iterator[pa.RecordBatch], earliest_stays: bool):
             yield batch(anchor=anchor[take], doc_id=doc[take], start=start[take], n=n[take], offset=offset[take], state=value[take].astype(np.int32))
 
 
-def find_repeats(docs: DataFrame, symbols: Symbols, window: int, gram: int, earliest_stays: bool) -> DataFrame:
+def find_repeats(texts: DataFrame, symbols: Symbols, window: int, gram: int, earliest_stays: bool) -> DataFrame:
     """Runs of windows that occur again: (anchor, doc_id, start, n, offset, state); state is REPEATED, OPEN or CROWDED.
 
-    ``start`` counts the document's symbols from 0, ``n`` the windows of the run, and ``offset`` the
-    symbols from its start to its anchor. With
-    ``earliest_stays`` a window is repeated if it also starts earlier (in a smaller doc_id, or
-    earlier in the same document), otherwise if it also starts anywhere else. Rows that share a
-    doc_id are one document. Of an open run's equals only one is returned, so every open window has
-    to be compared with all the others, those of its own state at least.
+    Takes (doc_id, text) as ``texts_with_keys`` returns them, without null ids. ``start`` counts the
+    document's symbols from 0, ``n`` the windows of the run, and ``offset`` the symbols from its start
+    to its anchor. With ``earliest_stays`` a window is repeated if it also starts earlier (in a smaller
+    doc_id, or earlier in the same document), otherwise if it also starts anywhere else. Rows that share
+    a doc_id are one document. Of an open run's equals only one is returned, so every open window has to
+    be compared with all the others, those of its own state at least.
     """
-    runs = docs.select(id_or_marker().alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+    runs = texts.mapInArrow(
         partial(_find_runs, symbols=symbols, window=window, gram=gram, earliest_stays=earliest_stays),
         "anchor long, run long, doc_id long, start long, n int, offset int, count int")
     return runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import batch, group_starts, id_or_marker, marker_to_null, numbers, whole_groups
+from ledgerlens.llm.batches import batch, group_starts, key_to_null, numbers, texts_with_keys, whole_groups
 from ledgerlens.llm.repeats import CROWDED, REPEATED, find_repeats, spread_key, word_symbols
 from ledgerlens.llm.sequences import chunks, prefix_sums, stretch_hash, text_block, word_bounds
 from ledgerlens.session import materialize
@@ -130,13 +130,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     are judged on the text as given, not on what is left of it.
 
     Null and empty texts have no words and an empty kept_text. Documents shorter than the window keep
-    all. A null doc_id sorts before all others. Rows that share a doc_id are one document and have to
-    share its text; each is returned. Other columns are ignored.
+    all. Rows without a doc_id are documents of their own, before all others and in the order of their
+    texts. Rows that share a doc_id are one document and have to share its text; each is returned.
+    Other columns are ignored.
     """
     if window < 5:
         raise ValueError("window has to be 5 words at least")
-    texts = docs.select(id_or_marker().alias("doc_id"), F.col("text").cast("string").alias("text"))
-    runs = materialize(find_repeats(docs, word_symbols, window, window // 2, earliest_stays=True))
+    texts, least = texts_with_keys(docs)
+    runs = materialize(find_repeats(texts, word_symbols, window, window // 2, earliest_stays=True))
     suffixes = texts.join(by_document(runs.filter(F.col("state") != REPEATED)), "doc_id").mapInArrow(
         partial(_suffixes, window=window),
         "prefix long, near long, middle long, far long, doc_id long, start long, known boolean")
@@ -145,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     removed = by_document(runs.filter(F.col("state") == REPEATED).select(*again.columns).union(again))
     kept = texts.join(removed, "doc_id", "left").mapInArrow(
         partial(_without, window=window), "doc_id long, kept_text string, n_words long, n_removed long")
-    return kept.withColumn("doc_id", marker_to_null())
+    return kept.withColumn("doc_id", key_to_null(least))
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import batch, group_starts, id_or_marker, marker_to_null, numbers, whole_groups
+from ledgerlens.llm.batches import batch, group_starts, key_to_null, numbers, texts_with_keys, whole_groups
 from ledgerlens.llm.repeats import CROWDED, MANY, ONE, REPEATED, SETTLED, byte_symbols, find_repeats, spread_key
 from ledgerlens.llm.sequences import BYTE_KEYS, chunks, prefix_sums, stretch_hash, text_block
 from ledgerlens.llm.substring_dedup import by_document, covered, each_window, flat_runs
@@ -230,14 +230,14 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
     are judged on the text as given.
 
     Null and empty texts have no bytes; texts shorter than the window keep all. Rows that share a
-    doc_id (or have none) are one document and have to share its text; each is returned, and they are
-    no copies of each other. Other columns are ignored.
+    doc_id are one document and have to share its text; each is returned, and they are no copies of
+    each other. Rows without a doc_id are documents of their own. Other columns are ignored.
     """
     if window < 16:
         raise ValueError("window has to be 16 bytes at least")
     gram = window // 2
-    texts = docs.select(id_or_marker().alias("doc_id"), F.col("text").cast("string").alias("text"))
-    runs = materialize(find_repeats(docs, byte_symbols, window, gram, earliest_stays=False))
+    texts, least = texts_with_keys(docs)
+    runs = materialize(find_repeats(texts, byte_symbols, window, gram, earliest_stays=False))
     contexts = texts.join(by_document(runs.filter(F.col("state") != REPEATED), "anchor", "offset"), "doc_id").mapInArrow(
         partial(_contexts, window=window), _CONTEXTS)
     again = contexts.repartition("key").sortWithinPartitions("key").mapInArrow(
@@ -245,7 +245,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
     removed = by_document(runs.filter(F.col("state") == REPEATED).select(*again.columns).union(again))
     kept = texts.join(removed, "doc_id", "left").mapInArrow(
         partial(_without, window=window), "doc_id long, kept_bytes binary, n_bytes long, n_removed long, n_spans long")
-    return kept.withColumn("doc_id", marker_to_null())
+    return kept.withColumn("doc_id", key_to_null(least))
 
 
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,6 +83,19 @@ def test_crowded_windows_are_compared_one_by_one(spark):
     assert all(n >= len("the quick brown fox jumps over it ") for n in spans.values())
 
 
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    long, short = " ".join(f"k{i}" for i in range(60)), " ".join(f"m{i}" for i in range(12))
+    rows = [(None, long), (None, short), (None, None), (None, "z " + short), (-5, "q " + long), (7, "own words only here and nowhere else")]
+    for parts in (1, 5):
+        docs = table(spark, rows).repartition(parts)
+        words = remove_repeated_passages(docs, window=6).collect()
+        assert sorted((r.doc_id or 0, r.n_words, r.n_removed, r.kept_text) for r in words) == sorted(
+            [(0, 60, 0, long), (0, 12, 0, short), (0, 0, 0, ""), (0, 13, 12, "z"), (-5, 61, 60, "q"), (7, 7, 0, rows[5][1])])
+        spans = remove_repeated_bytes(docs, window=24).collect()
+        assert sorted((r.doc_id or 0, bytes(r.kept_bytes)) for r in spans) == sorted(
+            [(0, b""), (0, b""), (0, b""), (0, b"z "), (-5, b"q "), (7, rows[5][1].encode())])
+
+
 def test_runs_are_equal_only_if_all_bits_of_their_hashes_are(spark):
     # the windows of these two texts share their anchor and the lower 32 bits of their hashes
     rows = [(1, "one two three four five 22691"), (2, "one two three four five 110093")]
