@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -233,6 +234,38 @@ def test_licences_follow_their_sentences(spark):
     assert got == {0: (["MIT"], []), 1: (["MIT", "Apache-2.0"], []), 2: (["BSD-2-Clause"], []), 3: ([], ["bsd-grant", "bsd-source"]), 4: ([], []), 5: ([], []), 6: ([], [])}
 
 
+def test_standard_notices_are_found_wrapped_and_commented(spark):
+    gpl = "{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    mit = ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the '
+           "Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+           "to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\n"
+           "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n"
+           "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n\n"
+           "3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.")
+    notices = {
+        "GPL-2.0-or-later": gpl.format("This program", ";", "", ";", 2), "GPL-3.0-or-later": gpl.format("This program", ":", "", ",", 3),
+        "LGPL-2.1-or-later": gpl.format("This library", ";", "Lesser ", ";", 2.1), "AGPL-3.0-or-later": gpl.format("Example", ":", "Affero ", ",", 3),
+        "MIT": mit, "BSD-3-Clause": bsd,
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at',
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "GPL-2.0": "SPDX-License-Identifier: GPL-2.0-only",
+    }
+    rows, want = [], []
+    for name, notice in notices.items():
+        for width in (40, 47, 72, 10**4):
+            lines = [line for part in notice.split("\n\n") for line in [*textwrap.wrap(part, width), ""]]
+            for head, mark, tail in ("", "", ""), ("/*\n", " * ", "\n */\nint x;"), ("", "// ", "\nint x;"), ("#!/bin/sh\n", "# ", "\nexit"):
+                rows.append((len(rows), head + "\n".join(mark + x for x in ["Copyright (c) 2020 Example", "", *lines]) + tail))
+                want.append([name])
+    got = {r.doc_id: r.licenses for r in scan_licenses(table(spark, rows)).collect()}
+    assert [got[i] for i in range(len(rows))] == want
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark, rows):
     placed = assign_shards(table(spark, rows + rows[:5] + [(None, "x"), (None, None)]), shards=7).collect()
     slots = {}
