@@ -18,7 +18,7 @@ from ledgerlens.functions.ordering import sort_bounded, with_totals
 from ledgerlens.functions.money import (growth_pct_rounded, money_sum, rounded_mean,
                                         rounded_ratio, round_units, sql_rounded_mean_units,
                                         sql_rounded_ratio)
-from ledgerlens.operators.lines import SQL_CURRENT_LINES, sql_dated_lines
+from ledgerlens.operators.lines import SQL_CURRENT_LINES, line_count, sql_dated_lines
 from ledgerlens.operators.ranking import rank_descending
 from ledgerlens.session import materialize
 
@@ -34,7 +34,7 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
         return lines
     return (lines
             .groupBy("year_month", "year", "month")
-            .agg(F.count(F.lit(1)).alias("transactions"),
+            .agg(line_count(lines).alias("transactions"),
                  money_sum("net_revenue").alias("net_revenue"),
                  money_sum("gross_profit").alias("gross_profit")))
 
@@ -188,7 +188,7 @@ def category_mix(lines: DataFrame, product: DataFrame) -> DataFrame:
     lines are scanned and shuffled once.
     """
     per_product = (lines.groupBy("product_id")
-                   .agg(F.count(F.lit(1)).alias("_lines"),
+                   .agg(line_count(lines).alias("_lines"),
                         F.sum("quantity").alias("_units"),
                         F.sum("net_revenue").alias("_rev"),
                         F.sum("gross_profit").alias("_gp")))

@@ -7,7 +7,7 @@ is its row with the latest ``loaded_at``; rows that agree on id and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import (DEFAULT_CALENDAR, ReportingCalendar, in_calendar,
@@ -43,6 +43,11 @@ def real_dated_lines(fact: DataFrame) -> DataFrame:
     return with_calendar(current_lines(fact)).where(F.col("sale_date").isNotNull())
 
 
+def line_count(lines: DataFrame) -> Column:
+    """How many lines a group has; rows of totals stand for as many as their ``line_count`` says."""
+    return F.sum("line_count") if "line_count" in lines.columns else F.count(F.lit(1))
+
+
 # DuckDB statement fragments naming the same inputs. Each is a CTE body.
 SQL_CURRENT_LINES = (
     "SELECT * FROM fact_sales "

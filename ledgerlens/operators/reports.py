@@ -19,7 +19,7 @@ from ledgerlens.functions.money import (fraction, fraction_or_zero, growth, grow
 from ledgerlens.operators.extracts import (EXTRACT_CATEGORY_SQL, EXTRACT_CHANNEL_SQL,
                                            EXTRACT_CUSTOMER_SQL, EXTRACT_MONTHLY_SQL,
                                            EXTRACT_REGIONAL_SQL)
-from ledgerlens.operators.lines import sql_dated_lines
+from ledgerlens.operators.lines import line_count, sql_dated_lines
 from ledgerlens.operators.ranking import rank_descending
 
 
@@ -145,7 +145,7 @@ def fiscal_year_cards(lines: DataFrame, channel: DataFrame, year: int = 2025,
     """One headline row for a fiscal year: revenue, growth, margin, count and channel share."""
     per_key = (lines.where(F.col("year").isin(year, year - 1))
                .groupBy("year", "channel_id")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum("net_revenue").alias("_rev"),
+               .agg(line_count(lines).alias("_n"), F.sum("net_revenue").alias("_rev"),
                     F.sum("gross_profit").alias("_gp")))
     named = per_key.join(channel.select("channel_id", "channel_name"), "channel_id", "left")
     cur = F.col("year") == year

@@ -29,6 +29,7 @@ from ledgerlens.plans import exports as X
 from ledgerlens.plans import ingest as I
 from ledgerlens.plans.report_pack import (EXTRACT_ORDER, ordered_extract,
                                           refresh_report_pack)
+from ledgerlens.plans.pack_updates import update_report_pack
 from ledgerlens.functions.dates import in_calendar
 from ledgerlens.session import materialize, run_dir
 from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
@@ -473,6 +474,14 @@ def report_pack_refresh(spark: SparkSession, star_dir: str, out_dir: str | None
     return refresh_report_pack(spark, star_dir, out_dir or run_dir(spark, "report_pack"))
 
 
+def incremental_pack_refresh(spark: SparkSession, star_dir: str, out_dir: str | None = None,
+                             since: str = "2026-01-06 00:00:00") -> DataFrame:
+    """The months of the stored pack that rows loaded from ``since`` on changed, before and after."""
+    out_dir = out_dir or run_dir(spark, "incremental_pack_refresh")
+    update_report_pack(spark, star_dir, out_dir, until=since)
+    return update_report_pack(spark, star_dir, out_dir)
+
+
 def dimension_csv_dump(spark: SparkSession, star_dir: str, out_dir: str | None = None) -> DataFrame:
     """The four dimensions as ordered CSV files; returns rows written per table."""
     return X.dimension_csv_dump(spark, star_dir, out_dir or run_dir(spark, "dimension_csv_dump"))

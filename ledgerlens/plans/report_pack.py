@@ -1,8 +1,8 @@
 """The monthly reporting pack: every extract, KPI and report table, written in one refresh.
 
-Current lines are computed once and written to the output folder; every
-output then reads that table, so the restatement merge (the one shuffle of
-the whole feed) runs once per refresh instead of once per report. Outputs are
+Restatements are merged once, and the current lines are summed to two small
+tables, sales by month and member and purchases by month and customer. Every
+output is built from those, so no report reads the feed. Outputs are
 written with overwrite, so a rerun after a stop leaves no partial or doubled
 output, and the manifest is written last.
 """
@@ -11,18 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import schema as S
-from ledgerlens.functions.dates import DEFAULT_CALENDAR, ReportingCalendar, in_calendar
+from ledgerlens.functions.dates import DEFAULT_CALENDAR, ReportingCalendar
 from ledgerlens.functions.ordering import sort_bounded
 from ledgerlens.operators import extracts as E
 from ledgerlens.operators import kpi as K
 from ledgerlens.operators import reports as R
-from ledgerlens.operators.lines import current_lines, with_calendar
+from ledgerlens.operators.lines import current_lines
+from ledgerlens.operators.totals import CUSTOMER_KEYS, SALES_KEYS, add_up, as_lines, signed_lines
+from ledgerlens.session import materialize
 from ledgerlens.sources.csvio import read_csv_extract, write_csv_extract
 from ledgerlens.sources.star import Star, load_star
 
@@ -62,10 +65,48 @@ def _run_all(jobs: dict[str, Callable[[], DataFrame]], parallelism: int) -> dict
         return {name: f.result() for name, f in futures.items()}
 
 
-def stage_current_lines(spark: SparkSession, star: Star, path: str) -> DataFrame:
-    """Write the current lines with their calendar columns to ``path`` and read them back."""
-    with_calendar(current_lines(star.fact)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def bounded_extracts(sales: DataFrame, star: Star) -> dict[str, DataFrame]:
+    """The extracts by month, region, channel and category, from sales totals in the layout of lines."""
+    dated = sales.where("in_calendar")
+    return {"extract_monthly": E.extract_monthly(dated),
+            "extract_regional": E.extract_regional(dated, star.region),
+            "extract_channel": E.extract_channel(dated, star.channel),
+            "extract_category": E.extract_category(dated, star.product)}
+
+
+def pack_reports(sales: DataFrame, customers: DataFrame, extracts: dict[str, DataFrame], star: Star,
+                 base_year: int, year: int, as_of: str | None) -> dict[str, DataFrame]:
+    """The reports of the pack, from totals in the layout of lines and from the written extracts."""
+    dated, monthly = sales.where("in_calendar"), extracts["extract_monthly"]
+    return {
+        "monthly_scorecard": R.monthly_scorecard(monthly),
+        "monthly_revenue_margin": K.monthly_revenue_margin(monthly),
+        "period_growth": K.period_growth(monthly),
+        "ytd_revenue": K.ytd_revenue(monthly),
+        "rolling_average": K.rolling_average(monthly),
+        "region_yoy": K.region_yoy(sales, star.region, base_year, year),
+        "top_customers": K.top_customers(customers, star.customer, star.region),
+        "category_mix": K.category_mix(sales, star.product),
+        "channel_mix": K.channel_mix(dated, star.channel),
+        "new_vs_repeat": K.new_vs_repeat(customers.where("in_calendar")),
+        "growth_anomalies": K.growth_anomalies(monthly),
+        "regional_scorecard": R.regional_scorecard(extracts["extract_regional"], base_year, year),
+        "channel_scorecard": R.channel_scorecard(extracts["extract_channel"], base_year, year),
+        "category_scorecard": R.category_scorecard(extracts["extract_category"]),
+        "customer_scorecard": R.customer_scorecard(extracts["extract_customer"]),
+        "latest_period_cards": R.latest_period_cards(R.monthly_scorecard(monthly), as_of),
+        "fiscal_year_cards": R.fiscal_year_cards(dated, star.channel, year),
+        "growth_drivers": R.growth_drivers(dated, star.region, base_year, year),
+        "seasonality_index": R.seasonality_index(monthly),
+    }
+
+
+def write_manifest(outputs: dict[str, DataFrame], path: str) -> DataFrame:
+    """Count the rows of written outputs and write the counts."""
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
+              for name, df in outputs.items()]
+    reduce(DataFrame.unionByName, counts).write.mode("overwrite").parquet(path)
+    return next(iter(outputs.values())).sparkSession.read.schema(MANIFEST).parquet(path)
 
 
 def refresh_report_pack(spark: SparkSession, star_dir: str, out_dir: str,
@@ -78,71 +119,32 @@ def refresh_report_pack(spark: SparkSession, star_dir: str, out_dir: str,
     also written as CSV under ``out_dir/csv/<name>``. Returns the manifest
     (``report``, ``row_count``), emptied first and written last at ``out_dir/_manifest``.
     Independent outputs are written by up to ``parallelism`` concurrent Spark
-    jobs; each is small next to the staged lines they read.
+    jobs; each is small next to the feed.
     """
     star = load_star(spark, star_dir)
     # an earlier manifest must not vouch for a refresh that stops halfway
     spark.createDataFrame([], MANIFEST).write.mode("overwrite").parquet(f"{out_dir}/_manifest")
-    lines = stage_current_lines(spark, star, f"{out_dir}/_current_lines")
-    dated = lines.where(in_calendar("date_key", calendar))
-    real = lines.where(F.col("sale_date").isNotNull())
+    lines = materialize(signed_lines(current_lines(star.fact), calendar=calendar))
 
     def write(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
         return spark.read.parquet(f"{out_dir}/{name}")
 
-    def extract(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-        def job() -> DataFrame:
-            written = write(name, build())
-            write_csv_extract(ordered_extract(written, name), f"{out_dir}/csv/{name}")
-            return written
-        return job
-
-    built = _run_all({
-        "extract_monthly": extract("extract_monthly", lambda: E.extract_monthly(dated)),
-        "extract_regional": extract("extract_regional",
-                                    lambda: E.extract_regional(dated, star.region)),
-        "extract_channel": extract("extract_channel",
-                                   lambda: E.extract_channel(dated, star.channel)),
-        "extract_category": extract("extract_category",
-                                    lambda: E.extract_category(dated, star.product)),
-        "extract_customer": extract("extract_customer",
-                                    lambda: E.extract_customer(lines, star.customer, star.region)),
+    def extract(name: str, df: DataFrame) -> DataFrame:
+        written = write(name, df)
+        write_csv_extract(ordered_extract(written, name), f"{out_dir}/csv/{name}")
+        return written
+
+    totals = _run_all({
+        "_sales_totals": lambda: as_lines(write("_sales_totals", add_up(lines, SALES_KEYS)), SALES_KEYS),
+        "_customer_totals": lambda: as_lines(write("_customer_totals", add_up(lines, CUSTOMER_KEYS)), CUSTOMER_KEYS),
     }, parallelism)
-    monthly = built["extract_monthly"]
-    reports: dict[str, Callable[[], DataFrame]] = {
-        "monthly_scorecard": lambda: R.monthly_scorecard(monthly),
-        "monthly_revenue_margin": lambda: K.monthly_revenue_margin(monthly),
-        "period_growth": lambda: K.period_growth(monthly),
-        "ytd_revenue": lambda: K.ytd_revenue(monthly),
-        "rolling_average": lambda: K.rolling_average(monthly),
-        "region_yoy": lambda: K.region_yoy(real, star.region, base_year, year),
-        "top_customers": lambda: K.top_customers(lines, star.customer, star.region),
-        "category_mix": lambda: K.category_mix(lines, star.product),
-        "channel_mix": lambda: K.channel_mix(dated, star.channel),
-        "new_vs_repeat": lambda: K.new_vs_repeat(dated),
-        "growth_anomalies": lambda: K.growth_anomalies(monthly),
-        "regional_scorecard": lambda: R.regional_scorecard(built["extract_regional"], base_year, year),
-        "channel_scorecard": lambda: R.channel_scorecard(built["extract_channel"], base_year, year),
-        "category_scorecard": lambda: R.category_scorecard(built["extract_category"]),
-        "customer_scorecard": lambda: R.customer_scorecard(built["extract_customer"]),
-        "latest_period_cards": lambda: R.latest_period_cards(R.monthly_scorecard(monthly), as_of),
-        "fiscal_year_cards": lambda: R.fiscal_year_cards(dated, star.channel, year),
-        "growth_drivers": lambda: R.growth_drivers(dated, star.region, base_year, year),
-        "seasonality_index": lambda: R.seasonality_index(monthly),
-    }
-    built.update(_run_all({name: (lambda n=name, b=build: write(n, b()))
-                           for name, build in reports.items()}, parallelism))
-
-    counts = [spark.read.parquet(f"{out_dir}/{name}")
-              .agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("report"), "row_count")
-              for name in built]
-    manifest = counts[0]
-    for c in counts[1:]:
-        manifest = manifest.unionByName(c)
-    manifest.write.mode("overwrite").parquet(f"{out_dir}/_manifest")
-    return spark.read.schema(MANIFEST).parquet(f"{out_dir}/_manifest")
+    sales, customers = totals.values()
+    extracts = bounded_extracts(sales, star) | {"extract_customer": E.extract_customer(customers, star.customer, star.region)}
+    built = _run_all({name: partial(extract, name, df) for name, df in extracts.items()}, parallelism)
+    reports = pack_reports(sales, customers, built, star, base_year, year, as_of)
+    built |= _run_all({name: partial(write, name, df) for name, df in reports.items()}, parallelism)
+    return write_manifest(built, f"{out_dir}/_manifest")
 
 
 def read_extract_csv(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
