@@ -26,8 +26,8 @@ from ledgerlens.operators import extracts as E
 from ledgerlens.operators.lines import current_lines
 from ledgerlens.operators.totals import (CUSTOMER_KEYS, SALES_KEYS, add_up, as_lines, in_periods, signed_lines,
                                          totals_schema)
-from ledgerlens.plans.report_pack import (BOUNDED_EXTRACTS, EXTRACT_ORDER, _run_all, bounded_extracts, pack_reports,
-                                          write_manifest)
+from ledgerlens.plans.report_pack import (BOUNDED_EXTRACTS, EXTRACT_ORDER, Builder, _run_all, bounded_extracts,
+                                          pack_reports, write_manifest)
 from ledgerlens.session import materialize
 from ledgerlens.sources.star import Star, load_star
 from ledgerlens.sources.tables import SnapshotTable
@@ -100,20 +100,20 @@ def _apply(pack: StoredPack, star: Star, n: int, base_year: int, year: int, as_o
               for name in TOTALS}, parallelism)
     sales, customers = (as_lines(pack.totals(name), keys) for name, keys in TOTALS.items())
 
-    def write(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{pack.root}/pack/{name}")
+    def write(name: str, build: Builder) -> DataFrame:
+        build().write.mode("overwrite").parquet(f"{pack.root}/pack/{name}")
         return pack.read(name)
 
-    def rewrite_months(name: str, df: DataFrame) -> DataFrame:
+    def rewrite_months(name: str, build: Builder) -> DataFrame:
         months = [p for p in periods if f"{calendar.start:%Y-%m}" <= p <= f"{calendar.end:%Y-%m}"]
-        replace_partitions(df, f"{pack.root}/pack/{name}", "year_month", months, n == 0)
+        replace_partitions(build(), f"{pack.root}/pack/{name}", "year_month", months, n == 0)
         return pack.read(name)
 
     changed = bounded_extracts(in_periods(sales, periods), star)
-    built = _run_all({name: partial(rewrite_months, name, df) for name, df in changed.items()}
-                     | {"extract_customer": lambda: write("extract_customer", E.extract_customer(customers, star.customer, star.region))}, parallelism)
+    built = _run_all({name: partial(rewrite_months, name, build) for name, build in changed.items()}
+                     | {"extract_customer": lambda: write("extract_customer", lambda: E.extract_customer(customers, star.customer, star.region))}, parallelism)
     reports = pack_reports(sales, customers, built, star, base_year, year, as_of)
-    built |= _run_all({name: partial(write, name, df) for name, df in reports.items()}, parallelism)
+    built |= _run_all({name: partial(write, name, build) for name, build in reports.items()}, parallelism)
     write_manifest(built, f"{pack.root}/pack/_manifest")
     pack.done.write(pack.decided.read(n), n)
 

@@ -65,39 +65,43 @@ def _run_all(jobs: dict[str, Callable[[], DataFrame]], parallelism: int) -> dict
         return {name: f.result() for name, f in futures.items()}
 
 
-def bounded_extracts(sales: DataFrame, star: Star) -> dict[str, DataFrame]:
+#: Builds a table when it is called. Some reports run Spark work then, so they are built side by side too.
+Builder = Callable[[], DataFrame]
+
+
+def bounded_extracts(sales: DataFrame, star: Star) -> dict[str, Builder]:
     """The extracts by month, region, channel and category, from sales totals in the layout of lines."""
     dated = sales.where("in_calendar")
-    return {"extract_monthly": E.extract_monthly(dated),
-            "extract_regional": E.extract_regional(dated, star.region),
-            "extract_channel": E.extract_channel(dated, star.channel),
-            "extract_category": E.extract_category(dated, star.product)}
+    return {"extract_monthly": lambda: E.extract_monthly(dated),
+            "extract_regional": lambda: E.extract_regional(dated, star.region),
+            "extract_channel": lambda: E.extract_channel(dated, star.channel),
+            "extract_category": lambda: E.extract_category(dated, star.product)}
 
 
 def pack_reports(sales: DataFrame, customers: DataFrame, extracts: dict[str, DataFrame], star: Star,
-                 base_year: int, year: int, as_of: str | None) -> dict[str, DataFrame]:
+                 base_year: int, year: int, as_of: str | None) -> dict[str, Builder]:
     """The reports of the pack, from totals in the layout of lines and from the written extracts."""
     dated, monthly = sales.where("in_calendar"), extracts["extract_monthly"]
     return {
-        "monthly_scorecard": R.monthly_scorecard(monthly),
-        "monthly_revenue_margin": K.monthly_revenue_margin(monthly),
-        "period_growth": K.period_growth(monthly),
-        "ytd_revenue": K.ytd_revenue(monthly),
-        "rolling_average": K.rolling_average(monthly),
-        "region_yoy": K.region_yoy(sales, star.region, base_year, year),
-        "top_customers": K.top_customers(customers, star.customer, star.region),
-        "category_mix": K.category_mix(sales, star.product),
-        "channel_mix": K.channel_mix(dated, star.channel),
-        "new_vs_repeat": K.new_vs_repeat(customers.where("in_calendar")),
-        "growth_anomalies": K.growth_anomalies(monthly),
-        "regional_scorecard": R.regional_scorecard(extracts["extract_regional"], base_year, year),
-        "channel_scorecard": R.channel_scorecard(extracts["extract_channel"], base_year, year),
-        "category_scorecard": R.category_scorecard(extracts["extract_category"]),
-        "customer_scorecard": R.customer_scorecard(extracts["extract_customer"]),
-        "latest_period_cards": R.latest_period_cards(R.monthly_scorecard(monthly), as_of),
-        "fiscal_year_cards": R.fiscal_year_cards(dated, star.channel, year),
-        "growth_drivers": R.growth_drivers(dated, star.region, base_year, year),
-        "seasonality_index": R.seasonality_index(monthly),
+        "monthly_scorecard": lambda: R.monthly_scorecard(monthly),
+        "monthly_revenue_margin": lambda: K.monthly_revenue_margin(monthly),
+        "period_growth": lambda: K.period_growth(monthly),
+        "ytd_revenue": lambda: K.ytd_revenue(monthly),
+        "rolling_average": lambda: K.rolling_average(monthly),
+        "region_yoy": lambda: K.region_yoy(sales, star.region, base_year, year),
+        "top_customers": lambda: K.top_customers(customers, star.customer, star.region),
+        "category_mix": lambda: K.category_mix(sales, star.product),
+        "channel_mix": lambda: K.channel_mix(dated, star.channel),
+        "new_vs_repeat": lambda: K.new_vs_repeat(customers.where("in_calendar")),
+        "growth_anomalies": lambda: K.growth_anomalies(monthly),
+        "regional_scorecard": lambda: R.regional_scorecard(extracts["extract_regional"], base_year, year),
+        "channel_scorecard": lambda: R.channel_scorecard(extracts["extract_channel"], base_year, year),
+        "category_scorecard": lambda: R.category_scorecard(extracts["extract_category"]),
+        "customer_scorecard": lambda: R.customer_scorecard(extracts["extract_customer"]),
+        "latest_period_cards": lambda: R.latest_period_cards(R.monthly_scorecard(monthly), as_of),
+        "fiscal_year_cards": lambda: R.fiscal_year_cards(dated, star.channel, year),
+        "growth_drivers": lambda: R.growth_drivers(dated, star.region, base_year, year),
+        "seasonality_index": lambda: R.seasonality_index(monthly),
     }
 
 
@@ -126,24 +130,24 @@ def refresh_report_pack(spark: SparkSession, star_dir: str, out_dir: str,
     spark.createDataFrame([], MANIFEST).write.mode("overwrite").parquet(f"{out_dir}/_manifest")
     lines = materialize(signed_lines(current_lines(star.fact), calendar=calendar))
 
-    def write(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    def write(name: str, build: Builder) -> DataFrame:
+        build().write.mode("overwrite").parquet(f"{out_dir}/{name}")
         return spark.read.parquet(f"{out_dir}/{name}")
 
-    def extract(name: str, df: DataFrame) -> DataFrame:
-        written = write(name, df)
+    def extract(name: str, build: Builder) -> DataFrame:
+        written = write(name, build)
         write_csv_extract(ordered_extract(written, name), f"{out_dir}/csv/{name}")
         return written
 
     totals = _run_all({
-        "_sales_totals": lambda: as_lines(write("_sales_totals", add_up(lines, SALES_KEYS)), SALES_KEYS),
-        "_customer_totals": lambda: as_lines(write("_customer_totals", add_up(lines, CUSTOMER_KEYS)), CUSTOMER_KEYS),
+        "_sales_totals": lambda: as_lines(write("_sales_totals", lambda: add_up(lines, SALES_KEYS)), SALES_KEYS),
+        "_customer_totals": lambda: as_lines(write("_customer_totals", lambda: add_up(lines, CUSTOMER_KEYS)), CUSTOMER_KEYS),
     }, parallelism)
     sales, customers = totals.values()
-    extracts = bounded_extracts(sales, star) | {"extract_customer": E.extract_customer(customers, star.customer, star.region)}
-    built = _run_all({name: partial(extract, name, df) for name, df in extracts.items()}, parallelism)
+    extracts = bounded_extracts(sales, star) | {"extract_customer": lambda: E.extract_customer(customers, star.customer, star.region)}
+    built = _run_all({name: partial(extract, name, build) for name, build in extracts.items()}, parallelism)
     reports = pack_reports(sales, customers, built, star, base_year, year, as_of)
-    built |= _run_all({name: partial(write, name, df) for name, df in reports.items()}, parallelism)
+    built |= _run_all({name: partial(write, name, build) for name, build in reports.items()}, parallelism)
     return write_manifest(built, f"{out_dir}/_manifest")
 
 
