@@ -95,28 +95,30 @@ def rolling_average(lines: DataFrame, periods: int = 3) -> DataFrame:
             .transform(lambda d: sort_bounded(d, "year_month")))
 
 
-def region_yoy(lines: DataFrame, region: DataFrame, base_year: int = 2024,
-               year: int = 2025) -> DataFrame:
-    """Two years of revenue per booked region side by side, worst growth first.
+def region_yoy(lines: DataFrame, members: DataFrame, base_year: int = 2024, year: int = 2025,
+               by: str = "region_name", key: str = "region_id") -> DataFrame:
+    """Two years of revenue per member side by side, worst growth first.
 
-    ``lines`` are current lines with a real sale date. A region with no revenue
+    ``lines`` are current lines with a real sale date. ``members`` is the dimension
+    that names the members: booked regions by default, or e.g. the product table
+    with ``key="product_id", by="category"``. A member with no revenue
     in a year shows null for it, never zero.
     """
     base_col, cur_col = f"fy{base_year}_revenue", f"fy{year}_revenue"
-    by_region = (lines.where(F.col("year").isin(base_year, year))
-                 .groupBy("region_id")
-                 .agg(F.sum(F.when(F.col("year") == base_year, F.col("net_revenue"))).alias("_base"),
-                      F.sum(F.when(F.col("year") == year, F.col("net_revenue"))).alias("_cur")))
-    named = (by_region.join(region.select("region_id", "region_name"), "region_id")
-             .groupBy("region_name")
+    by_key = (lines.where(F.col("year").isin(base_year, year))
+              .groupBy(key)
+              .agg(F.sum(F.when(F.col("year") == base_year, F.col("net_revenue"))).alias("_base"),
+                   F.sum(F.when(F.col("year") == year, F.col("net_revenue"))).alias("_cur")))
+    named = (by_key.join(members.select(key, by), key)
+             .groupBy(by)
              .agg(F.sum("_base").alias("_base"), F.sum("_cur").alias("_cur")))
     growth = growth_pct_rounded("_cur", "_base")
-    return (named.select("region_name",
+    return (named.select(by,
                          round_units("_base").alias(base_col),
                          round_units("_cur").alias(cur_col),
                          F.when(F.col("_base").isNotNull() & F.col("_cur").isNotNull(), growth)
                          .alias("yoy_growth_pct"))
-            .transform(lambda d: sort_bounded(d, F.col("yoy_growth_pct").asc_nulls_first(), "region_name")))
+            .transform(lambda d: sort_bounded(d, F.col("yoy_growth_pct").asc_nulls_first(), by)))
 
 
 def customer_totals(lines: DataFrame, customer: DataFrame) -> DataFrame:

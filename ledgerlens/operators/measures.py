@@ -135,26 +135,29 @@ def measure_ytd(lines: DataFrame, region: DataFrame, channel: DataFrame,
             .transform(lambda d: sort_bounded(d, *by, "year_month")))
 
 
-def measure_rolling_daily_avg(lines: DataFrame, months: int = 3) -> DataFrame:
-    """Per month: mean daily revenue over the days with sales in the trailing calendar months.
+def measure_rolling_daily_avg(lines: DataFrame, region: DataFrame | None = None, channel: DataFrame | None = None,
+                              slicers: Slicers = NO_SLICERS, by: Sequence[str] = (), months: int = 3) -> DataFrame:
+    """Per ``by`` (none by default) and month: mean daily revenue over the days with sales in the trailing calendar months.
 
+    ``region`` and ``channel`` are needed where they are sliced or named in ``by``.
     Days never span two months, so the distinct days of a window are the sum
     of each month's distinct days; the window runs over one row per month.
     """
-    daily = (lines.groupBy("sale_date", "year", "month", "year_month")
-             .agg(F.sum("net_revenue").alias("_rev")))
-    monthly = (daily.groupBy("year", "month", "year_month")
+    calendar = ["year", "month", "year_month"]
+    daily = (_sliced_grain(lines, region, channel, slicers, [*by, "sale_date", *calendar])
+             .groupBy(*by, "sale_date", *calendar).agg(F.sum("net_revenue").alias("_rev")))
+    monthly = (daily.groupBy(*by, *calendar)
                .agg(F.sum("_rev").alias("_rev"), F.count(F.lit(1)).alias("_days"))
                .withColumn("_m", month_index()))
-    # One row per calendar month, so the whole series fits one partition.
-    w = Window.orderBy("_m").rangeBetween(-(months - 1), Window.currentRow)
+    # One row per month and member, so each series fits one partition.
+    w = Window.partitionBy(*by).orderBy("_m").rangeBetween(-(months - 1), Window.currentRow)
     out = monthly.select(
-        "year_month",
+        *by, "year", "year_month",
         F.sum("_rev").over(w).cast("decimal(28,2)").alias("window_revenue"),
         F.sum("_days").over(w).cast("bigint").alias("active_days"))
-    return (out.withColumn("rolling_daily_avg",
+    return (_after_year_slicer(out, slicers).drop("year").withColumn("rolling_daily_avg",
                            F.col("window_revenue").cast("double") / F.col("active_days"))
-            .transform(lambda d: sort_bounded(d, "year_month")))
+            .transform(lambda d: sort_bounded(d, *by, "year_month")))
 
 
 def measure_customer_rank(lines: DataFrame, customer: DataFrame, region: DataFrame,

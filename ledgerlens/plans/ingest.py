@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,7 @@ from pyspark.sql import types as T
 from ledgerlens import schema as S
 from ledgerlens.functions.dates import (DEFAULT_CALENDAR, ReportingCalendar, in_calendar,
                                         sale_date)
+from ledgerlens.operators.differences import changed_rows
 from ledgerlens.operators.lines import current_lines
 from ledgerlens.session import materialize
 from ledgerlens.sources.star import Star, check_columns, load_star, write_star
@@ -101,9 +104,11 @@ def validate_current(star: Star, calendar: ReportingCalendar = DEFAULT_CALENDAR)
 
 
 def star_ingest(spark: SparkSession, star_dir: str, out_dir: str,
-                calendar: ReportingCalendar = DEFAULT_CALENDAR) -> DataFrame:
+                calendar: ReportingCalendar = DEFAULT_CALENDAR, loaded_before: str | None = None) -> DataFrame:
     """Load the raw star, keep current versions, quarantine bad lines, write a clean star.
 
+    With ``loaded_before`` the star is the one that stood at that time: rows loaded later are left out.
+
     Writes ``dim_*`` tables, ``fact_sales`` partitioned by ``year_month`` and a
     ``quarantine`` table of rejected transactions with their reasons, all under
     ``out_dir``, replacing any earlier output. Returns the accepted fact as
@@ -111,6 +116,8 @@ def star_ingest(spark: SparkSession, star_dir: str, out_dir: str,
     """
     check_columns(spark, star_dir)
     star = load_star(spark, star_dir)
+    if loaded_before is not None:
+        star = replace(star, fact=star.fact.where(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz")))
     checked = validate_current(star, calendar)
     # Cut the lineage: both outputs read the validated lines from the shared folder.
     staged = f"{out_dir}/_validated"
@@ -128,6 +135,12 @@ def star_ingest(spark: SparkSession, star_dir: str, out_dir: str,
     return spark.read.schema(ACCEPTED_FACT).parquet(f"{out_dir}/fact_sales")
 
 
+def star_diff(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
+    """Transactions that differ between two clean stars written by :func:`star_ingest`, with the columns that changed."""
+    old, new = (spark.read.schema(ACCEPTED_FACT).parquet(f"{path}/fact_sales").select(*ACCEPTED_FACT.fieldNames()) for path in (old_dir, new_dir))
+    return changed_rows(old, new, "transaction_id", ignore=("loaded_at",), show=("net_revenue",))
+
+
 # DuckDB statements stating what the loading jobs return over the raw tables.
 
 _FACT_COLUMNS = ", ".join(S.FACT_SALES.fieldNames())
@@ -155,3 +168,18 @@ WHERE date_key BETWEEN 20240101 AND 20251231
   AND channel_id IN (SELECT channel_id FROM dim_channel)
   AND net_revenue IS NOT NULL AND gross_profit IS NOT NULL
 """
+
+_COMPARED = [c for c in ACCEPTED_FACT.fieldNames() if c != "loaded_at"]
+_EARLIER = "(SELECT * FROM fact_sales WHERE loaded_at < TIMESTAMP '2026-01-06 00:00:00')"
+
+STAR_DIFF_SQL = f"""
+WITH o AS ({STAR_INGEST_SQL.replace("FROM fact_sales", f"FROM {_EARLIER}")}),
+n AS ({STAR_INGEST_SQL}),
+d AS (SELECT COALESCE(o.transaction_id, n.transaction_id) AS transaction_id,
+             CASE WHEN o.transaction_id IS NULL THEN 'added' WHEN n.transaction_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+             [x FOR x IN [{", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED)}] IF x IS NOT NULL] AS columns,
+             o.net_revenue AS old_net_revenue, n.net_revenue AS new_net_revenue
+      FROM o FULL JOIN n ON o.transaction_id = n.transaction_id)
+SELECT transaction_id, change, CASE WHEN change = 'changed' THEN columns ELSE [] END AS changed_columns, old_net_revenue, new_net_revenue
+FROM d WHERE change <> 'changed' OR len(columns) > 0
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.operators import approx as A
-from ledgerlens.operators import bridges
+from ledgerlens.operators import audit, bridges, exceptions
 from ledgerlens.operators import builders as B
 from ledgerlens.operators import extracts as E
 from ledgerlens.operators import kpi
@@ -245,7 +245,7 @@ def measure_ytd(spark: SparkSession, star_dir: str) -> DataFrame:
 def measure_rolling_daily_avg(spark: SparkSession, star_dir: str) -> DataFrame:
     """Per month, mean daily revenue over the trailing three calendar months."""
     star = load_star(spark, star_dir)
-    return M.measure_rolling_daily_avg(dated_lines(star.fact))
+    return M.measure_rolling_daily_avg(dated_lines(star.fact), star.region, star.channel)
 
 
 def measure_customer_rank(spark: SparkSession, star_dir: str) -> DataFrame:
@@ -360,6 +360,34 @@ def approx_line_value_quantiles(spark: SparkSession, star_dir: str) -> DataFrame
     return A.approx_line_value_quantiles(current_lines(star.fact), star.product)
 
 
+def active_customers(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Estimated customers per month and trailing year under every slicer setting; the sketches behind them are written."""
+    star = load_star(spark, star_dir)
+    path = f"{run_dir(spark, 'active_customers')}/customer_sketches"
+    A.customer_sketches(dated_lines(star.fact), star.region, star.channel).write.parquet(path)
+    return A.active_customers(spark.read.parquet(path))
+
+
+# Exceptions and samples.
+
+def hidden_declines(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The broadest groups of region, channel, category and segment whose revenue fell sharply from 2024 to 2025."""
+    star = load_star(spark, star_dir)
+    return exceptions.hidden_declines(exceptions.attributed_revenue(
+        dated_lines(star.fact), star.customer, star.product, star.region, star.channel))
+
+
+def regional_anomalies(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Weeks in which a region's revenue departed from its recent level by far more than the season explains."""
+    star = load_star(spark, star_dir)
+    return exceptions.regional_anomalies(dated_lines(star.fact), star.region)
+
+
+def audit_sample(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Sixty lines per month, drawn by revenue without replacement."""
+    return audit.audit_sample(dated_lines(load_star(spark, star_dir).fact))
+
+
 # Table builders over the star's own keys and weights.
 
 def _current_ids(fact: DataFrame) -> DataFrame:
@@ -469,6 +497,14 @@ def star_ingest(spark: SparkSession, star_dir: str, out_dir: str | None = None)
     return I.star_ingest(spark, star_dir, out_dir or run_dir(spark, "star_ingest"))
 
 
+def star_diff(spark: SparkSession, star_dir: str, out_dir: str | None = None, as_of: str = "2026-01-06 00:00:00") -> DataFrame:
+    """Transactions of the clean star that changed since ``as_of``; both states are written."""
+    out_dir = out_dir or run_dir(spark, "star_diff")
+    I.star_ingest(spark, star_dir, f"{out_dir}/old", loaded_before=as_of)
+    I.star_ingest(spark, star_dir, f"{out_dir}/new")
+    return I.star_diff(spark, f"{out_dir}/old", f"{out_dir}/new")
+
+
 def report_pack_refresh(spark: SparkSession, star_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole monthly reporting pack, written; returns the manifest."""
     return refresh_report_pack(spark, star_dir, out_dir or run_dir(spark, "report_pack"))

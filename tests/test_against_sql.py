@@ -11,13 +11,13 @@ import os
 
 import pytest
 
-from ledgerlens.operators import bridges, builders, extracts, kpi, measures, quality, reports
+from ledgerlens.operators import audit, bridges, builders, exceptions, extracts, kpi, measures, quality, reports
 from ledgerlens.plans import exports, ingest, jobs, pack_updates
 from ledgerlens.streaming import feed
 
 from helpers import duckdb_rows, rows_of, same_rows
 
-MODULES = (bridges, kpi, extracts, reports, measures, quality, builders, ingest, exports, pack_updates, feed)
+MODULES = (audit, bridges, exceptions, kpi, extracts, reports, measures, quality, builders, ingest, exports, pack_updates, feed)
 
 
 def _statements() -> dict[str, str]:

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerlens.plans import jobs
 
-WRITING = {"incremental_pack_refresh", "extract_monthly", "extract_regional", "extract_channel", "extract_category",
+WRITING = {"star_diff", "incremental_pack_refresh", "extract_monthly", "extract_regional", "extract_channel", "extract_category",
            "extract_customer", "fact_restatement_merge", "star_ingest", "report_pack_refresh",
            "dimension_csv_dump", "csv_extract_roundtrip", "stream_monthly_kpis",
            "stream_growth_alerts", "stream_feed_dedup"}
