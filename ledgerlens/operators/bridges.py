@@ -1,4 +1,4 @@
-"""Bridges between two states of revenue: one year and the next, or a closed month and today."""
+"""Bridges between two states of revenue: one year or quarter and the next, or a closed month and today."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import (DEFAULT_CALENDAR, ReportingCalendar, in_calendar, sql_in_calendar,
                                         sql_sale_date, with_sale_calendar)
-from ledgerlens.functions.money import money_sum
-from ledgerlens.functions.ordering import with_totals
+from ledgerlens.functions.money import fraction, money_sum
+from ledgerlens.functions.ordering import sort_bounded, with_totals
 from ledgerlens.operators.lines import sql_dated_lines
 from ledgerlens.session import materialize
 
@@ -81,6 +81,42 @@ def month_close_bridge(versions: DataFrame) -> DataFrame:
                        change.cast("decimal(28,2)").alias("restatement_change"), "current_revenue")
 
 
+def customer_revenue_movement(lines: DataFrame, customer: DataFrame, calendar: ReportingCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Per quarter and customer segment, why revenue changed from the quarter before.
+
+    Each customer's change goes to one column: ``new_revenue`` of customers who
+    never bought before, ``returned_revenue`` of those who skipped the quarter before,
+    ``expansion`` and ``contraction`` of those who bought in both, and ``lost_revenue`` of
+    those who did not buy. Opening revenue and the five add up to closing revenue.
+    ``net_retention`` is what the opening customers still bring, as a share of what they brought.
+
+    Lines are summed to customer and quarter first. Each such row then counts in
+    its own quarter and as the earlier one in the next, so the quarters are compared without a join.
+    """
+    last = calendar.end.year * 4 + (calendar.end.month - 1) // 3
+    quarter = F.col("year") * 4 + F.floor((F.col("month") - 1) / 3).cast("int")
+    zero = F.lit(0).cast("decimal(28,2)")
+    bought = lines.groupBy("customer_id", quarter.alias("_q")).agg(F.coalesce(money_sum("net_revenue"), zero).alias("_r"))
+    bought = bought.withColumn("_first", F.min("_q").over(Window.partitionBy("customer_id")))
+    seen = bought.withColumn("_later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("_q", F.col("_q") + F.col("_later")).where(F.col("_q") <= last)
+    now, before = F.col("_later") == 0, F.col("_later") == 1
+    moves = seen.groupBy("customer_id", "_q", "_first").agg(
+        F.max(now).alias("_now"), F.max(before).alias("_before"), F.coalesce(money_sum(F.when(now, F.col("_r"))), zero).alias("_r"),
+        F.coalesce(money_sum(F.when(before, F.col("_r"))), zero).alias("_p"))
+    change = F.col("_r") - F.col("_p")
+    kind = (F.when(~F.col("_now"), "lost_revenue").when(F.col("_first") == F.col("_q"), "new_revenue").when(~F.col("_before"), "returned_revenue")
+            .when(change > 0, "expansion").otherwise("contraction"))
+    named = moves.withColumn("_kind", kind).join(customer.select("customer_id", "segment"), "customer_id", "left")
+    columns = ("new_revenue", "returned_revenue", "expansion", "contraction", "lost_revenue")
+    sums = named.groupBy("_q", "segment").agg(
+        money_sum("_p").alias("opening_revenue"), *(F.coalesce(money_sum(F.when(F.col("_kind") == c, change)), zero).alias(c) for c in columns),
+        money_sum("_r").alias("closing_revenue"))
+    kept = F.col("opening_revenue") + F.col("expansion") + F.col("contraction") + F.col("lost_revenue")
+    name = F.concat(F.floor(F.col("_q") / 4).cast("string"), F.lit("-Q"), (F.col("_q") % 4 + 1).cast("string"))
+    return sort_bounded(sums.select(name.alias("quarter"), "segment", "opening_revenue", *columns, "closing_revenue",
+                                    fraction(kept, "opening_revenue").alias("net_retention")), "quarter", "segment")
+
+
 REVENUE_BRIDGE_SQL = f"""
 WITH l AS ({sql_dated_lines()}),
 p AS (SELECT d.category, d.product_id,
@@ -121,3 +157,21 @@ SELECT strftime(COALESCE(c.month, n.month), '%Y-%m') AS year_month, CAST(COALESC
        CAST(COALESCE(n.v, 0) AS DECIMAL(28,2)) AS current_revenue
 FROM closed c FULL JOIN now n ON c.month = n.month
 """
+
+CUSTOMER_REVENUE_MOVEMENT_SQL = f"""
+WITH c AS (SELECT customer_id, year * 4 + (month - 1) // 3 AS q, COALESCE(SUM(net_revenue), 0) AS r FROM ({sql_dated_lines()}) GROUP BY ALL),
+f AS (SELECT customer_id, MIN(q) AS first FROM c GROUP BY customer_id),
+g AS (SELECT f.customer_id, f.first, x.range AS q, n.r AS r, p.r AS p
+      FROM f CROSS JOIN range({2024 * 4}, {2026 * 4}) x LEFT JOIN c n ON n.customer_id = f.customer_id AND n.q = x.range
+      LEFT JOIN c p ON p.customer_id = f.customer_id AND p.q = x.range - 1 WHERE n.r IS NOT NULL OR p.r IS NOT NULL),
+k AS (SELECT d.segment, g.q, COALESCE(r, 0) AS r, COALESCE(p, 0) AS p, COALESCE(r, 0) - COALESCE(p, 0) AS change,
+             CASE WHEN r IS NULL THEN 'lost' WHEN first = q THEN 'new' WHEN p IS NULL THEN 'returned' WHEN r > p THEN 'up' ELSE 'down' END AS kind
+      FROM g LEFT JOIN dim_customer d ON d.customer_id = g.customer_id),
+s AS (SELECT q, segment, CAST(SUM(p) AS DECIMAL(28,2)) AS opening_revenue,
+             {", ".join(f"CAST(COALESCE(SUM(change) FILTER (kind = '{k}'), 0) AS DECIMAL(28,2)) AS {c}" for k, c in
+                        (("new", "new_revenue"), ("returned", "returned_revenue"), ("up", "expansion"), ("down", "contraction"), ("lost", "lost_revenue")))},
+             CAST(SUM(r) AS DECIMAL(28,2)) AS closing_revenue FROM k GROUP BY q, segment)
+SELECT (q // 4) || '-Q' || (q % 4 + 1) AS quarter, * EXCLUDE (q),
+       CASE WHEN opening_revenue <> 0 THEN CAST(opening_revenue + expansion + contraction + lost_revenue AS DOUBLE) / CAST(opening_revenue AS DOUBLE) END AS net_retention
+FROM s
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.operators import approx as A
-from ledgerlens.operators import audit, bridges, exceptions
+from ledgerlens.operators import audit, bridges, exceptions, forecast
 from ledgerlens.operators import builders as B
 from ledgerlens.operators import extracts as E
 from ledgerlens.operators import kpi
@@ -297,6 +297,18 @@ def month_close_bridge(spark: SparkSession, star_dir: str) -> DataFrame:
     return bridges.month_close_bridge(versions)
 
 
+def customer_revenue_movement(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Each quarter's revenue change by new, returned, growing, shrinking and lost customers, per segment."""
+    star = load_star(spark, star_dir)
+    return bridges.customer_revenue_movement(dated_lines(star.fact), star.customer)
+
+
+def revenue_forecast(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The next three months' revenue per region and channel, tested on the last three."""
+    star = load_star(spark, star_dir)
+    return forecast.revenue_forecast(dated_lines(star.fact), star.region, star.channel)
+
+
 # Audits.
 
 def channel_rule_coverage(spark: SparkSession, star_dir: str) -> DataFrame:
