@@ -12,7 +12,7 @@ from ledgerlens import schema as S
 from ledgerlens.functions.dates import (DEFAULT_CALENDAR, ReportingCalendar, in_calendar,
                                         sale_date)
 from ledgerlens.operators.differences import changed_rows
-from ledgerlens.operators.lines import current_lines
+from ledgerlens.operators.lines import current_lines, with_calendar
 from ledgerlens.session import materialize
 from ledgerlens.sources.star import Star, check_columns, load_star, write_star
 from ledgerlens.sources.tables import SnapshotTable, conform_table
@@ -135,6 +135,23 @@ def star_ingest(spark: SparkSession, star_dir: str, out_dir: str,
     return spark.read.schema(ACCEPTED_FACT).parquet(f"{out_dir}/fact_sales")
 
 
+def clean_lines(spark: SparkSession, clean_dir: str, first_month: str, last_month: str) -> DataFrame:
+    """Lines of some months (``YYYY-MM``, both included) of a clean star, ready for every report.
+
+    A clean star holds current lines by sale month, so only those months' folders are
+    read and no restatement is merged again. Calendar columns are added as reports expect them.
+    """
+    fact = spark.read.schema(ACCEPTED_FACT).parquet(f"{clean_dir}/fact_sales")
+    return with_calendar(fact.where(F.col("year_month").between(first_month, last_month)).drop("year_month"))
+
+
+def load_clean_star(spark: SparkSession, clean_dir: str, first_month: str, last_month: str) -> Star:
+    """A clean star whose fact is :func:`clean_lines`; the dimensions are read whole."""
+    dims = {name.removeprefix("dim_"): spark.read.schema(schema).parquet(f"{clean_dir}/{name}")
+            for name, schema in S.STAR_TABLES.items() if name != "fact_sales"}
+    return Star(fact=clean_lines(spark, clean_dir, first_month, last_month), **dims)
+
+
 def star_diff(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
     """Transactions that differ between two clean stars written by :func:`star_ingest`, with the columns that changed."""
     old, new = (spark.read.schema(ACCEPTED_FACT).parquet(f"{path}/fact_sales").select(*ACCEPTED_FACT.fieldNames()) for path in (old_dir, new_dir))
@@ -183,3 +200,12 @@ d AS (SELECT COALESCE(o.transaction_id, n.transaction_id) AS transaction_id,
 SELECT transaction_id, change, CASE WHEN change = 'changed' THEN columns ELSE [] END AS changed_columns, old_net_revenue, new_net_revenue
 FROM d WHERE change <> 'changed' OR len(columns) > 0
 """
+
+CLEAN_YEAR_REPORT_SQL = f"""
+WITH c AS ({STAR_INGEST_SQL})
+SELECT c.year_month, g.region_name, h.channel_name, p.category, CAST(COUNT(*) AS BIGINT) AS transactions, CAST(SUM(c.quantity) AS BIGINT) AS total_units,
+       CAST(SUM(c.net_revenue) AS DECIMAL(28,2)) AS total_revenue, CAST(SUM(c.gross_profit) AS DECIMAL(28,2)) AS total_gross_profit,
+       CASE WHEN SUM(c.net_revenue) = 0 THEN 0.0 ELSE CAST(SUM(c.gross_profit) AS DOUBLE) / CAST(SUM(c.net_revenue) AS DOUBLE) END AS gross_margin
+FROM c JOIN dim_region g USING (region_id) JOIN dim_channel h USING (channel_id) JOIN dim_product p USING (product_id)
+WHERE c.year_month BETWEEN '2025-01' AND '2025-12' GROUP BY ALL
+"""

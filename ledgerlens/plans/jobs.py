@@ -509,6 +509,16 @@ def star_ingest(spark: SparkSession, star_dir: str, out_dir: str | None = None)
     return I.star_ingest(spark, star_dir, out_dir or run_dir(spark, "star_ingest"))
 
 
+def clean_year_report(spark: SparkSession, star_dir: str, out_dir: str | None = None, year: int = 2025) -> DataFrame:
+    """One year's sales by month, region, channel and category, read from that year's months of the clean star."""
+    out_dir = out_dir or run_dir(spark, "clean_year_report")
+    I.star_ingest(spark, star_dir, out_dir)
+    star = I.load_clean_star(spark, out_dir, f"{year}-01", f"{year}-12")
+    dims = {"region": star.region, "channel": star.channel, "product": star.product}
+    return M.sliced_report(star.fact, dims, by=["year_month", "region_name", "channel_name", "category"],
+                           measures=["transactions", "total_units", "total_revenue", "total_gross_profit", "gross_margin"])
+
+
 def star_diff(spark: SparkSession, star_dir: str, out_dir: str | None = None, as_of: str = "2026-01-06 00:00:00") -> DataFrame:
     """Transactions of the clean star that changed since ``as_of``; both states are written."""
     out_dir = out_dir or run_dir(spark, "star_diff")

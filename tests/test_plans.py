@@ -8,7 +8,7 @@ import pytest
 
 from ledgerlens.plans import jobs
 
-WRITING = {"star_diff", "incremental_pack_refresh", "extract_monthly", "extract_regional", "extract_channel", "extract_category",
+WRITING = {"clean_year_report", "star_diff", "incremental_pack_refresh", "extract_monthly", "extract_regional", "extract_channel", "extract_category",
            "extract_customer", "fact_restatement_merge", "star_ingest", "report_pack_refresh",
            "dimension_csv_dump", "csv_extract_roundtrip", "stream_monthly_kpis",
            "stream_growth_alerts", "stream_feed_dedup"}
@@ -46,3 +46,12 @@ def test_feed_is_shuffled_once(spark, data_dir, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("Exchange hashpartitioning(transaction_id") <= 1, name
+
+
+def test_clean_star_reads_only_the_months_asked_for(spark, data_dir, tmp_path):
+    star_dir = os.path.join(data_dir, "sf0.001")
+    report = jobs.clean_year_report(spark, star_dir, str(tmp_path))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "year_month#" in plan.split("PartitionFilters: [")[1].split("]")[0], plan
+    assert "Exchange hashpartitioning(transaction_id" not in plan
+    assert {r.year_month[:4] for r in report.collect()} == {"2025"}
