@@ -4,7 +4,8 @@ A text is halved until its parts are short, the parts are encoded on their own,
 joined. A cut before white space that follows another character is free: no token reaches over it.
 Inside unbroken text the ids next to the cut may differ from those of the whole, so a window around
 the join is encoded again and grows until its first and last tokens equal those already there. That
-is exact, since a sequence is the encoding of its text if each neighbouring pair of tokens is.
+is exact, since a sequence is the encoding of its text if each neighbouring pair of tokens is. How white
+space and apostrophes are split depends on what follows or precedes them, so no window ends at one.
 
 Long documents are cut before they are dealt out, so that their parts are encoded by many tasks.
 """
@@ -34,6 +35,11 @@ LONG = 1 << 16
 REACH = 1 << 10
 
 
+def is_space(character: str) -> bool:
+    """Whether the pattern takes a character for white space; it does not take the four separators that Python does."""
+    return character.isspace() and not "\x1c" <= character <= "\x1f"
+
+
 class ByteBPE:
     """Encoder and decoder for the text of a tokenizer file in JSON with a byte-level vocabulary."""
 
@@ -54,7 +60,7 @@ class ByteBPE:
         """A place near the middle, and whether no token can reach over it."""
         middle = len(text) // 2
         for at in range(middle, min(middle + REACH, len(text) - 1)):
-            if text[at].isspace() and not text[at - 1].isspace():
+            if is_space(text[at]) and not is_space(text[at - 1]):
                 return at, True
         for special in self.special:
             at = text.find(special, max(0, middle - len(special) + 1), middle + len(special) - 1)
@@ -73,14 +79,21 @@ class ByteBPE:
                 at, clean = self.cut(text)
                 stack += [(text[at:], clean), (text[:at], free)]
 
+    def _may_end(self, before: np.ndarray, after: np.ndarray) -> bool:
+        """Whether a window may end between two tokens: at a character's edge, and where both sides are split alike without the other."""
+        if self._inside_character(after[0]):
+            return False
+        one, other = (self.bpe.decode_bytes(x.tolist()).decode("utf-8", "ignore") for x in (before[-4:], after[:4]))
+        return bool(one and other) and not is_space(one[-1]) and "'" not in (one[-1], other[0])
+
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The encoding of two texts in a row from theirs."""
         reach = 8
         while len(left) and len(right):
             i, j = max(0, len(left) - reach), min(len(right), reach)
-            while i and self._inside_character(left[i]):
+            while i and not self._may_end(left[:i], left[i:]):
                 i -= 1
-            while j < len(right) and self._inside_character(right[j]):
+            while j < len(right) and not self._may_end(right[:j], right[j:]):
                 j += 1
             again = self._whole(self.decode(np.concatenate([left[i:], right[:j]])))
             if len(again) > 1 and (i == 0 or again[0] == left[i]) and (j == len(right) or again[-1] == right[j - 1]) or i == 0 and j == len(right):

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import group_starts
+from ledgerlens.llm.batches import NO_ID, group_starts
 from ledgerlens.llm.sequences import ALPHANUMERIC, FOLDED_KEYS, chunks, text_block, word_hashes
 
 WINDOW = 13
@@ -232,12 +232,12 @@ def benchmark_spans(text: Column, benchmark: DataFrame, window: int = WINDOW) ->
     blocks, found = int(size) // BLOCK + 1, []
     for k in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()  # about BLOCK characters
-        phrases = Phrases(pa.array([-1 if r.item_id is None else r.item_id for r in rows], pa.int64()), pa.array([r.text for r in rows], pa.string()), window)
+        phrases = Phrases(pa.array([NO_ID if r.item_id is None else r.item_id for r in rows], pa.int64()), pa.array([r.text for r in rows], pa.string()), window)
         found.append(F.arrow_udf(_scanner(phrases), "n_words long, spans array<struct<start:bigint,end:bigint>>, items array<bigint>")(text.cast("string")))
     spans, ids = found[0]["spans"], found[0]["items"]
     if blocks > 1:
         spans, ids = _merged(F.array_sort(F.concat(*(x["spans"] for x in found)))), F.concat(*(x["items"] for x in found))
-    return F.struct(found[0]["n_words"].alias("n_words"), spans.alias("spans"), F.array_sort(F.array_distinct(F.filter(ids, lambda x: x >= 0))).alias("items"))
+    return F.struct(found[0]["n_words"].alias("n_words"), spans.alias("spans"), F.array_sort(F.array_distinct(F.filter(ids, lambda x: x != NO_ID))).alias("items"))
 
 
 def hit_words(found: Column) -> Column:

@@ -5,7 +5,6 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
-import os
 import random
 import re
 import textwrap
@@ -154,11 +153,6 @@ def test_rows_without_an_id_are_kept_alone(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True), (4, 4, True), (4, 4, True), (9, 4, False)]
 
 
-@pytest.fixture(scope="module")
-def tokenizer_file():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def test_tree_concatenation_equals_whole_encoding(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as f:
         codec = bpe.ByteBPE(f.read(), leaf=48)
@@ -170,6 +164,18 @@ def test_tree_concatenation_equals_whole_encoding(tokenizer_file):
         assert codec.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_joins_inside_white_space_of_every_kind_are_exact(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = f.read()
+    whole, draw = Tokenizer.from_file(tokenizer_file), random.Random(8)
+    spaces = [" ", "\u2003", "\u0085", "\xa0", "\n", "\x1c", "\u2003\u2003  "]
+    texts = ["".join(draw.choices(draw.sample([*spaces, "a", "'s", "!", "\u0301"], 5), k=draw.randint(20, 90))) for _ in range(1500)]
+    small, usual = bpe.ByteBPE(definition, leaf=16), bpe.ByteBPE(definition)
+    run = "\u2003   \u2003\u2003\u2003\u2003 \u2003\u2003\u2003 \u2003 \u2003 \u2003"
+    for codec, text in [*((small, t) for t in texts), (usual, "b" * 16_989 + run + "a" * 16_993)]:
+        assert codec.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_survive_encoding(spark, rows, tokenizer_file):
     whole = Tokenizer.from_file(tokenizer_file)
     got = {r.doc_id: r for r in bpe.encode_documents(table(spark, rows), tokenizer_file, long=300).collect()}
@@ -189,7 +195,7 @@ def test_fm_index_counts_and_locates():
 
 
 def test_benchmark_spans_match_brute_force(spark, rows):
-    items = [(1, rows[4][1]), (2, "w1 W2"), (3, None), (4, ""), (None, "w3 w4"), (2, "w1 W2")]
+    items = [(1, rows[4][1]), (-3, "w5 w6"), (2, "w1 W2"), (3, None), (4, ""), (None, "w3 w4"), (2, "w1 W2")]
     found = benchmark_spans(F.col("text"), spark.createDataFrame(items, "item_id long, text string"), window=8)
     got = {r.doc_id: r for r in table(spark, rows).select("doc_id", found.alias("f"), is_contaminated(found).alias("bad")).collect()}
     words_of = lambda t: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").encode().lower())
