@@ -42,17 +42,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 20 words or more that an earlier document has; texts without any stay as they are."""
     cut = remove_repeated_passages(docs).filter((F.col("n_removed") > 0) & F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").alias("_cut"), "kept_text").dropDuplicates(["_cut"])
-    out = docs.join(cut, docs["doc_id"] == cut["_cut"], "left").withColumn("text", F.coalesce("kept_text", "text"))
+        "doc_id", F.col("kept_text").alias("kept")).dropDuplicates(["doc_id"])
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(cut, "doc_id", "left")  # in a struct no column can clash
+    kept, row = F.col("kept"), F.col("row")
+    new = {"text": F.coalesce(kept, row["text"])}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.when(kept.isNull(), row["n_chars"]).otherwise(F.length(kept))
+    return rows.select(*(new.get(c, row[c]).alias(c) for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more are words of benchmark passages."""
     found = benchmark_spans(F.col("text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.withColumn("_found", found).filter(~is_contaminated(F.col("_found"))).select(*docs.columns)
+    return docs.select(F.struct("*").alias("row"), found.alias("found")).filter(~is_contaminated(F.col("found"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
