@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ordering import sort_bounded, with_totals
@@ -60,24 +61,24 @@ def orphan_audit(tables: Mapping[str, DataFrame], spark: SparkSession,
     The sale date is checked against the calendar of real dates in the
     reporting span. Zero counts are reported too.
     """
-    checks = [("fact_sales", "date_key", "calendar",
-               calendar_dimension(spark, calendar.start, calendar.end).select("date_key"),
-               "date_key")]
-    checks += [(child, col, parent, tables[parent].select(pcol), pcol)
-               for child, col, parent, pcol in RELATIONSHIPS]
-    parts = []
-    for child, col, parent, parent_keys, pcol in checks:
-        values = (tables[child].where(F.col(col).isNotNull())
-                  .groupBy(col).agg(F.count(F.lit(1)).alias("_rows")))
-        orphans = values.join(parent_keys.withColumnRenamed(pcol, col).distinct(), col, "left_anti")
-        parts.append(orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint")
-                                 .alias("orphan_rows"))
-                     .select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
-                             F.lit(parent).alias("parent_table"), "orphan_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    dates = calendar_dimension(spark, calendar.start, calendar.end)
+    checks = [("fact_sales", "date_key", "calendar", dates.select("date_key"))]
+    checks += [(child, col, parent, tables[parent].select(pcol)) for child, col, parent, pcol in RELATIONSHIPS]
+
+    def numbered(k: int, key: str | Column) -> list[Column]:
+        return [F.lit(k).alias("_check"), (F.col(key) if isinstance(key, str) else key).cast("long").alias("_key")]
+
+    values = []
+    for child in dict.fromkeys(c[0] for c in checks):
+        # all keys of a table in one scan; equal ones are added up before the shuffle
+        keys = F.array(*(F.struct(*numbered(k, col)) for k, (table, col, *_) in enumerate(checks) if table == child))
+        values.append(tables[child].select(F.inline(keys)).where(F.col("_key").isNotNull()).groupBy("_check", "_key").agg(F.count(F.lit(1)).alias("_rows")))
+    parents = [keys.select(*numbered(k, keys.columns[0])) for k, (*_, keys) in enumerate(checks)]
+    orphans = reduce(DataFrame.union, values).join(reduce(DataFrame.union, parents), ["_check", "_key"], "left_anti")
+    named = spark.createDataFrame([(k, *names) for k, (*names, _) in enumerate(checks)],
+                                  "_check int, child_table string, child_column string, parent_table string")
+    counts = named.join(orphans.groupBy("_check").agg(F.sum("_rows").alias("_rows")), "_check", "left")
+    return counts.select("child_table", "child_column", "parent_table", F.coalesce("_rows", F.lit(0)).cast("bigint").alias("orphan_rows"))
 
 
 def reconcile_totals(lines: DataFrame, extracts: Mapping[str, DataFrame]) -> DataFrame:

@@ -60,6 +60,10 @@ class SnapshotTable:
     def _snapshot_path(self, n: int) -> str:
         return f"{self.path}/snapshot={n:012d}"
 
+    def partition_path(self, n: int, values: Mapping[str, object]) -> str:
+        """The folder of one partition of snapshot ``n``."""
+        return "/".join([self._snapshot_path(n), *(f"{c}={values[c]}" for c in self.partition_by)])
+
     def versions(self) -> list[int]:
         """Numbers of the snapshots that finished writing, ascending."""
         fs, jvm = self._fs()

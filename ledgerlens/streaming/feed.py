@@ -4,7 +4,8 @@ The feed is read with Structured Streaming. Each micro-batch is merged by a
 ``foreachBatch`` step that keeps three tables under one folder:
 
 * ``current``: one row per transaction, the version with the latest
-  ``loaded_at`` (restatements replace earlier versions, repeats change nothing);
+  ``loaded_at`` (restatements replace earlier versions, repeats change nothing).
+  It is kept by ranges of transaction ids, and a batch rewrites only the ranges it has rows for;
 * ``monthly``: month totals, updated by the difference each batch makes: the
   new versions are added and the versions they replace are taken away, so a
   line arriving months late still lands in its sale month;
@@ -17,10 +18,9 @@ reads only snapshots older than ``n`` and writes snapshot ``n``, so a batch
 that is replayed after a restart produces the same tables again. Streaming
 progress lives in a checkpoint folder beside them.
 
-A batch costs one shuffle of the previous current rows plus the batch (a window
-by ``transaction_id``) and one write. That suits batches that are large next to
-the table, such as daily loads; a feed of small, frequent batches into a very
-large table wants a table format with an indexed merge instead.
+New transactions have neighbouring ids and restatements are few, so a batch
+reads and writes little of a large table: the ranges it touches, merged in one
+window by ``transaction_id``. A small table, ``places``, says which snapshot holds each range.
 """
 
 from __future__ import annotations
@@ -51,7 +51,12 @@ MONTH_STATE = T.StructType([
 # The current-row table keeps, beside each snapshot's current rows, the
 # versions that snapshot's batch added and replaced, told apart by this column.
 KIND = "row_kind"
-CURRENT_LAYOUT = T.StructType(S.FACT_SALES.fields + [T.StructField(KIND, T.StringType())])
+ID_RANGE = "id_range"
+CURRENT_LAYOUT = T.StructType(S.FACT_SALES.fields + [T.StructField(KIND, T.StringType()), T.StructField(ID_RANGE, T.LongType())])
+
+#: Transactions whose ids differ only in so many low bits are kept together: about a million.
+RANGE_BITS = 20
+PLACES = T.StructType([T.StructField(ID_RANGE, T.LongType()), T.StructField("snapshot", T.LongType())])
 
 ALERTS = T.StructType([
     T.StructField("year_month", T.StringType()),
@@ -85,19 +90,21 @@ def monthly_view(state: DataFrame) -> DataFrame:
 class FeedMerger:
     """The ``foreachBatch`` step: merge one batch into the current, monthly and alert tables.
 
-    Each batch is one window over the previous current rows and the batch's
-    rows, partitioned by ``transaction_id`` and newest first. A single write
+    Each batch is one window over its rows and the previous current rows of the id ranges
+    they fall into, partitioned by ``transaction_id`` and newest first. A single write
     of that window stores the new current rows and, beside them, the versions
     this batch added and the ones it replaced; the month totals are then
     updated from those few change rows alone.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, threshold_pct: float = 15,
-                 calendar: ReportingCalendar = DEFAULT_CALENDAR):
+                 calendar: ReportingCalendar = DEFAULT_CALENDAR, range_bits: int = RANGE_BITS):
         self.spark = spark
         self.calendar = calendar
         self.threshold_pct = threshold_pct
-        self.current = SnapshotTable(spark, f"{out_dir}/current", CURRENT_LAYOUT, (KIND,))
+        self.range_bits = range_bits
+        self.current = SnapshotTable(spark, f"{out_dir}/current", CURRENT_LAYOUT, (KIND, ID_RANGE))
+        self.places = SnapshotTable(spark, f"{out_dir}/places", PLACES)
         self.monthly = SnapshotTable(spark, f"{out_dir}/monthly", MONTH_STATE)
         self.alerts = SnapshotTable(spark, f"{out_dir}/alerts", ALERTS)
 
@@ -105,15 +112,28 @@ class FeedMerger:
         v = table.latest_version(before=batch_id)
         return table.read(v) if v is not None else self.spark.createDataFrame([], table.schema)
 
+    def _places(self, before: int | None = None) -> dict[int, int]:
+        """Which snapshot holds the current rows of each id range: one entry for about a million ids."""
+        v = self.places.latest_version(before)
+        return {} if v is None else {r[ID_RANGE]: r["snapshot"] for r in self.places.read(v).collect()}
+
+    def _rows_at(self, places: dict[int, int]) -> DataFrame:
+        cols = S.FACT_SALES.fieldNames()
+        if not places:
+            return self.spark.createDataFrame([], S.FACT_SALES)
+        paths = [self.current.partition_path(n, {KIND: "current", ID_RANGE: r}) for r, n in sorted(places.items())]
+        return self.spark.read.schema(S.FACT_SALES).parquet(*paths).select(*cols)
+
     def current_rows(self, version: int | None = None) -> DataFrame:
-        """One current row per transaction as of snapshot ``version`` (default: newest)."""
-        return (self.current.read(version).where(F.col(KIND) == "current")
-                .select(*S.FACT_SALES.fieldNames()))
+        """One current row per transaction after batch ``version`` (default: the last)."""
+        return self._rows_at(self._places(None if version is None else version + 1))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         cols = S.FACT_SALES.fieldNames()
-        prev = (self._before(self.current, batch_id).where(F.col(KIND) == "current")
-                .select(*cols).withColumn("_old", F.lit(True)))
+        id_range = F.coalesce(F.shiftright("transaction_id", self.range_bits), F.lit(0))
+        touched = {r[0] for r in batch.select(id_range).distinct().collect()}
+        places = self._places(before=batch_id)
+        prev = self._rows_at({r: n for r, n in places.items() if r in touched}).withColumn("_old", F.lit(True))
         both = prev.unionByName(batch.select(*cols).withColumn("_old", F.lit(False)))
         # Newest first; on equal loaded_at the stored row wins, as the rows are identical.
         newest = (Window.partitionBy("transaction_id")
@@ -127,7 +147,8 @@ class FeedMerger:
             F.when(top & ~F.col("_old"), F.lit("added")),
             F.when(F.col("_old") & F.col("_top_is_new"), F.lit("replaced"))),
             lambda k: k.isNotNull())
-        self.current.write(ranked.select(*cols, F.explode(kinds).alias(KIND)), batch_id)
+        self.current.write(ranked.select(*cols, F.explode(kinds).alias(KIND), id_range.alias(ID_RANGE)), batch_id)
+        self.places.write(self.spark.createDataFrame(sorted((places | dict.fromkeys(touched, batch_id)).items()), PLACES).coalesce(1), batch_id)
         changes = self.current.read(batch_id).where(F.col(KIND) != "current")
         keys = ["year_month", "year", "month"]
         months = (self._before(self.monthly, batch_id)
@@ -138,7 +159,7 @@ class FeedMerger:
                                    "profit_count")])
                   .where(F.col("transactions") != 0))
         # Every input of this batch is an older snapshot, so replaying the batch
-        # after a stop rebuilds the same three snapshots.
+        # after a stop rebuilds the same snapshots.
         self.monthly.write(months, batch_id)
         written = self.monthly.read(batch_id)
         self.alerts.write(flag_growth(monthly_view(written), self.threshold_pct), batch_id)

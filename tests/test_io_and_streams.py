@@ -109,6 +109,24 @@ def test_replayed_batch_rewrites_the_same_snapshots(spark, data_dir):
     assert rows_of(feed.stream_monthly_kpis(merger)) == before
 
 
+def test_batch_rewrites_only_the_id_ranges_it_touches(spark, data_dir):
+    fact = load_star(spark, os.path.join(data_dir, "sf0.001")).fact
+    merger = feed.FeedMerger(spark, os.path.join(_scratch(), "ranges"), range_bits=6)
+    later = fact.where(F.col("loaded_at") >= "2025-11-01")
+    merger(fact.where(F.col("loaded_at") < "2025-11-01"), 0)
+    merger(later, 1)
+    touched = {r[0] for r in later.select(F.shiftright("transaction_id", 6)).distinct().collect()}
+    written = {r[0] for r in merger.current.read(1).select(feed.ID_RANGE).distinct().collect()}
+    before = {r[0] for r in merger.current.read(0).select(feed.ID_RANGE).distinct().collect()}
+    assert written == touched and len(before - touched) > len(before) / 2
+    want = rows_of(current_lines(fact))
+    assert same_rows(rows_of(feed.stream_feed_dedup(merger)), want)
+    merger(later, 1)  # a replay
+    merger(later.limit(0), 2)
+    assert same_rows(rows_of(feed.stream_feed_dedup(merger)), want)
+    assert same_rows(rows_of(merger.current_rows(0)), rows_of(current_lines(fact.where(F.col("loaded_at") < "2025-11-01"))))
+
+
 def test_jobs_continue_in_a_given_folder(spark, data_dir):
     from ledgerlens.plans import jobs
     star_dir, out = os.path.join(data_dir, "sf0.001"), _scratch()
