@@ -22,18 +22,21 @@ ATTRIBUTES = ("region_name", "channel_name", "category", "segment")
 
 def attributed_revenue(lines: DataFrame, customer: DataFrame, product: DataFrame, region: DataFrame, channel: DataFrame,
                        base_year: int = 2024, year: int = 2025) -> DataFrame:
-    """Revenue of two years per region, channel, category and customer segment; unknown ones are null."""
-    keys = (("region_id", region, "region_name"), ("channel_id", channel, "channel_name"),
-            ("product_id", product, "category"), ("customer_id", customer, "segment"))
+    """Revenue of two years per region, channel, category and customer segment; unknown ones are null.
+
+    Lines are added up per customer and category before they meet the customers, and the few
+    rows per segment that are left before they meet regions and channels.
+    """
     sums = [F.sum(F.when(F.col("year") == y, F.col("net_revenue"))).alias(name)
             for y, name in ((base_year, "base_revenue"), (year, "year_revenue"))]
-    totals = lines.where(F.col("year").isin(base_year, year)).groupBy(*(key for key, *_ in keys)).agg(*sums)
-    for key, dim, name in keys:
-        totals = totals.join(dim.select(key, name), key, "left")
-        # each join leaves fewer rows for the next
-        rest = [c for c in totals.columns if c not in (key, "base_revenue", "year_revenue")]
-        totals = totals.groupBy(*rest).agg(F.sum("base_revenue").alias("base_revenue"), F.sum("year_revenue").alias("year_revenue"))
-    return totals
+    again = [F.sum(name).alias(name) for name in ("base_revenue", "year_revenue")]
+    two_years = lines.where(F.col("year").isin(base_year, year)).join(product.select("product_id", "category"), "product_id", "left")
+    return (two_years.groupBy("customer_id", "region_id", "channel_id", "category").agg(*sums)
+            .join(customer.select("customer_id", "segment"), "customer_id", "left")
+            .groupBy("region_id", "channel_id", "category", "segment").agg(*again)
+            .join(region.select("region_id", "region_name"), "region_id", "left")
+            .join(channel.select("channel_id", "channel_name"), "channel_id", "left")
+            .groupBy(*ATTRIBUTES).agg(*again))
 
 
 def hidden_declines(revenue: DataFrame, attributes: Sequence[str] = ATTRIBUTES, threshold_pct: float = 15,
@@ -46,6 +49,7 @@ def hidden_declines(revenue: DataFrame, attributes: Sequence[str] = ATTRIBUTES,
     with less than ``min_share_pct`` percent of all base revenue are left out, and
     so is every group that only narrows another declining one.
     """
+    revenue = materialize(revenue)  # the groups and the total both read it
     names, zero = list(attributes), F.lit(0).cast("decimal(28,2)")
     chosen = F.grouping_id(*names)
     groups = revenue.cube(*names).agg(chosen.alias("_left_out"), *(F.coalesce(money_sum(c), zero).alias(c) for c in ("base_revenue", "year_revenue")))
