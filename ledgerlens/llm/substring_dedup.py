@@ -38,8 +38,14 @@ def each_window(start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return start[run] + np.arange(len(run)) - (np.cumsum(n) - n)[run], run
 
 
+def inside(start: np.ndarray, n: np.ndarray, window: int, size: np.ndarray) -> np.ndarray:
+    """How many windows of each run lie within its text of ``size`` symbols; a shorter text may share the doc_id."""
+    return np.clip(size - window + 1 - start, 0, n)
+
+
 def covered(first: np.ndarray, n: np.ndarray, window: int, size: int) -> np.ndarray:
     """Which of ``size`` symbols lie in a window of some runs."""
+    first, n = first[n > 0], n[n > 0]
     opened, closed = (np.bincount(x, minlength=size + 1) for x in (first, first + n - 1 + window))
     return np.cumsum(opened - closed)[:size] > 0
 
@@ -56,7 +62,8 @@ def _suffixes(batches: Iterator[pa.RecordBatch], window: int):
             words, text_of = word_symbols(data[offsets[a] : offsets[e]], offsets[a : e + 1] - offsets[a])
             mine = slice(*np.searchsorted(owner, [a, e]))
             begins = np.searchsorted(text_of, np.arange(e - a))
-            at, run = each_window(start[mine], n[mine])
+            words_in = np.bincount(text_of, minlength=e - a)[owner[mine] - a]
+            at, run = each_window(start[mine], inside(start[mine], n[mine], window, words_in))
             doc = owner[mine][run] - a
             at += begins[doc]
             sums = prefix_sums(words)
@@ -89,21 +96,22 @@ def _trees(batches: Iterator[pa.RecordBatch]):
         order, earliest = _leaves(*columns)
         again = known[order] | ~earliest
         doc, start = columns[4][order][again], columns[5][order][again]
-        yield batch(doc_id=doc, start=start, n=np.ones(len(doc), np.int32), state=np.zeros(len(doc), np.int32))
+        yield batch(doc_id=doc, start=start, n=np.ones(len(doc), np.int32))
 
 
 def _without(batches: Iterator[pa.RecordBatch], window: int):
     """The words outside all removed windows, joined by single spaces."""
     for b in batches:
         data, offsets = text_block(b["text"])
-        owner, start, n, _ = flat_runs(b["runs"])
+        owner, start, n = flat_runs(b["runs"])
         for a, e in chunks(offsets):
             own, bounds = data[offsets[a] : offsets[e]], offsets[a : e + 1] - offsets[a]
             begin, end = word_bounds(own, bounds)
             text_of = np.searchsorted(bounds, begin, side="right") - 1
             begins = np.searchsorted(text_of, np.arange(e - a + 1))
             mine = slice(*np.searchsorted(owner, [a, e]))
-            gone = covered(start[mine] + begins[owner[mine] - a], n[mine], window, len(begin))
+            text = owner[mine] - a
+            gone = covered(start[mine] + begins[text], inside(start[mine], n[mine], window, np.diff(begins)[text]), window, len(begin))
             begin, end, kept_of = begin[~gone], end[~gone], text_of[~gone]
             last = np.append(kept_of[1:] != kept_of[:-1], True)[: len(kept_of)]
             size = end - begin + ~last
@@ -117,8 +125,8 @@ def _without(batches: Iterator[pa.RecordBatch], window: int):
 
 
 def by_document(runs: DataFrame, *more: str) -> DataFrame:
-    """One row per document with the list of its runs: start, n, state and more columns."""
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", F.col("n").cast("long"), "state", *more)).alias("runs"))
+    """One row per document with the list of its runs: start, n and more columns."""
+    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", F.col("n").cast("long"), *more)).alias("runs"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -138,11 +146,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         raise ValueError("window has to be 5 words at least")
     texts, least = texts_with_keys(docs)
     runs = materialize(find_repeats(texts, word_symbols, window, window // 2, earliest_stays=True))
-    suffixes = texts.join(by_document(runs.filter(F.col("state") != REPEATED)), "doc_id").mapInArrow(
+    suffixes = texts.join(by_document(runs.filter(F.col("state") != REPEATED), "state"), "doc_id").mapInArrow(
         partial(_suffixes, window=window),
         "prefix long, near long, middle long, far long, doc_id long, start long, known boolean")
     again = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(
-        _trees, "doc_id long, start long, n int, state int")
+        _trees, "doc_id long, start long, n int")
     removed = by_document(runs.filter(F.col("state") == REPEATED).select(*again.columns).union(again))
     kept = texts.join(removed, "doc_id", "left").mapInArrow(
         partial(_without, window=window), "doc_id long, kept_text string, n_words long, n_removed long")

@@ -8,13 +8,13 @@ blind trie compares a new suffix in full with a single leaf only, however many s
 anchor the texts after it and (reversed) before it are sorted. Two windows are equal exactly if both
 common prefixes reach far enough, so the sorted orders with the lengths of common prefixes settle
 all windows of the anchor without comparing pairs. The windows of anchors with too many different
-surroundings for one task are compared one by one on 64-bit fingerprints instead.
+surroundings for one task are first cut, in rounds, into groups that share more of the text around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import batch, group_starts, key_to_null, numbers, texts_with_keys, whole_groups
-from ledgerlens.llm.repeats import CROWDED, MANY, ONE, REPEATED, SETTLED, byte_symbols, find_repeats, spread_key
-from ledgerlens.llm.sequences import BYTE_KEYS, chunks, prefix_sums, stretch_hash, text_block
-from ledgerlens.llm.substring_dedup import by_document, covered, each_window, flat_runs
+from ledgerlens.llm.repeats import CROWDED, LARGEST_GROUP, MANY, ONE, REPEATED, SETTLED, byte_symbols, find_repeats, spread_key
+from ledgerlens.llm.sequences import BYTE_KEYS, chunks, mix, prefix_sums, stretch_hash, text_block
+from ledgerlens.llm.substring_dedup import by_document, covered, each_window, flat_runs, inside
 from ledgerlens.session import materialize
 
 #: Characters that multikey quicksort compares before blind tries take over.
@@ -133,60 +133,58 @@ _CONTEXTS = "key long, doc_id long, start long, n int, offset int, count int, co
 
 
 def _contexts(batches: Iterator[pa.RecordBatch], window: int):
-    """The text around each open anchor, or the windows of crowded ones."""
+    """The text around each open anchor, from the first to the last window of its run."""
     for b in batches:
         data, offsets = text_block(b["text"])
         ids = np.asarray(b["doc_id"])
         owner, start, n, state, anchor, offset = flat_runs(b["runs"])
-        calm = state != CROWDED
-        at, size = offsets[owner[calm]] + start[calm], n[calm] - 1 + window
-        yield batch(key=anchor[calm], doc_id=ids[owner[calm]], start=start[calm], n=n[calm].astype(np.int32), offset=offset[calm].astype(np.int32),
-                    count=np.full(calm.sum(), ONE, np.int32), context=pa.array([data[x : x + y].tobytes() for x, y in zip(at, size)], pa.binary()))
-        parts = []
-        for a, e in chunks(offsets):
-            mine = np.flatnonzero(~calm & (owner >= a) & (owner < e))
-            if len(mine):
-                at, run = each_window(start[mine], n[mine])
-                begin = at + (offsets[owner[mine]] - offsets[a])[run]
-                sums = prefix_sums(BYTE_KEYS[data[offsets[a] : offsets[e]]])
-                parts.append((stretch_hash(sums, begin, begin + window), ids[owner[mine]][run], at))
-        if parts:
-            key, doc, at = (np.concatenate(x) for x in zip(*parts))
-            order, leads, many = _places(key, doc, at, np.full(len(at), ONE))
-            key, doc, at = key[order], doc[order], at[order]
-            for take, keys, count in ((leads, key, np.where(many, MANY, ONE)), (many, spread_key(doc, at), at * 0 + SETTLED)):
-                one = np.ones(take.sum(), np.int32)
-                yield batch(key=keys[take], doc_id=doc[take], start=at[take], n=one, offset=one * 0, count=count[take].astype(np.int32), context=pa.nulls(take.sum(), pa.binary()))
-
-
-def _places(key, doc, start, count):
-    """Order windows by key and place; which lead their group, and whose group has several places."""
-    order = np.lexsort((start, doc, key))
-    key, doc, start, count = (x[order] for x in (key, doc, start, count))
-    leads = group_starts(key)
-    group = np.cumsum(leads) - 1
-    several = np.bincount(group, group_starts(key, doc, start)) > 1
-    several |= np.bincount(group, count == MANY) > 0
-    return order, leads, several[group]
+        n = inside(start, n, window, np.diff(offsets)[owner])
+        owner, start, n, state, anchor, offset = (x[n > 0] for x in (owner, start, n, state, anchor, offset))
+        at, size = offsets[owner] + start, n - 1 + window
+        yield batch(key=anchor, doc_id=ids[owner], start=start, n=n.astype(np.int32), offset=offset.astype(np.int32), count=np.full(len(n), ONE, np.int32),
+                    context=pa.array([data[x : x + y].tobytes() for x, y in zip(at, size)], pa.binary()), crowded=state == CROWDED)
+
+
+def _narrow(batches: Iterator[pa.RecordBatch], width: int, window: int, gram: int):
+    """Cut runs where the bytes before the anchor reach a multiple of ``width``, and key each part by all that its windows share.
+
+    Windows with ``low`` to ``low + width - 1`` bytes before the anchor all hold the ``low`` bytes before it
+    and the bytes after it that the last of them holds. Parts equal to one of the same batch are settled.
+    """
+    for b in batches:
+        doc, start, n, offset, count = numbers(b, "doc_id", "start", "n", "offset", "count")
+        data, bounds = text_block(b["context"])
+        lowest = (offset - n + 1) // width
+        part, run = each_window(lowest, offset // width - lowest + 1)
+        low = part * width
+        first, last = np.minimum(offset[run], low + width - 1), np.maximum((offset - n + 1)[run], low)  # bytes before the anchor
+        anchor = bounds[run] + offset[run]
+        sums = prefix_sums(BYTE_KEYS[data])
+        shared = stretch_hash(sums, anchor - low, anchor + window - np.minimum(low + width - 1, window - gram))
+        key = mix(shared ^ mix(part.astype(np.uint64)))
+        begin, end = anchor - first, anchor - last + window
+        whole = stretch_hash(sums, begin, end) ^ mix((first * window + last).astype(np.uint64))
+        doc, start, n, count = doc[run], start[run] + offset[run] - first, first - last + 1, count[run]
+        order = np.lexsort((start, doc, whole, key))
+        leads = group_starts(key[order], whole[order])
+        group = np.cumsum(leads) - 1
+        many = np.bincount(group, group_starts(key[order], whole[order], doc[order], start[order])) > 1
+        many |= np.bincount(group, count[order] == MANY) > 0
+        lead, again = order[leads], order[many[group]]
+        yield batch(key=key[lead], doc_id=doc[lead], start=start[lead], n=n[lead].astype(np.int32), offset=first[lead].astype(np.int32),
+                    count=np.where(many, MANY, ONE).astype(np.int32), context=pa.array([data[x:y].tobytes() for x, y in zip(begin[lead], end[lead])], pa.binary()))
+        yield batch(key=spread_key(doc[again], start[again]), doc_id=doc[again], start=start[again], n=n[again].astype(np.int32),
+                    offset=np.zeros(len(again), np.int32), count=np.full(len(again), SETTLED, np.int32), context=pa.nulls(len(again), pa.binary()))
 
 
 def _sorted_groups(batches: Iterator[pa.RecordBatch], window: int, gram: int):
-    """Runs of windows that occur elsewhere, from contexts and windows sorted by key."""
+    """Runs of windows that occur elsewhere, from contexts sorted by key."""
     for rows in whole_groups(batches, "key", 20_000):
-        names = ("key", "doc_id", "start", "n", "offset", "count")
-        key, doc, start, n, offset, count = numbers(rows, *names)
-        single = np.asarray(rows["context"].is_null())
-        done = count == SETTLED
-        out = [(doc[done], start[done], n[done])]
-        w = np.flatnonzero(single & ~done)
-        if len(w):
-            order, _, many = _places(key[w], doc[w], start[w], count[w])
-            w = w[order][many]
-            out.append((doc[w], start[w], n[w]))
-        order = np.flatnonzero(~single)
-        order = order[np.lexsort((start[order], doc[order], key[order]))]
+        key, doc, start, n, offset = numbers(rows, "key", "doc_id", "start", "n", "offset")
+        order = np.lexsort((start, doc, key))
         order = order[group_starts(key[order], doc[order], start[order])]  # repeated rows of the table
         bounds = np.append(np.flatnonzero(group_starts(key[order])), len(order))
+        out = [(doc[:0], start[:0], n[:0])]
         for a, e in zip(bounds[:-1], bounds[1:]):
             if e - a > 1:
                 own = order[a:e]
@@ -197,18 +195,45 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch], window: int, gram: int):
                 own = own[text]
                 out.append((doc[own], start[own] + offset[own] - end + 1, end - first))
         doc, start, n = (np.concatenate(x) for x in zip(*out))
-        yield batch(doc_id=doc, start=start, n=n.astype(np.int32), state=np.full(len(n), REPEATED, np.int32))
+        yield batch(doc_id=doc, start=start, n=n.astype(np.int32))
+
+
+def split_crowded(contexts: DataFrame, window: int, gram: int, largest: int = LARGEST_GROUP) -> tuple[DataFrame, DataFrame]:
+    """Groups of contexts that one task can sort, and runs found to be repeated on the way.
+
+    ``contexts`` all belong to anchors with more than ``largest`` different surroundings. Each round
+    cuts them to windows with nearly as many bytes before the anchor, which share more text around
+    it and so fall into smaller groups. Parts that meet no other are dropped. In the last round a part
+    is one window and its group's windows are equal, so that groups still too large need no sorting.
+    """
+    width, ready, settled = window - gram + 1, [], []
+    while True:
+        width = -(-width // 4)
+        parts = contexts.mapInArrow(partial(_narrow, width=width, window=window, gram=gram), _CONTEXTS)
+        place = F.struct("doc_id", "start")
+        groups = parts.filter(F.col("count") != SETTLED).groupBy("key").agg(
+            F.count(F.lit(1)).alias("size"), ((F.min(place) < F.max(place)) | (F.max("count") == MANY)).alias("again")).filter("size > 1")
+        met = materialize(parts.join(groups, "key", "left").filter((F.col("count") == SETTLED) | F.col("again")))
+        is_settled = F.col("count") == SETTLED
+        settled.append(met.filter(is_settled))
+        ready.append(met.filter(~is_settled & (F.col("size") <= largest)))
+        contexts = met.filter(~is_settled & (F.col("size") > largest)).select(*parts.columns)
+        if width == 1:
+            settled.append(contexts)
+        if width == 1 or contexts.isEmpty():
+            return tuple(reduce(DataFrame.union, (x.select(*parts.columns) for x in found)) for found in (ready, settled))
 
 
 def _without(batches: Iterator[pa.RecordBatch], window: int):
     """The bytes outside all removed windows."""
     for b in batches:
         data, offsets = text_block(b["text"])
-        owner, start, n, *_ = flat_runs(b["runs"])
+        owner, start, n = flat_runs(b["runs"])
         for a, e in chunks(offsets):
             own, bounds = data[offsets[a] : offsets[e]], offsets[a : e + 1] - offsets[a]
             mine = slice(*np.searchsorted(owner, [a, e]))
-            gone = covered(start[mine] + bounds[owner[mine] - a], n[mine], window, len(own))
+            text = owner[mine] - a
+            gone = covered(start[mine] + bounds[text], inside(start[mine], n[mine], window, np.diff(bounds)[text]), window, len(own))
             removed = np.append(0, np.cumsum(gone))
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
@@ -238,11 +263,16 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
     gram = window // 2
     texts, least = texts_with_keys(docs)
     runs = materialize(find_repeats(texts, byte_symbols, window, gram, earliest_stays=False))
-    contexts = texts.join(by_document(runs.filter(F.col("state") != REPEATED), "anchor", "offset"), "doc_id").mapInArrow(
-        partial(_contexts, window=window), _CONTEXTS)
-    again = contexts.repartition("key").sortWithinPartitions("key").mapInArrow(
-        partial(_sorted_groups, window=window, gram=gram), "doc_id long, start long, n int, state int")
-    removed = by_document(runs.filter(F.col("state") == REPEATED).select(*again.columns).union(again))
+    contexts = materialize(texts.join(by_document(runs.filter(F.col("state") != REPEATED), "state", "anchor", "offset"), "doc_id").mapInArrow(
+        partial(_contexts, window=window), f"{_CONTEXTS}, crowded boolean"))
+    groups, found = contexts.filter("not crowded").drop("crowded"), runs.filter(F.col("state") == REPEATED).select("doc_id", "start", "n")
+    crowded = contexts.filter("crowded").drop("crowded")
+    if not crowded.isEmpty():
+        more, settled = split_crowded(crowded, window, gram)
+        groups, found = groups.union(more), found.union(settled.select("doc_id", "start", "n"))
+    again = groups.repartition("key").sortWithinPartitions("key").mapInArrow(
+        partial(_sorted_groups, window=window, gram=gram), "doc_id long, start long, n int")
+    removed = by_document(found.union(again))
     kept = texts.join(removed, "doc_id", "left").mapInArrow(
         partial(_without, window=window), "doc_id long, kept_bytes binary, n_bytes long, n_removed long, n_spans long")
     return kept.withColumn("doc_id", key_to_null(least))

@@ -9,13 +9,14 @@ import random
 import re
 import textwrap
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import bpe
+from ledgerlens.llm import bpe, suffix_dedup
 from ledgerlens.llm.decontamination import FMIndex, benchmark_spans, is_contaminated
 from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.minhash_dedup import near_duplicates
@@ -83,6 +84,38 @@ def test_crowded_windows_are_compared_one_by_one(spark):
     assert all(n >= len("the quick brown fox jumps over it ") for n in spans.values())
 
 
+@pytest.mark.parametrize("largest", [4, 30])
+def test_crowded_anchors_are_cut_until_their_groups_can_be_sorted(spark, largest):
+    draw = random.Random(largest)
+    around = ["".join(draw.choice("abc ") for _ in range(30)) for _ in range(12)]
+    texts = [draw.choice(around)[draw.randint(0, 25):] + "one passage that all of them hold" + draw.choice(around)[: draw.randint(0, 30)] for _ in range(300)]
+    rows = [(i, (i, t.encode())) for i, t in enumerate(texts)]
+    anchor = [t.index(b"passage that") for _, (_, t) in rows]
+    # windows of 24 bytes around the 12 bytes of the anchor, as many as each text has
+    first = [max(0, a - 12) for a in anchor]
+    count = [min(a, len(t) - 24) - f + 1 for a, f, (_, (_, t)) in zip(anchor, first, rows)]
+    contexts = spark.createDataFrame(
+        [(1, i, f, n, a - f, 1, t[f : f + n + 23]) for (i, (_, t)), a, f, n in zip(rows, anchor, first, count)], suffix_dedup._CONTEXTS)
+    groups, settled = suffix_dedup.split_crowded(contexts.repartition(3), 24, 12, largest)
+    assert groups.groupBy("key").count().filter(f"count > {largest}").isEmpty()
+    again = groups.repartition("key").sortWithinPartitions("key").mapInArrow(
+        partial(suffix_dedup._sorted_groups, window=24, gram=12), "doc_id long, start long, n int")
+    got = {(r.doc_id, r.start + k) for r in again.union(settled.select("doc_id", "start", "n")).collect() for k in range(r.n)}
+    windows = {(i, f + k): t[f + k : f + k + 24] for (i, (_, t)), f, n in zip(rows, first, count) for k in range(n)}
+    times = Counter(windows.values())
+    assert got == {place for place, w in windows.items() if times[w] > 1}
+
+
+def test_runs_stay_inside_the_texts_that_share_an_id(spark):
+    long = " ".join(f"k{i}" for i in range(60))
+    rows = [(0, long), (1, " ".join(f"m{i}" for i in range(60))), (2, "short text of eight words in all here"), (2, long), (3, " ".join(f"p{i}" for i in range(60)))]
+    docs = table(spark, rows).coalesce(1)
+    words = {(r.doc_id, r.n_words): r.n_removed for r in remove_repeated_passages(docs, window=6).collect()}
+    assert words[1, 60] == words[3, 60] == 0 and words[2, 60] == 60
+    spans = {(r.doc_id, r.n_bytes): r.n_removed for r in remove_repeated_bytes(docs, window=24).collect()}
+    assert spans[1, len(rows[1][1])] == spans[3, len(rows[4][1])] == 0 and spans[2, len(long)] == len(long)
+
+
 def test_rows_without_an_id_are_documents_of_their_own(spark):
     long, short = " ".join(f"k{i}" for i in range(60)), " ".join(f"m{i}" for i in range(12))
     rows = [(None, long), (None, short), (None, None), (None, "z " + short), (-5, "q " + long), (7, "own words only here and nowhere else")]
