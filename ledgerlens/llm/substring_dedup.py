@@ -1,9 +1,10 @@
 """Removing passages that documents repeat, found with prefix-partitioned suffix trees.
 
-The words from any place of a document on form a suffix. Suffixes are dealt out by their first words,
-so that each group fits one task, and those of a crowded prefix by a longer one. A group sorted by
-its next words is a suffix tree cut off at the length asked for: suffixes that agree to the full
-depth are the leaves below one deep internal node, a repeat. Its earliest leaf stays.
+The words from any place of a document on form a suffix. Suffixes are dealt out by ranges of their
+words: where many begin alike, the bounds between two ranges are longer prefixes, so that each range
+fits one task however common its first words are. Sorted suffixes with the number of words that
+neighbours share are a suffix tree, cut off at the length asked for. The leaves below a node that
+deep are the places of one repeat; the earliest of them stays, and longer repeats are neighbouring ones.
 
 Only suffixes that ``repeats.find_repeats`` leaves open are dealt out; it settles the others, such as
 those within copies of whole documents, without their text.
@@ -20,11 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import batch, group_starts, key_to_null, numbers, texts_with_keys, whole_groups
-from ledgerlens.llm.repeats import CROWDED, REPEATED, find_repeats, spread_key, word_symbols
+from ledgerlens.llm.repeats import REPEATED, find_repeats, spread_key, word_symbols
 from ledgerlens.llm.sequences import chunks, prefix_sums, stretch_hash, text_block, word_bounds
 from ledgerlens.session import materialize
 
 
+#: Suffixes that a task compares before it sends them.
+HELD = 500_000
+
+
 def flat_runs(column: pa.Array) -> tuple[np.ndarray, ...]:
     """The row of every run in a column of lists of runs, then its fields."""
     runs = column.flatten()
@@ -51,52 +56,72 @@ def covered(first: np.ndarray, n: np.ndarray, window: int, size: int) -> np.ndar
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], window: int):
-    """Suffixes of open runs: their first words' hash, then hashes of the next words in three steps."""
-    steps = [window * 2 // 5, window * 3 // 5, window * 4 // 5, window]
+    """Suffixes of open runs: four bytes for each of their words, and a hash of all."""
+    held: list[tuple[np.ndarray, ...]] = []
     for b in batches:
         data, offsets = text_block(b["text"])
         ids = np.asarray(b["doc_id"])
-        owner, start, n, state = flat_runs(b["runs"])
-        parts = []
+        owner, start, n = flat_runs(b["runs"])
         for a, e in chunks(offsets):
             words, text_of = word_symbols(data[offsets[a] : offsets[e]], offsets[a : e + 1] - offsets[a])
             mine = slice(*np.searchsorted(owner, [a, e]))
-            begins = np.searchsorted(text_of, np.arange(e - a))
-            words_in = np.bincount(text_of, minlength=e - a)[owner[mine] - a]
-            at, run = each_window(start[mine], inside(start[mine], n[mine], window, words_in))
-            doc = owner[mine][run] - a
-            at += begins[doc]
-            sums = prefix_sums(words)
-            prefix = np.where(state[mine][run] == CROWDED, stretch_hash(sums, at, at + window), stretch_hash(sums, at, at + steps[0]))
-            parts.append((prefix, *(stretch_hash(sums, at + x, at + y) for x, y in zip(steps, steps[1:])), ids[a:e][doc], at - begins[doc]))
-        if not parts:
-            continue
-        columns = [np.concatenate(x) for x in zip(*parts)]
-        order, earliest = _leaves(*columns)
-        prefix, near, middle, far, doc, start = (x[order] for x in columns)
-        # equal suffixes of one task go out once, so that a passage of very many documents stays small
-        known = ~earliest
-        prefix[known], near[known], middle[known], far[known] = spread_key(doc[known], start[known]), 0, 0, 0
-        yield batch(prefix=prefix, near=near, middle=middle, far=far, doc_id=doc, start=start, known=known)
-
-
-def _leaves(prefix, near, middle, far, doc, start) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes in the order of the tree's leaves, and which are the earliest below their deepest node."""
-    order = np.lexsort((start, doc, far, middle, near, prefix))
-    node = group_starts(*(x[order] for x in (prefix, near, middle, far)))
-    at = np.flatnonzero(node)[np.cumsum(node) - 1] if len(node) else order
-    doc, start = doc[order], start[order]
-    return order, (doc == doc[at]) & (start == start[at])
-
-
-def _trees(batches: Iterator[pa.RecordBatch]):
-    """Starts of the windows that are repeated, from suffixes sorted by prefix."""
-    for rows in whole_groups(batches, "prefix"):
-        *columns, known = numbers(rows, "prefix", "near", "middle", "far", "doc_id", "start", "known")
-        order, earliest = _leaves(*columns)
-        again = known[order] | ~earliest
-        doc, start = columns[4][order][again], columns[5][order][again]
+            text = owner[mine] - a
+            n_words = np.bincount(text_of, minlength=e - a)
+            at, run = each_window(start[mine], inside(start[mine], n[mine], window, n_words[text]))
+            if not len(at):
+                continue
+            place = at + np.searchsorted(text_of, np.arange(e - a))[text[run]]
+            short = np.lib.stride_tricks.sliding_window_view((words >> np.uint64(32)).astype(">u4"), window)[place]
+            held.append((short, stretch_hash(prefix_sums(words), place, place + window), ids[a:e][text[run]], at))
+            if sum(len(x[1]) for x in held) >= HELD:
+                yield from _sent_once(held)
+                held = []
+    if held:
+        yield from _sent_once(held)
+
+
+def _sent_once(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Send the earliest of equal suffixes, so that a passage of very many documents stays small; the others are known repeats."""
+    words, whole, doc, start = (np.concatenate(x) for x in zip(*held))
+    later = _later_leaves(whole, doc, start)
+    first = ~later
+    for words, whole, doc, start, known in (
+            (words[first], whole[first], doc[first], start[first], False),
+            (spread_key(doc[later], start[later])[:, None], whole[later], doc[later], start[later], True)):
+        ends = np.arange(len(doc) + 1, dtype=np.int64) * words.dtype.itemsize * words.shape[1]
+        suffix = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(words))])
+        yield batch(suffix=suffix.cast(pa.binary()), whole=whole, doc_id=doc, start=start, known=np.full(len(doc), known))
+
+
+def _later_leaves(node: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which leaves of each node are not its earliest place."""
+    order = np.lexsort((start, doc, node))
+    new = group_starts(node[order])
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else order
+    later = np.empty(len(order), bool)
+    later[order] = (doc[order] != doc[first]) | (start[order] != start[first])
+    return later
+
+
+def deep_nodes(words: np.ndarray, depth: int) -> np.ndarray:
+    """For the sorted suffixes of a tree, a row of words each, the number of the node ``depth`` words deep above each."""
+    shared = np.logical_and.accumulate(words[1:] == words[:-1], axis=1).sum(axis=1)
+    return np.cumsum(np.append(0, shared < depth))[: len(words)]
+
+
+def _trees(batches: Iterator[pa.RecordBatch], window: int):
+    """Starts of the windows that are repeated, from suffixes in the order of their words."""
+    for rows in whole_groups(batches, "whole"):
+        known = np.asarray(rows["known"])
+        doc, start = numbers(rows.filter(pa.array(known)), "doc_id", "start")
         yield batch(doc_id=doc, start=start, n=np.ones(len(doc), np.int32))
+        rows = rows.filter(pa.array(~known))
+        doc, start, whole = numbers(rows, "doc_id", "start", "whole")
+        words = text_block(rows["suffix"])[0].view(">u4").reshape(-1, window)
+        # two words can agree in four bytes, so leaves of one node are equal only if their hashes are, too
+        repeat = np.cumsum(group_starts(deep_nodes(words, window), whole))
+        again = _later_leaves(repeat, doc, start)
+        yield batch(doc_id=doc[again], start=start[again], n=np.ones(again.sum(), np.int32))
 
 
 def _without(batches: Iterator[pa.RecordBatch], window: int):
@@ -146,11 +171,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         raise ValueError("window has to be 5 words at least")
     texts, least = texts_with_keys(docs)
     runs = materialize(find_repeats(texts, word_symbols, window, window // 2, earliest_stays=True))
-    suffixes = texts.join(by_document(runs.filter(F.col("state") != REPEATED), "state"), "doc_id").mapInArrow(
-        partial(_suffixes, window=window),
-        "prefix long, near long, middle long, far long, doc_id long, start long, known boolean")
-    again = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(
-        _trees, "doc_id long, start long, n int")
+    suffixes = texts.join(by_document(runs.filter(F.col("state") != REPEATED)), "doc_id").mapInArrow(
+        partial(_suffixes, window=window), "suffix binary, whole long, doc_id long, start long, known boolean")
+    again = suffixes.repartitionByRange("suffix").sortWithinPartitions("suffix", "whole").mapInArrow(
+        partial(_trees, window=window), "doc_id long, start long, n int")
     removed = by_document(runs.filter(F.col("state") == REPEATED).select(*again.columns).union(again))
     kept = texts.join(removed, "doc_id", "left").mapInArrow(
         partial(_without, window=window), "doc_id long, kept_text string, n_words long, n_removed long")

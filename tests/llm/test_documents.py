@@ -23,7 +23,7 @@ from ledgerlens.llm.minhash_dedup import near_duplicates
 from ledgerlens.llm.quality_classifier import LIMIT, document_features, is_good, learn_quality, learn_quality_of_texts, score_quality
 from ledgerlens.llm.repeats import anchored_runs, word_symbols
 from ledgerlens.llm.sharding import assign_shards
-from ledgerlens.llm.substring_dedup import remove_repeated_passages
+from ledgerlens.llm.substring_dedup import deep_nodes, remove_repeated_passages
 from ledgerlens.llm.suffix_dedup import deep_shallow_order, remove_repeated_bytes
 
 #: Columns beside doc_id and text carry names that the operators use inside.
@@ -138,6 +138,13 @@ def test_runs_are_equal_only_if_all_bits_of_their_hashes_are(spark):
     assert [r.n_removed for r in remove_repeated_passages(table(spark, rows).coalesce(1), window=6).collect()] == [0, 0]
 
 
+def test_deep_nodes_hold_suffixes_that_share_enough_words():
+    words = np.array([[1, 1, 1], [1, 1, 2], [1, 1, 2], [1, 2, 2], [2, 2, 2], [2, 2, 2]], ">u4")
+    assert deep_nodes(words, 3).tolist() == [0, 1, 1, 2, 3, 3]
+    assert deep_nodes(words, 2).tolist() == [0, 0, 0, 1, 2, 2]
+    assert deep_nodes(words[:0], 3).tolist() == []
+
+
 def test_deep_shallow_order_sorts():
     draw = random.Random(1)
     strings = [bytes(draw.choice(b"ab") for _ in range(draw.randint(0, 40))) for _ in range(300)]
