@@ -164,7 +164,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Null and empty texts have no words and an empty kept_text. Documents shorter than the window keep
     all. Rows without a doc_id are documents of their own, before all others and in the order of their
-    texts. Rows that share a doc_id are one document and have to share its text; each is returned.
+    texts. Rows that share a doc_id are one document and should share its text; each is returned. Where
+    their texts differ, places found in one are removed from the others too, as far as those reach.
     Other columns are ignored.
     """
     if window < 5:

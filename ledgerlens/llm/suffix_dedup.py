@@ -255,8 +255,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
     are judged on the text as given.
 
     Null and empty texts have no bytes; texts shorter than the window keep all. Rows that share a
-    doc_id are one document and have to share its text; each is returned, and they are no copies of
-    each other. Rows without a doc_id are documents of their own. Other columns are ignored.
+    doc_id are one document and should share its text; each is returned, and they are no copies of
+    each other. Where their texts differ, places found in one are removed from the others too, as far as
+    those reach. Rows without a doc_id are documents of their own. Other columns are ignored.
     """
     if window < 16:
         raise ValueError("window has to be 16 bytes at least")

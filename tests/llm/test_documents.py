@@ -75,7 +75,7 @@ def test_repeated_bytes_match_brute_force(spark, rows):
             len(text), sum(gone), len(re.findall(b"\1+", gone)), kept)
 
 
-def test_crowded_windows_are_compared_one_by_one(spark):
+def test_one_passage_with_hundreds_of_endings(spark):
     # hundreds of different endings after one passage: more runs than are compared together
     rows = [(i, "the quick brown fox jumps over it " + f"{i:04d} and then {i * 7} more") for i in range(400)]
     words = {r.doc_id: r.n_removed for r in remove_repeated_passages(table(spark, rows), window=6).collect()}
