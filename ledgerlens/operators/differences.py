@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import materialize
+from ledgerlens.session import broadcast_if_few
 
 #: Keys that differ only in so many low bits share one checksum.
 RANGE_BITS = 10
@@ -33,8 +33,8 @@ def changed_rows(old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str]
     part = F.shiftright(F.col(key).cast("long"), RANGE_BITS)
     both = old.select(part.alias("_range"), _row_hash(compared).alias("_hash"), F.lit(-1).alias("_rows")).unionByName(
         new.select(part.alias("_range"), _row_hash(compared).alias("_hash"), F.lit(1).alias("_rows")))
-    ranges = materialize(both.groupBy("_range").agg(F.bit_xor("_hash").alias("_hash"), F.sum("_rows").alias("_rows"))
-                         .where((F.col("_hash") != 0) | (F.col("_rows") != 0)).select("_range"))
+    ranges = broadcast_if_few(both.groupBy("_range").agg(F.bit_xor("_hash").alias("_hash"), F.sum("_rows").alias("_rows"))
+                              .where((F.col("_hash") != 0) | (F.col("_rows") != 0)).select("_range"))
 
     def suspects(df: DataFrame, name: str) -> DataFrame:
         rows = df.withColumn("_range", part).join(ranges, "_range", "left_semi")

@@ -13,7 +13,7 @@ from ledgerlens.functions.dates import (DEFAULT_CALENDAR, ReportingCalendar, in_
                                         sale_date)
 from ledgerlens.operators.differences import changed_rows
 from ledgerlens.operators.lines import current_lines, with_calendar
-from ledgerlens.session import materialize
+from ledgerlens.session import broadcast_if_few
 from ledgerlens.sources.star import Star, check_columns, load_star, write_star
 from ledgerlens.sources.tables import SnapshotTable, conform_table
 
@@ -64,43 +64,35 @@ QUARANTINE = T.StructType([
 ACCEPTED_FACT = T.StructType(S.FACT_SALES.fields + [T.StructField("year_month", T.StringType())])
 
 
-#: Orphan keys that are sent to every task at most; more are joined.
-MOST_BROADCAST = 1_000_000
-
-
-def _flag_orphans(lines: DataFrame, fact: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether a line's ``key`` is null or matches no row of ``dim``.
+def _orphans(star: Star) -> dict[str, DataFrame]:
+    """For each foreign key of the fact, the values that match no row of its dimension.
 
     The keys the feed uses are read on their own and reduced to distinct values
-    (combined map-side, so a key on a third of the lines costs one row). The
-    few without a match are counted and broadcast, so no line is shuffled.
+    (combined map-side, so a key on a third of the lines costs one row).
     """
-    used = fact.select(key).where(F.col(key).isNotNull()).distinct()
-    orphans = materialize(used.join(dim.select(key), key, "left_anti").withColumn(flag, F.lit(True)))
-    if orphans.count() <= MOST_BROADCAST:
-        orphans = F.broadcast(orphans)
-    return lines.join(orphans, key, "left").withColumn(flag, F.col(key).isNull() | F.coalesce(F.col(flag), F.lit(False)))
-
-
-def validate_current(star: Star, calendar: ReportingCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Current lines with a ``reasons`` array naming every constraint they break."""
-    checks = ((star.product, "product_id", "_p"), (star.customer, "customer_id", "_c"),
-              (star.region, "region_id", "_r"), (star.channel, "channel_id", "_h"))
-    checked = current_lines(star.fact)
-    for dim, key, flag in checks:
-        checked = _flag_orphans(checked, star.fact, dim, key, flag)
+    dims = {"product_id": star.product, "customer_id": star.customer, "region_id": star.region, "channel_id": star.channel}
+    return {key: broadcast_if_few(star.fact.select(key).where(F.col(key).isNotNull()).distinct()
+                                  .join(dim.select(key), key, "left_anti").withColumn(f"_no_{key}", F.lit(True)))
+            for key, dim in dims.items()}
+
+
+def _with_reasons(lines: DataFrame, orphans: dict[str, DataFrame], calendar: ReportingCalendar) -> DataFrame:
+    """Add ``reasons``, an array naming every constraint a line breaks. Few orphan keys are broadcast, so no line is shuffled."""
+    for key, values in orphans.items():
+        lines = lines.join(values, key, "left")
+    no_match = {key: F.col(key).isNull() | F.coalesce(F.col(f"_no_{key}"), F.lit(False)) for key in orphans}
     conds = {
         "_bad_date": ~F.coalesce(in_calendar("date_key", calendar), F.lit(False)),
-        "_no_product": F.col("_p"),
-        "_no_customer": F.col("_c"),
-        "_no_region": F.col("_r"),
-        "_no_channel": F.col("_h"),
+        "_no_product": no_match["product_id"],
+        "_no_customer": no_match["customer_id"],
+        "_no_region": no_match["region_id"],
+        "_no_channel": no_match["channel_id"],
         "_no_net": F.col("net_revenue").isNull(),
         "_no_profit": F.col("gross_profit").isNull(),
     }
     reasons = F.array(*[F.when(conds[flag], F.lit(text)) for text, flag in _REASONS])
-    return (checked.withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
-            .drop("_p", "_c", "_r", "_h"))
+    return (lines.withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
+            .drop(*(f"_no_{key}" for key in orphans)))
 
 
 def star_ingest(spark: SparkSession, star_dir: str, out_dir: str,
@@ -113,26 +105,28 @@ def star_ingest(spark: SparkSession, star_dir: str, out_dir: str,
     ``quarantine`` table of rejected transactions with their reasons, all under
     ``out_dir``, replacing any earlier output. Returns the accepted fact as
     written. A rejected current version is never replaced by an older valid one.
+
+    Whole lines are shuffled once, to find current versions, and written from there.
+    They are dealt by ranges of ids: where ids rise with time, a task holds few months and so
+    writes few files. Other ids give up to one file per task and month.
     """
     check_columns(spark, star_dir)
     star = load_star(spark, star_dir)
     if loaded_before is not None:
         star = replace(star, fact=star.fact.where(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz")))
-    checked = validate_current(star, calendar)
-    # Cut the lineage: both outputs read the validated lines from the shared folder.
-    staged = f"{out_dir}/_validated"
-    checked.write.mode("overwrite").parquet(staged)
-    checked = spark.read.parquet(staged)
-    rejected = (checked.where(F.size("reasons") > 0)
-                .select("transaction_id", "loaded_at",
-                        F.concat_ws("; ", "reasons").alias("reason")))
+    orphans = _orphans(star)
+    checked = _with_reasons(current_lines(star.fact.repartitionByRange("transaction_id")), orphans, calendar)
     accepted = (conform_fact(checked.where(F.size("reasons") == 0))
                 .withColumn("year_month", F.date_format(sale_date("date_key"), "yyyy-MM")))
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    clean = Star(fact=accepted, customer=star.customer, product=star.product,
-                 region=star.region, channel=star.channel)
-    write_star(clean, out_dir)
-    return spark.read.schema(ACCEPTED_FACT).parquet(f"{out_dir}/fact_sales")
+    write_star(replace(star, fact=accepted), out_dir)
+    accepted = spark.read.schema(ACCEPTED_FACT).parquet(f"{out_dir}/fact_sales")
+    # A transaction is rejected if it has a bad line and no accepted one; its latest bad line is then the current one.
+    bad = current_lines(_with_reasons(star.fact, orphans, calendar).where(F.size("reasons") > 0)
+                        .select("transaction_id", "loaded_at", F.concat_ws("; ", "reasons").alias("reason")))
+    kept = accepted.select(F.col("transaction_id").alias("_kept"))
+    (bad.join(kept, F.col("transaction_id").eqNullSafe(F.col("_kept")), "left_anti")
+     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+    return accepted
 
 
 def clean_lines(spark: SparkSession, clean_dir: str, first_month: str, last_month: str) -> DataFrame:

@@ -70,15 +70,13 @@ def write_star(star: Star, out_dir: str) -> None:
     """Replace the star under ``out_dir``: one Parquet table per name.
 
     The fact must carry ``year_month`` and is partitioned by it, so reports
-    that filter on months read only those folders. Rows are rebalanced by month:
-    adaptive execution gives a month as many writers, and so files, as its size
-    asks for (``spark.sql.adaptive.advisoryPartitionSizeInBytes``). The tables are independent, so they are written
-    by concurrent Spark jobs.
+    that filter on months read only those folders. Its rows are written by the tasks that
+    hold them, one file for each of a task's months, so the caller decides how they are dealt.
+    The tables are independent, so they are written by concurrent Spark jobs.
     """
     def write(name: str, df: DataFrame) -> None:
         if name == "fact_sales":
-            (df.hint("rebalance", "year_month")
-             .write.mode("overwrite").partitionBy("year_month").parquet(f"{out_dir}/{name}"))
+            df.write.mode("overwrite").partitionBy("year_month").parquet(f"{out_dir}/{name}")
         else:
             df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
 

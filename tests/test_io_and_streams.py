@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 from decimal import Decimal as D
 
 import pytest
@@ -169,6 +170,28 @@ def test_star_ingest_accounts_for_every_transaction(spark, data_dir):
     assert ingest.star_ingest(spark, star_dir, out).count() == kept
 
 
+def test_star_ingest_judges_current_lines_and_stores_them_once(spark, tmp_path):
+    def line(key, day, net, hour, product=1):
+        return (key, day, product, 1, 1, 1, 1, D(9), D(5), D(9), None, net, D(5), D(4), datetime(2025, 3, 1, hour))
+
+    fact = [line(1, 20250110, D(9), 1), line(1, 20250110, D(9), 1),  # sent twice
+            line(2, 20250110, None, 1), line(2, 20250210, D(8), 2),  # mended later
+            line(3, 20250110, D(9), 1), line(3, 20250110, None, 2, product=7), line(3, 20250110, None, 2, product=7),  # spoilt later
+            line(4, 20250231, D(9), 1), line(4, 20250110, None, 2),  # never right
+            line(None, 20250110, None, 1), line(None, 20250110, D(7), 2)]
+    dims = {"dim_customer": (1, "A", "SMB", 1), "dim_product": (1, "P", "C", D(9), D(5)), "dim_region": (1, "R", "X"), "dim_channel": (1, "Web")}
+    for name, rows in {"fact_sales": fact, **{k: [v] for k, v in dims.items()}}.items():
+        schema = S.STAR_TABLES[name]
+        spark.createDataFrame([(*r, *[None] * (len(schema) - len(r))) for r in rows], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    accepted = ingest.star_ingest(spark, str(tmp_path), f"{tmp_path}/clean")
+    assert {(r.transaction_id, r.year_month, r.net_revenue) for r in accepted.collect()} == {(1, "2025-01", D(9)), (2, "2025-02", D(8)), (None, "2025-01", D(7))}
+    assert accepted.count() == 3
+    quarantine = spark.read.parquet(f"{tmp_path}/clean/quarantine").orderBy("transaction_id").collect()
+    assert [tuple(r) for r in quarantine] == [(3, datetime(2025, 3, 1, 2), "product_id matches no product; net_revenue is null"),
+                                              (4, datetime(2025, 3, 1, 2), "net_revenue is null")]
+    assert set(os.listdir(tmp_path / "clean")) == {"quarantine", *S.STAR_TABLES}
+
+
 def test_dimension_dump_reads_back_the_source_rows(spark, data_dir):
     from ledgerlens.plans import exports
     star_dir = os.path.join(data_dir, "odd")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.operators.differences import changed_rows
 from ledgerlens.plans import jobs
 
 WRITING = {"clean_year_report", "star_diff", "incremental_pack_refresh", "extract_monthly", "extract_regional", "extract_channel", "extract_category",
@@ -55,3 +57,10 @@ def test_clean_star_reads_only_the_months_asked_for(spark, data_dir, tmp_path):
     assert "year_month#" in plan.split("PartitionFilters: [")[1].split("]")[0], plan
     assert "Exchange hashpartitioning(transaction_id" not in plan
     assert {r.year_month[:4] for r in report.collect()} == {"2025"}
+
+
+def test_only_rows_near_a_difference_are_shuffled(spark):
+    old = spark.range(5000).withColumn("amount", F.col("id") % 7)
+    diff = changed_rows(old, old.withColumn("amount", F.when(F.col("id") == 9, 99).otherwise(F.col("amount"))), "id", show=("amount",))
+    assert [tuple(r) for r in diff.collect()] == [(9, "changed", ["amount"], 2, 99)]
+    assert "Exchange hashpartitioning(_range" not in diff._jdf.queryExecution().executedPlan().toString()
